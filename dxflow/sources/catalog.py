@@ -1,0 +1,116 @@
+"""Append-only, versioned Parquet tables with a commit ledger.
+
+Plain Parquet has no transactions, upserts or time travel, so the flow keeps
+tables in a form where those are ordinary queries:
+
+- A table is a Parquet folder partitioned by ``commit``. Each write of new
+  rows goes to a new commit partition, written with dynamic partition
+  overwrite, so re-running a commit after a failure replaces exactly its own
+  files and never duplicates rows.
+- A ledger folder holds one row per finished commit (table, commit number,
+  data version, row count, time). A commit becomes visible only once its
+  ledger row exists; readers filter on the committed numbers, so a half
+  written commit is invisible and is overwritten by the next attempt.
+- "Upsert by key" is resolved on read: the current table is the newest row
+  per key over all committed partitions (see ``dxflow.operators.latest``),
+  and an older state is the same query restricted to earlier commits.
+
+The ledger assumes one writer per table, which is how the jobs run.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+LEDGER_SCHEMA = StructType(
+    [
+        StructField("table", StringType(), False),
+        StructField("commit", LongType(), False),
+        StructField("data_version", LongType(), True),
+        StructField("n_rows", LongType(), True),
+        StructField("committed_at", TimestampType(), True),
+    ]
+)
+
+LEDGER = "_ledger"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def ledger(spark: SparkSession, root: str) -> DataFrame:
+    """All commit rows under ``root`` (empty when nothing was committed)."""
+    path = f"{root}/{LEDGER}"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
+def last_commit(spark: SparkSession, root: str, table: str) -> tuple[int, int | None]:
+    """(highest committed number or 0, data version of that commit)."""
+    row = (
+        ledger(spark, root)
+        .where(F.col("table") == table)
+        .agg(F.max_by("data_version", "commit").alias("v"), F.max("commit").alias("c"))
+        .first()
+    )
+    if row is None or row["c"] is None:
+        return 0, None
+    return int(row["c"]), (None if row["v"] is None else int(row["v"]))
+
+
+def write_commit(
+    df: DataFrame,
+    root: str,
+    table: str,
+    commit: int,
+    partition_by: tuple[str, ...] = (),
+) -> None:
+    """Write ``df`` as commit ``commit`` of ``table``, replacing any earlier
+    attempt of the same commit. The commit is not visible until recorded."""
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (
+            df.withColumn("commit", F.lit(int(commit)).cast("long"))
+            .write.mode("overwrite")
+            .partitionBy(*partition_by, "commit")
+            .parquet(f"{root}/{table}")
+        )
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def record_commit(
+    spark: SparkSession,
+    root: str,
+    table: str,
+    commit: int,
+    data_version: int | None,
+    n_rows: int | None = None,
+    committed_at: dt.datetime | None = None,
+) -> None:
+    """Append the ledger row that makes a commit visible."""
+    when = committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    row = [(table, int(commit), data_version, n_rows, when)]
+    spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LEDGER}")
+
+
+def committed(spark: SparkSession, root: str, table: str, upto: int | None = None) -> DataFrame | None:
+    """Rows of all committed partitions of ``table`` (optionally up to a commit
+    number); None when the table has no commit yet."""
+    last, _ = last_commit(spark, root, table)
+    if last == 0:
+        return None
+    bound = last if upto is None else min(last, int(upto))
+    df = spark.read.parquet(f"{root}/{table}")
+    return df.where(F.col("commit") <= F.lit(bound))
