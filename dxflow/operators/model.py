@@ -14,6 +14,7 @@ only the vocabularies and the coefficients.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ from dxflow.config import MAX_ITER
 from dxflow.operators.encoding import collect_vocabularies, design_names, encoding_stages, vocabulary_table
 
 TOLERANCE = 1e-10
+ROWS_PER_PARTITION = 50_000
 PROBABILITY = "positive_diagnosis_probability"
 ALLOWED_PARAMS = {"C", "max_iter", "tol", "fit_intercept"}
 
@@ -134,30 +136,33 @@ def fit_logistic(
     # keep them once instead of re-running the plan that produced them.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_label") == 1.0).alias("pos")).first()
+        n, pos = int(counts["n"]), int(counts["pos"])
+        if n == 0 or pos == 0 or pos == n:
+            raise SingleClassLabel(f"{n} fitting rows with {pos} positives: both classes are needed")
         vocab = collect_vocabularies(vocabulary_table(rows, categorical), categorical) if categorical else {}
         encoder = Pipeline(stages=encoding_stages(vocab, categorical, numeric)).fit(rows)
-        parts = max(int(spark.sparkContext.defaultParallelism), 1)
+        # Partitions sized by rows, so that small fits do not pay per-task
+        # overhead on every solver iteration and large ones spread out.
+        parts = max(1, min(int(math.ceil(n / ROWS_PER_PARTITION)), 4 * int(spark.sparkContext.defaultParallelism)))
         encoded = encoder.transform(rows).select("features", "_label").repartition(parts)
         encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+        lr = LogisticRegression(
+            featuresCol="features",
+            labelCol="_label",
+            predictionCol="_prediction",
+            probabilityCol="_probability",
+            rawPredictionCol="_raw",
+            regParam=1.0 / (p["C"] * n),
+            elasticNetParam=0.0,
+            standardization=False,
+            fitIntercept=p["fit_intercept"],
+            maxIter=p["max_iter"],
+            tol=p["tol"],
+            threshold=0.5,
+        )
+        # Each solver iteration is one pass over the cached, encoded rows.
         try:
-            counts = encoded.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_label") == 1.0).alias("pos")).first()
-            n, pos = int(counts["n"]), int(counts["pos"])
-            if n == 0 or pos == 0 or pos == n:
-                raise SingleClassLabel(f"{n} fitting rows with {pos} positives: both classes are needed")
-            lr = LogisticRegression(
-                featuresCol="features",
-                labelCol="_label",
-                predictionCol="_prediction",
-                probabilityCol="_probability",
-                rawPredictionCol="_raw",
-                regParam=1.0 / (p["C"] * n),
-                elasticNetParam=0.0,
-                standardization=False,
-                fitIntercept=p["fit_intercept"],
-                maxIter=p["max_iter"],
-                tol=p["tol"],
-                threshold=0.5,
-            )
             classifier = lr.fit(encoded)
         finally:
             encoded.unpersist()
