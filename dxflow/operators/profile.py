@@ -98,4 +98,14 @@ def profile(
     accuracy: int = 10000,
 ) -> DataFrame:
     """One row per column of ``numeric`` then ``text``; nulls are ignored."""
-    return _numeric_profile(df, numeric, approx, accuracy).unionByName(_text_profile(df, text, approx)).select(*PROFILE_COLUMNS)
+    parts = []
+    if numeric:
+        parts.append(_numeric_profile(df, numeric, approx, accuracy))
+    if text:
+        parts.append(_text_profile(df, text, approx))
+    if not parts:
+        raise ValueError("nothing to profile")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(*PROFILE_COLUMNS)
