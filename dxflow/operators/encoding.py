@@ -6,11 +6,13 @@ own placed last. A value outside the vocabulary encodes as all zeros.
 
 The encoding is built from MLlib stages so that it saves and loads with the
 model: an ``SQLTransformer`` maps each value to an injective key (``v:``
-plus the text, or ``n`` for null, so a null can be indexed and no text can
-collide with it), a ``StringIndexerModel`` per column built from its vocabulary indexes
-the keys, keeping unknown keys as one extra index, and ``OneHotEncoder``
-with ``dropLast`` drops only that extra slot. A ``VectorAssembler`` then
-appends the unscaled numeric columns.
+plus the text, or ``w`` for null, so a null can be indexed, no text can
+collide with it, and it sorts after every value), one multi-column
+``StringIndexer`` indexes the keys in alphabetical order, keeping unknown
+keys as one extra index, and ``OneHotEncoder`` with ``dropLast`` drops only
+that extra slot. A ``VectorAssembler`` then appends the unscaled numeric
+columns. The indexer is fitted on a frame of the vocabulary keys alone (one
+row per vocabulary position), never on the data.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,15 +63,45 @@ def design_names(vocabularies: dict[str, list[str | None]], categorical: Sequenc
     return names
 
 
+NULL_KEY = "w"
+
+
 def _key(value: str | None) -> str:
-    return "n" if value is None else "v:" + value
+    return NULL_KEY if value is None else "v:" + value
 
 
 def _key_sql(categorical: Sequence[str]) -> str:
-    keys = ", ".join(f"coalesce(concat('v:', `{c}`), 'n') AS `{c}__key`" for c in categorical)
+    keys = ", ".join(f"coalesce(concat('v:', `{c}`), '{NULL_KEY}') AS `{c}__key`" for c in categorical)
     return f"SELECT *, {keys} FROM __THIS__"
 
 
+def _indexer(spark, vocabularies: dict[str, list[str | None]], categorical: Sequence[str]) -> list[Transformer]:
+    """Index stages for the key columns, in vocabulary order.
+
+    One multi-column indexer fitted on the keys themselves; the vocabulary is
+    sorted by code point with null last, which alphabetical order of the
+    keys reproduces. Should the orders ever differ (strings ordered by UTF-16
+    units rather than code points), exact per-column indexers are used.
+    """
+    keys = {c: [_key(v) for v in vocabularies[c]] for c in categorical}
+    width = max((len(k) for k in keys.values()), default=0)
+    if width and all(keys[c] for c in categorical):
+        rows = [tuple(keys[c][min(i, len(keys[c]) - 1)] for c in categorical) for i in range(width)]
+        frame = spark.createDataFrame(rows, ", ".join(f"`{c}__key` string" for c in categorical))
+        fitted = StringIndexer(
+            inputCols=[f"{c}__key" for c in categorical],
+            outputCols=[f"{c}__idx" for c in categorical],
+            stringOrderType="alphabetAsc",
+            handleInvalid="keep",
+        ).fit(frame)
+        if [list(labels) for labels in fitted.labelsArray] == [keys[c] for c in categorical]:
+            return [fitted]
+    return [
+        StringIndexerModel.from_labels(keys[c], inputCol=f"{c}__key", outputCol=f"{c}__idx", handleInvalid="keep")
+        for c in categorical
+    ]
+
+
 def encoding_stages(
     vocabularies: dict[str, list[str | None]],
     categorical: Sequence[str],
@@ -80,17 +112,10 @@ def encoding_stages(
     pass over the data is needed to build them."""
     if not categorical:
         return [VectorAssembler(inputCols=list(numeric), outputCol=features_col, handleInvalid="keep")]
+    from pyspark.sql import SparkSession
+
     keys = SQLTransformer(statement=_key_sql(categorical))
-    # One indexer per column: vocabularies differ in length.
-    indexers = [
-        StringIndexerModel.from_labels(
-            [_key(v) for v in vocabularies[c]],
-            inputCol=f"{c}__key",
-            outputCol=f"{c}__idx",
-            handleInvalid="keep",
-        )
-        for c in categorical
-    ]
+    indexers = _indexer(SparkSession.getActiveSession(), vocabularies, categorical)
     onehot = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in categorical],
         outputCols=[f"{c}__vec" for c in categorical],

@@ -14,7 +14,7 @@ from dxflow.operators.changes import table_changes
 from dxflow.operators.keys import key_violations as violations
 from dxflow.operators.latest import current_lines, latest_lifestyle
 from dxflow.operators.lookup import feature_lookup
-from dxflow.plans.preparation import prepared_table
+from dxflow.plans.preparation import ALL_DOUBLE, prepared_table
 from dxflow.session import job_dir
 from dxflow.sources import catalog
 from dxflow.sources.tables import read_table
@@ -182,7 +182,7 @@ def build_lifestyle_feature_table(spark: SparkSession, data_dir: str, warehouse:
     one stays available for change queries.
     """
     root = warehouse or job_dir(spark, "build_lifestyle_feature_table")
-    rows = prepared_table(spark, data_dir).select(F.col("id").cast("string").alias("id"), *LIFESTYLE)
+    rows = prepared_table(spark, data_dir, types=ALL_DOUBLE).select(F.col("id").cast("string").alias("id"), *LIFESTYLE)
     commit = catalog.last_commit(spark, root, FEATURE_TABLE)[0] + 1
     catalog.write_commit(rows, root, FEATURE_TABLE, commit)
     written = spark.read.parquet(f"{root}/{FEATURE_TABLE}").where(F.col("commit") == commit)

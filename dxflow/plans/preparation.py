@@ -29,9 +29,19 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_lines(_assessments(spark, data_dir))
 
 
-def prepared_table(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
-    """The rows ``prepare_training_tables`` writes, without the load time."""
-    return prepared_rows(_assessments(spark, data_dir), test_size, seed).select(*PREPARED_COLUMNS, "split")
+def prepared_table(
+    spark: SparkSession,
+    data_dir: str,
+    test_size: float = TEST_SIZE,
+    seed: int = SEED,
+    types: dict[str, str] | None = None,
+) -> DataFrame:
+    """The rows ``prepare_training_tables`` writes, without the load time.
+
+    ``types`` fixes the numeric column types instead of deciding them from
+    the data (model fitting reads numerics as doubles either way).
+    """
+    return prepared_rows(_assessments(spark, data_dir), test_size, seed, types=types).select(*PREPARED_COLUMNS, "split")
 
 
 def train_set(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -36,7 +36,7 @@ from dxflow.operators.model import PROBABILITY, FittedModel, complete_rows, fit_
 from dxflow.operators.profile import profile
 from dxflow.plans.features import current_lifestyle
 from dxflow.plans.history import registry_view, schema_check, spark_type_name
-from dxflow.plans.preparation import prepared_table
+from dxflow.plans.preparation import ALL_DOUBLE, prepared_table
 from dxflow.session import job_dir
 from dxflow.sources import catalog
 from dxflow.sources.tables import MODEL_REGISTRATIONS, RUNS, read_table
@@ -52,7 +52,8 @@ LOOKUP_NUMERIC = [*NUMERIC, LIFESTYLE_SCORE]
 
 
 def _prepared(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
-    return prepared_table(spark, data_dir, test_size, seed)
+    # Numerics enter the model as doubles, so no type decision pass is needed.
+    return prepared_table(spark, data_dir, test_size, seed, types=ALL_DOUBLE)
 
 
 def _fitting_rows(prepared: DataFrame) -> DataFrame:
