@@ -129,10 +129,42 @@ def encoding_stages(
     return [keys, *indexers, onehot, assembler]
 
 
-def design_entries(encoded: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
-    """The non-zero entries of the design matrix as (id, position, value)."""
-    from pyspark.ml.functions import vector_to_array
+def design_entries(
+    indexed: DataFrame,
+    vocabularies: dict[str, list[str | None]],
+    categorical: Sequence[str],
+    numeric: Sequence[str],
+    id_col: str = "id",
+) -> DataFrame:
+    """The non-zero entries of the design matrix as (id, position, value).
 
-    dense = encoded.select(id_col, vector_to_array(F.col(features_col)).alias("_x"))
-    entries = dense.select(id_col, F.posexplode("_x").alias("position", "value"))
-    return entries.where(F.col("value") != 0.0).select(id_col, F.col("position").cast("int"), "value")
+    Reads the category indexes (``<column>__idx``) and the numeric columns
+    directly, so each row yields at most one cell per input column instead
+    of a densified vector as wide as the design.
+    """
+    cells = []
+    offset = 0
+    for c in categorical:
+        size = len(vocabularies[c])
+        idx = F.col(f"{c}__idx")
+        cells.append(
+            F.when(idx < F.lit(size), F.struct((F.lit(offset) + idx.cast("int")).alias("position"), F.lit(1.0).alias("value")))
+        )
+        offset += size
+    for i, c in enumerate(numeric):
+        v = F.col(c).cast("double")
+        cells.append(F.when(v != F.lit(0.0), F.struct(F.lit(offset + i).alias("position"), v.alias("value"))))
+    entries = indexed.select(id_col, F.inline(F.array_compact(F.array(*cells))))
+    return entries.select(id_col, F.col("position").cast("int").alias("position"), "value")
+
+
+def index_stages(stages: Sequence[Transformer]) -> list[Transformer]:
+    """The stages of an encoding up to and including the category indexes."""
+    from pyspark.ml.feature import OneHotEncoderModel
+
+    out = []
+    for stage in stages:
+        if isinstance(stage, (OneHotEncoder, OneHotEncoderModel, VectorAssembler)):
+            break
+        out.append(stage)
+    return out

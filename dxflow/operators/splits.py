@@ -37,7 +37,10 @@ def exact_split(
     ``id_col`` must be unique and non-null. The cut is
     ``ceil(n * test_size)``, computed in double precision.
     """
-    hashed = df.withColumn("_h", split_hash(F.col(id_col), seed)).withColumn(
+    # A non-nullable hash keeps the optimizer from pushing an inferred
+    # null filter into only some branches, so every branch shares one plan
+    # for the input and Spark reuses its shuffle instead of repeating it.
+    hashed = df.withColumn("_h", F.coalesce(split_hash(F.col(id_col), seed), F.lit(""))).withColumn(
         "_bucket", F.substring("_h", 1, BUCKET_DIGITS)
     )
     # Per-bucket counts and their running totals: at most 16^BUCKET_DIGITS rows.

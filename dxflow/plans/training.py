@@ -30,7 +30,7 @@ from dxflow.config import (
 )
 from dxflow.functions.lifestyle import FUNCTION_NAME, FUNCTION_SQL, register_lifestyle_function
 from dxflow.operators import metrics
-from dxflow.operators.encoding import collect_vocabularies, design_entries, design_names, encoding_stages, vocabulary_table
+from dxflow.operators.encoding import collect_vocabularies, design_entries, design_names, encoding_stages, index_stages, vocabulary_table
 from dxflow.operators.lookup import FeatureFunction, FeatureLookup, TrainingSetSpec, build_training_set
 from dxflow.operators.model import PROBABILITY, FittedModel, complete_rows, fit_logistic, predict
 from dxflow.operators.profile import profile
@@ -40,7 +40,8 @@ from dxflow.plans.preparation import ALL_DOUBLE, prepared_table
 from dxflow.session import job_dir
 from dxflow.sources import catalog
 from dxflow.sources.tables import MODEL_REGISTRATIONS, RUNS, read_table
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 
 EXPERIMENT = "/experiments/diagnosis"
 MODEL_NAMES = {
@@ -151,17 +152,29 @@ def _data_version(spark: SparkSession, data_dir: str) -> int:
     return int(read_table(spark, data_dir, "assessments").agg(F.max("batch_id")).first()[0] or 0)
 
 
-def _train_and_record(spark, data_dir, warehouse, kind, model, test, params, spec=None):
+RESULT_SCHEMA = (
+    "n_train long, n_test long, tp long, fp long, fn long, tn long, precision double, recall double, f1 double"
+)
+
+
+def _train_and_record(spark, data_dir, warehouse, kind, model, test, params, spec=None) -> tuple[dict, str]:
+    """Evaluate on ``test``, record the run (saving the model) and register
+    a version; returns the metrics row and the run id."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    result_df = evaluate(model, test)
-    result = result_df.first().asDict()
+    result = evaluate(model, test).first().asDict()
+    result["n_train"] = model.n_fit
     run = record_run(
         spark, warehouse, model, result, _data_version(spark, data_dir), params,
         experiment=f"{EXPERIMENT}-{kind}", tags={"model_type": kind}, started=started, spec=spec,
     )
     run_id = run.first()["run_id"]
     register(spark, data_dir, warehouse, MODEL_NAMES[kind], run_id)
-    return result_df, run_id
+    return result, run_id
+
+
+def _result_frame(spark: SparkSession, result: dict) -> DataFrame:
+    names = [f.split()[0] for f in RESULT_SCHEMA.split(", ")]
+    return spark.createDataFrame([tuple(result[n] for n in names)], RESULT_SCHEMA)
 
 
 def _params(params) -> dict:
@@ -179,9 +192,13 @@ def train_basic_classifier(spark: SparkSession, data_dir: str, warehouse: str |
     register a version. Returns one row of counts and metrics."""
     root = warehouse or job_dir(spark, "train_basic_classifier")
     p = _params(params)
-    model, prepared = fit_basic(spark, data_dir, params=_solver(p))
-    result, _ = _train_and_record(spark, data_dir, root, "basic", model, prepared.where(F.col("split") == "test"), p)
-    return result.select(F.lit(model.n_fit).cast("long").alias("n_train"), "n_test", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
+    prepared = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_logistic(prepared.where(F.col("split") == "train"), CATEGORICAL, NUMERIC, TARGET, _solver(p))
+        result, _ = _train_and_record(spark, data_dir, root, "basic", model, prepared.where(F.col("split") == "test"), p)
+    finally:
+        prepared.unpersist()
+    return _result_frame(spark, result)
 
 
 def record_training_run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -196,11 +213,16 @@ def train_probability_classifier(spark: SparkSession, data_dir: str, warehouse:
     as saved, and score every test row with complete numerics."""
     root = warehouse or job_dir(spark, "train_probability_classifier")
     p = _params(params)
-    model, prepared = fit_basic(spark, data_dir, params=_solver(p))
-    test = prepared.where(F.col("split") == "test")
-    _, run_id = _train_and_record(spark, data_dir, root, "probability", model, test, p)
-    saved = FittedModel.load(spark, f"{root}/models/{run_id}")
-    return predict(saved, test.where(complete_rows(test, NUMERIC)), keep=["id"])
+    prepared = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_logistic(prepared.where(F.col("split") == "train"), CATEGORICAL, NUMERIC, TARGET, _solver(p))
+        test = prepared.where(F.col("split") == "test")
+        _, run_id = _train_and_record(spark, data_dir, root, "probability", model, test, p)
+        saved = FittedModel.load(spark, f"{root}/models/{run_id}")
+        predict(saved, test.where(complete_rows(test, NUMERIC)), keep=["id"]).write.mode("overwrite").parquet(f"{root}/test_predictions")
+    finally:
+        prepared.unpersist()
+    return spark.read.parquet(f"{root}/test_predictions")
 
 
 def fit_logistic_coefficients(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
@@ -245,8 +267,8 @@ def design_matrix_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepared(spark, data_dir)
     vocab = collect_vocabularies(vocabulary_table(_fitting_rows(prepared), CATEGORICAL), CATEGORICAL)
     rows = prepared.where(complete_rows(prepared, NUMERIC))
-    encoder = Pipeline(stages=encoding_stages(vocab, CATEGORICAL, NUMERIC)).fit(rows.limit(0))
-    return design_entries(encoder.transform(rows))
+    indexer = PipelineModel(stages=index_stages(encoding_stages(vocab, CATEGORICAL, NUMERIC)))
+    return design_entries(indexer.transform(rows), vocab, CATEGORICAL, NUMERIC)
 
 
 def _predict_test(spark: SparkSession, data_dir: str, warehouse: str | None, job: str) -> DataFrame:
@@ -346,8 +368,7 @@ def fit_lookup(spark: SparkSession, data_dir: str, warehouse: str, params=None)
     """Fit the lookup model; train and test get the same lookups and score."""
     register_lifestyle_function(spark)
     spec = lifestyle_spec(publish_feature_table(spark, data_dir, warehouse))
-    prepared = _prepared(spark, data_dir)
-    assembled = build_training_set(spark, prepared, spec)
+    assembled = build_training_set(spark, _prepared(spark, data_dir), spec)
     model = fit_logistic(assembled.where(F.col("split") == "train"), CATEGORICAL, LOOKUP_NUMERIC, TARGET, params)
     return model, spec, assembled
 
@@ -360,7 +381,7 @@ def train_lookup_classifier(spark: SparkSession, data_dir: str, warehouse: str |
     model, spec, assembled = fit_lookup(spark, data_dir, root, _solver(p))
     test = assembled.where(F.col("split") == "test")
     result, _ = _train_and_record(spark, data_dir, root, "lookup", model, test, p, spec=spec)
-    return result.select(F.lit(model.n_fit).cast("long").alias("n_train"), "n_test", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
+    return _result_frame(spark, result)
 
 
 def load_lookup_model(spark: SparkSession, model_path: str) -> tuple[FittedModel, TrainingSetSpec]:

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from dxflow.config import CATEGORICAL, NUMERIC, TARGET
-from dxflow.operators.encoding import design_entries
+from dxflow.operators.encoding import design_entries, index_stages
 from dxflow.operators.model import FittedModel, SingleClassLabel, complete_rows, fit_logistic, predict
 from dxflow.plans import reference_sql, training
 from dxflow.plans.preparation import prepared_table
@@ -30,7 +30,15 @@ def test_six_point_fit_matches_known_optimum(spark):
 
 
 def _encode(model, rows):
-    return design_entries(PipelineModel(stages=model.pipeline.stages[:-1]).transform(rows))
+    vocab = {c: [] for c in model.categorical}
+    for name in model.names:
+        for c in model.categorical:
+            prefix = f"cat__{c}_"
+            if name.startswith(prefix):
+                value = name[len(prefix) :]
+                vocab[c].append(None if value == "nan" else value)
+    indexed = PipelineModel(stages=index_stages(model.pipeline.stages)).transform(rows)
+    return design_entries(indexed, vocab, model.categorical, model.numeric)
 
 
 def test_one_hot_unknown_values_encode_as_zeros(spark):
