@@ -82,7 +82,9 @@ def default_moments(updates: DataFrame) -> tuple[int, int]:
 
 def features_as_of(updates: DataFrame, t_micros: int) -> DataFrame:
     """The feature table as it stood at ``t``: only rows received by then."""
-    known = updates.where(F.unix_micros("received_at") <= F.lit(int(t_micros)))
+    # A timestamp literal (folded from the micros) keeps the filter pushable
+    # to the Parquet scan.
+    known = updates.where(F.col("received_at") <= F.timestamp_micros(F.lit(int(t_micros))))
     return current_lifestyle(known)
 
 

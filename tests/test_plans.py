@@ -57,3 +57,8 @@ def test_version_filter_reaches_the_scan(spark, tiny_dir):
 def test_model_scoring_has_no_python_udf(spark, tiny_dir):
     plan = _plan(training.predict_probability(spark, tiny_dir))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_point_in_time_filter_reaches_the_scan(spark, tiny_dir):
+    plan = _plan(features.lifestyle_features_as_of(spark, tiny_dir))
+    assert "LessThanOrEqual(received_at," in plan
