@@ -61,7 +61,7 @@ class FittedModel:
     def save(self, path: str) -> None:
         """Save the encoder and classifier as one pipeline, with the design
         names and roles alongside."""
-        self.pipeline.write().overwrite().save(path)
+        self.pipeline.write().save(path)
         meta = {
             "names": self.names,
             "categorical": self.categorical,
@@ -88,7 +88,7 @@ def _write_text(path: str, text: str) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
 
 
 def _read_text(spark, path: str) -> str:

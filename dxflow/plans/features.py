@@ -49,10 +49,11 @@ def merge_lifestyle_updates(
         return merged
     root = warehouse or job_dir(spark, "merge_lifestyle_updates")
     commit = catalog.last_commit(spark, root, FEATURE_TABLE)[0] + 1
-    updates.where(F.col("record_id").isNull()).write.mode("overwrite").parquet(f"{root}/quarantine/commit={commit}")
-    catalog.write_commit(merged, root, FEATURE_TABLE, commit)
-    catalog.record_commit(spark, root, FEATURE_TABLE, commit, None)
-    return spark.read.parquet(f"{root}/{FEATURE_TABLE}").where(F.col("commit") == commit).select(*FEATURE_COLUMNS)
+    held = catalog.write_commit(updates.where(F.col("record_id").isNull()), root, "lifestyle_quarantine", commit)
+    attempt = catalog.write_commit(merged, root, FEATURE_TABLE, commit)
+    catalog.record_commit(spark, root, "lifestyle_quarantine", commit, None, attempt=held)
+    catalog.record_commit(spark, root, FEATURE_TABLE, commit, None, attempt=attempt)
+    return catalog.committed(spark, root, FEATURE_TABLE).where(F.col("commit") == commit).select(*FEATURE_COLUMNS)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,12 +187,12 @@ def build_lifestyle_feature_table(spark: SparkSession, data_dir: str, warehouse:
     root = warehouse or job_dir(spark, "build_lifestyle_feature_table")
     rows = prepared_table(spark, data_dir, types=ALL_DOUBLE).select(F.col("id").cast("string").alias("id"), *LIFESTYLE)
     commit = catalog.last_commit(spark, root, FEATURE_TABLE)[0] + 1
-    catalog.write_commit(rows, root, FEATURE_TABLE, commit)
-    written = spark.read.parquet(f"{root}/{FEATURE_TABLE}").where(F.col("commit") == commit)
+    attempt = catalog.write_commit(rows, root, FEATURE_TABLE, commit)
+    written = spark.read.parquet(f"{root}/{FEATURE_TABLE}/commit={commit}/attempt={attempt}")
     bad = violations(written.select("id"), "id").limit(5).collect()
     if bad:
         raise ValueError(f"feature table key violated, not published: {[tuple(r) for r in bad]}")
-    catalog.record_commit(spark, root, FEATURE_TABLE, commit, None)
+    catalog.record_commit(spark, root, FEATURE_TABLE, commit, None, attempt=attempt)
     return written.select("id", *LIFESTYLE)
 
 

@@ -172,8 +172,8 @@ def register_model_version(
         [(model_name, run_id, registered_at, LATEST_ALIAS, {})], MODEL_REGISTRATIONS
     )
     commit = catalog.last_commit(spark, root, REGISTRATIONS)[0] + 1
-    catalog.write_commit(row, root, REGISTRATIONS, commit)
-    catalog.record_commit(spark, root, REGISTRATIONS, commit, None)
+    attempt = catalog.write_commit(row, root, REGISTRATIONS, commit)
+    catalog.record_commit(spark, root, REGISTRATIONS, commit, None, attempt=attempt)
     appended = catalog.committed(spark, root, REGISTRATIONS).where(F.col("commit") == commit)
     return appended.select(
         "model_name", "run_id", F.lit(int(stats["n"]) + 1).cast("long").alias("version"), "alias"

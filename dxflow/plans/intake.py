@@ -85,7 +85,7 @@ def quarantine_bad_numbers(spark: SparkSession, data_dir: str, output_path: str
     lines = _assessments(spark, data_dir).select(*LINE_KEY, "record_id", *NUMERIC).distinct()
     cells = bad_number_cells(lines, NUMERIC, keep=[*LINE_KEY, "record_id"])
     if output_path:
-        cells.write.mode("overwrite").parquet(output_path)
+        cells.write.mode("errorifexists").parquet(output_path)
         return spark.read.parquet(output_path)
     return cells
 

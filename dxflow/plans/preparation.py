@@ -94,10 +94,10 @@ def prepare_training_tables(
     commit, _ = catalog.last_commit(spark, root, TRAINING_ROWS)
     commit += 1
     rows = prepared_rows(raw, test_size, seed).withColumn("update_timestamp_utc", load_time_column(load_time))
-    catalog.write_commit(rows, root, TRAINING_ROWS, commit, partition_by=("split",))
-    catalog.write_commit(raw.select("batch_id").distinct(), root, LOADED_BATCHES, commit)
-    catalog.record_commit(spark, root, TRAINING_ROWS, commit, high_water)
-    catalog.record_commit(spark, root, LOADED_BATCHES, commit, high_water)
+    rows_attempt = catalog.write_commit(rows, root, TRAINING_ROWS, commit, partition_by=("split",))
+    batches_attempt = catalog.write_commit(raw.select("batch_id").distinct(), root, LOADED_BATCHES, commit)
+    catalog.record_commit(spark, root, TRAINING_ROWS, commit, high_water, attempt=rows_attempt)
+    catalog.record_commit(spark, root, LOADED_BATCHES, commit, high_water, attempt=batches_attempt)
     written = catalog.committed(spark, root, TRAINING_ROWS).where(F.col("commit") == commit)
     return written.select(*PREPARED_COLUMNS, "split", "update_timestamp_utc")
 
@@ -146,10 +146,11 @@ def ingest_new_intake_batches(
             incoming = incoming.join(loaded.select("batch_id"), "batch_id", "left_anti")
         rows = stable_split(typed_rows(current_lines(incoming), ALL_DOUBLE), test_size, seed)
         rows = rows.withColumn("update_timestamp_utc", load_time_column(load_time))
-        catalog.write_commit(rows, root, TRAINING_ROWS, commit, partition_by=("split",))
-        catalog.write_commit(incoming.select("batch_id").distinct(), root, LOADED_BATCHES, commit)
-        catalog.record_commit(spark, root, TRAINING_ROWS, commit, int(chunk[-1]))
-        catalog.record_commit(spark, root, LOADED_BATCHES, commit, int(chunk[-1]))
+        rows_attempt = catalog.write_commit(rows, root, TRAINING_ROWS, commit, partition_by=("split",))
+        batches_attempt = catalog.write_commit(incoming.select("batch_id").distinct(), root, LOADED_BATCHES, commit)
+        # The rows become visible first; the batch ids mark the files as loaded.
+        catalog.record_commit(spark, root, TRAINING_ROWS, commit, int(chunk[-1]), attempt=rows_attempt)
+        catalog.record_commit(spark, root, LOADED_BATCHES, commit, int(chunk[-1]), attempt=batches_attempt)
     return current_training_rows(spark, root)
 
 

@@ -122,8 +122,8 @@ def record_run(
         model_path,
     )
     commit = catalog.last_commit(spark, warehouse, "runs")[0] + 1
-    catalog.write_commit(spark.createDataFrame([row], RUNS), warehouse, "runs", commit)
-    catalog.record_commit(spark, warehouse, "runs", commit, int(data_version))
+    attempt = catalog.write_commit(spark.createDataFrame([row], RUNS), warehouse, "runs", commit)
+    catalog.record_commit(spark, warehouse, "runs", commit, int(data_version), attempt=attempt)
     return catalog.committed(spark, warehouse, "runs").where(F.col("commit") == commit).drop("commit")
 
 
@@ -135,13 +135,13 @@ def register(spark: SparkSession, data_dir: str, warehouse: str, model_name: str
     when = max(now, (stats["last"] or now) + dt.timedelta(seconds=1))
     row = spark.createDataFrame([(model_name, run_id, when, LATEST_ALIAS, {})], MODEL_REGISTRATIONS)
     commit = catalog.last_commit(spark, warehouse, "model_registrations")[0] + 1
-    catalog.write_commit(row, warehouse, "model_registrations", commit)
-    catalog.record_commit(spark, warehouse, "model_registrations", commit, None)
+    attempt = catalog.write_commit(row, warehouse, "model_registrations", commit)
+    catalog.record_commit(spark, warehouse, "model_registrations", commit, None, attempt=attempt)
     return int(stats["n"]) + 1
 
 
 def _save_text(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
 
 
 def _load_text(spark: SparkSession, path: str) -> str:
@@ -219,10 +219,11 @@ def train_probability_classifier(spark: SparkSession, data_dir: str, warehouse:
         test = prepared.where(F.col("split") == "test")
         _, run_id = _train_and_record(spark, data_dir, root, "probability", model, test, p)
         saved = FittedModel.load(spark, f"{root}/models/{run_id}")
-        predict(saved, test.where(complete_rows(test, NUMERIC)), keep=["id"]).write.mode("overwrite").parquet(f"{root}/test_predictions")
+        out = f"{root}/test_predictions/{run_id}"
+        predict(saved, test.where(complete_rows(test, NUMERIC)), keep=["id"]).write.mode("errorifexists").parquet(out)
     finally:
         prepared.unpersist()
-    return spark.read.parquet(f"{root}/test_predictions")
+    return spark.read.parquet(out)
 
 
 def fit_logistic_coefficients(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
@@ -359,16 +360,20 @@ def lifestyle_spec(feature_table_path: str) -> TrainingSetSpec:
 
 def publish_feature_table(spark: SparkSession, data_dir: str, warehouse: str) -> str:
     """Write the current lifestyle answers as the feature table; returns its path."""
-    path = f"{warehouse}/lifestyle_features"
-    current_lifestyle(read_table(spark, data_dir, "lifestyle_updates")).write.mode("overwrite").parquet(path)
+    path = f"{warehouse}/lifestyle_features/{uuid.uuid4().hex}"
+    current_lifestyle(read_table(spark, data_dir, "lifestyle_updates")).write.mode("errorifexists").parquet(path)
     return path
 
 
 def fit_lookup(spark: SparkSession, data_dir: str, warehouse: str, params=None) -> tuple[FittedModel, TrainingSetSpec, DataFrame]:
-    """Fit the lookup model; train and test get the same lookups and score."""
+    """Fit the lookup model; train and test get the same lookups and score.
+
+    The assembled rows come back cached for the evaluation that follows;
+    the caller releases them.
+    """
     register_lifestyle_function(spark)
     spec = lifestyle_spec(publish_feature_table(spark, data_dir, warehouse))
-    assembled = build_training_set(spark, _prepared(spark, data_dir), spec)
+    assembled = build_training_set(spark, _prepared(spark, data_dir), spec).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_logistic(assembled.where(F.col("split") == "train"), CATEGORICAL, LOOKUP_NUMERIC, TARGET, params)
     return model, spec, assembled
 
@@ -379,8 +384,11 @@ def train_lookup_classifier(spark: SparkSession, data_dir: str, warehouse: str |
     root = warehouse or job_dir(spark, "train_lookup_classifier")
     p = _params(params)
     model, spec, assembled = fit_lookup(spark, data_dir, root, _solver(p))
-    test = assembled.where(F.col("split") == "test")
-    result, _ = _train_and_record(spark, data_dir, root, "lookup", model, test, p, spec=spec)
+    try:
+        test = assembled.where(F.col("split") == "test")
+        result, _ = _train_and_record(spark, data_dir, root, "lookup", model, test, p, spec=spec)
+    finally:
+        assembled.unpersist()
     return _result_frame(spark, result)
 
 
@@ -428,8 +436,9 @@ def score_requests_batch(spark: SparkSession, data_dir: str, warehouse: str | No
     model, spec = _latest_lookup_model(spark, data_dir, root)
     requests = read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"])
     scored = score_requests(spark, requests, model, spec)
-    scored.write.mode("overwrite").parquet(f"{root}/predictions")
-    return spark.read.parquet(f"{root}/predictions")
+    out = f"{root}/predictions/{uuid.uuid4().hex}"
+    scored.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def score_requests(spark: SparkSession, requests: DataFrame, model: FittedModel, spec: TrainingSetSpec) -> DataFrame:

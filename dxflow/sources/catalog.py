@@ -3,14 +3,15 @@
 Plain Parquet has no transactions, upserts or time travel, so the flow keeps
 tables in a form where those are ordinary queries:
 
-- A table is a Parquet folder partitioned by ``commit``. Each write of new
-  rows goes to a new commit partition, written with dynamic partition
-  overwrite, so re-running a commit after a failure replaces exactly its own
-  files and never duplicates rows.
+- A table is a Parquet folder partitioned by ``commit`` and ``attempt``.
+  Every write of new rows appends a fresh attempt folder; nothing is ever
+  overwritten or deleted.
 - A ledger folder holds one row per finished commit (table, commit number,
-  data version, row count, time). A commit becomes visible only once its
-  ledger row exists; readers filter on the committed numbers, so a half
-  written commit is invisible and is overwritten by the next attempt.
+  attempt, data version, row count, time). A commit becomes visible only once
+  its ledger row exists; readers keep only committed attempts, so a half
+  written attempt from a failed run stays invisible, and a commit number that
+  is already in the ledger is never written again (which makes replayed
+  stream batches exactly once).
 - "Upsert by key" is resolved on read: the current table is the newest row
   per key over all committed partitions (see ``dxflow.operators.latest``),
   and an older state is the same query restricted to earlier commits.
@@ -21,6 +22,7 @@ The ledger assumes one writer per table, which is how the jobs run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ LEDGER_SCHEMA = StructType(
     [
         StructField("table", StringType(), False),
         StructField("commit", LongType(), False),
+        StructField("attempt", StringType(), True),
         StructField("data_version", LongType(), True),
         StructField("n_rows", LongType(), True),
         StructField("committed_at", TimestampType(), True),
@@ -67,27 +70,30 @@ def last_commit(spark: SparkSession, root: str, table: str) -> tuple[int, int |
     return int(row["c"]), (None if row["v"] is None else int(row["v"]))
 
 
+def is_committed(spark: SparkSession, root: str, table: str, commit: int) -> bool:
+    """True when ``commit`` of ``table`` is already in the ledger."""
+    return ledger(spark, root).where((F.col("table") == table) & (F.col("commit") == int(commit))).limit(1).count() > 0
+
+
 def write_commit(
     df: DataFrame,
     root: str,
     table: str,
     commit: int,
     partition_by: tuple[str, ...] = (),
-) -> None:
-    """Write ``df`` as commit ``commit`` of ``table``, replacing any earlier
-    attempt of the same commit. The commit is not visible until recorded."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.withColumn("commit", F.lit(int(commit)).cast("long"))
-            .write.mode("overwrite")
-            .partitionBy(*partition_by, "commit")
-            .parquet(f"{root}/{table}")
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+) -> str:
+    """Append ``df`` as a new attempt of commit ``commit`` of ``table``;
+    returns the attempt id. The rows stay invisible until the attempt is
+    recorded with ``record_commit``."""
+    attempt = uuid.uuid4().hex
+    (
+        df.withColumn("commit", F.lit(int(commit)).cast("long"))
+        .withColumn("attempt", F.lit(attempt))
+        .write.mode("append")
+        .partitionBy(*partition_by, "commit", "attempt")
+        .parquet(f"{root}/{table}")
+    )
+    return attempt
 
 
 def record_commit(
@@ -96,21 +102,25 @@ def record_commit(
     table: str,
     commit: int,
     data_version: int | None,
+    attempt: str | None = None,
     n_rows: int | None = None,
     committed_at: dt.datetime | None = None,
 ) -> None:
-    """Append the ledger row that makes a commit visible."""
+    """Append the ledger row that makes an attempt of a commit visible."""
     when = committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    row = [(table, int(commit), data_version, n_rows, when)]
+    row = [(table, int(commit), attempt, data_version, n_rows, when)]
     spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LEDGER}")
 
 
 def committed(spark: SparkSession, root: str, table: str, upto: int | None = None) -> DataFrame | None:
     """Rows of all committed partitions of ``table`` (optionally up to a commit
     number); None when the table has no commit yet."""
-    last, _ = last_commit(spark, root, table)
-    if last == 0:
+    entries = ledger(spark, root).where(F.col("table") == table)
+    if upto is not None:
+        entries = entries.where(F.col("commit") <= F.lit(int(upto)))
+    # One ledger row per commit: bounded by the number of loads, not rows.
+    attempts = [r["attempt"] for r in entries.select("attempt").collect() if r["attempt"] is not None]
+    if not attempts:
         return None
-    bound = last if upto is None else min(last, int(upto))
-    df = spark.read.parquet(f"{root}/{table}")
-    return df.where(F.col("commit") <= F.lit(bound))
+    df = spark.read.option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
+    return df.where(F.col("attempt").isin(attempts)).drop("attempt")

@@ -23,19 +23,21 @@ def ingest_batch(batch: DataFrame, batch_id: int, warehouse: str, test_size: flo
     per record of the batch, split by the append-stable rule."""
     spark = batch.sparkSession
     commit = int(batch_id) + 1
+    if catalog.is_committed(spark, warehouse, TRAINING_ROWS, commit):
+        return  # a replay of a batch whose rows are already visible
     batch = batch.persist()
     try:
         high_water = batch.agg(F.max("batch_id")).first()[0]
         if high_water is None:
             return
         cells = bad_number_cells(batch.select("batch_id", "line_no", "record_id", *NUMERIC).distinct(), NUMERIC, keep=["batch_id", "line_no", "record_id"])
-        catalog.write_commit(cells, warehouse, QUARANTINE, commit)
+        held = catalog.write_commit(cells, warehouse, QUARANTINE, commit)
         rows = threshold_split(typed_rows(current_lines(batch), ALL_DOUBLE), test_size, seed)
         rows = rows.withColumn("update_timestamp_utc", load_time_column(None))
-        catalog.write_commit(rows, warehouse, TRAINING_ROWS, commit, partition_by=("split",))
+        attempt = catalog.write_commit(rows, warehouse, TRAINING_ROWS, commit, partition_by=("split",))
         previous = catalog.last_commit(spark, warehouse, TRAINING_ROWS)[1] or 0
-        catalog.record_commit(spark, warehouse, QUARANTINE, commit, None)
-        catalog.record_commit(spark, warehouse, TRAINING_ROWS, commit, max(int(high_water), int(previous)))
+        catalog.record_commit(spark, warehouse, QUARANTINE, commit, None, attempt=held)
+        catalog.record_commit(spark, warehouse, TRAINING_ROWS, commit, max(int(high_water), int(previous)), attempt=attempt)
     finally:
         batch.unpersist()
 

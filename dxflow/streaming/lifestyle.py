@@ -20,13 +20,15 @@ def merge_batch(batch: DataFrame, batch_id: int, warehouse: str) -> None:
     winning row per key within the batch to the answer log."""
     spark = batch.sparkSession
     commit = int(batch_id) + 1
+    if catalog.is_committed(spark, warehouse, ANSWER_LOG, commit):
+        return  # a replay of a batch whose rows are already visible
     batch = batch.persist()
     try:
-        catalog.write_commit(batch.where(F.col("record_id").isNull()), warehouse, QUARANTINE, commit)
+        held = catalog.write_commit(batch.where(F.col("record_id").isNull()), warehouse, QUARANTINE, commit)
         winners = latest_lifestyle(batch, LIFESTYLE)
-        catalog.write_commit(winners, warehouse, ANSWER_LOG, commit)
-        catalog.record_commit(spark, warehouse, QUARANTINE, commit, None)
-        catalog.record_commit(spark, warehouse, ANSWER_LOG, commit, None)
+        attempt = catalog.write_commit(winners, warehouse, ANSWER_LOG, commit)
+        catalog.record_commit(spark, warehouse, QUARANTINE, commit, None, attempt=held)
+        catalog.record_commit(spark, warehouse, ANSWER_LOG, commit, None, attempt=attempt)
     finally:
         batch.unpersist()
 

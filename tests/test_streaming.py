@@ -110,3 +110,24 @@ def test_intake_stream_keeps_newest_version_per_record(spark, scratch_dir):
     quarantined = spark.read.parquet(scratch_dir + "/wh/quarantine").select("record_id", "column", "raw_value").distinct()
     cells = {(r[0], r[1]) for r in quarantined.collect()}
     assert ("A2", "age") in cells and ("A1", "bmi") in cells
+
+
+def test_replayed_batch_changes_nothing(spark, scratch_dir):
+    from dxflow.sources import catalog
+    from dxflow.streaming.lifestyle import ANSWER_LOG, merge_batch
+
+    rows = spark.createDataFrame([("r1", "Never", "Low", "No", _t(1), _t(1), "intake_form")], LIFESTYLE_UPDATES)
+    merge_batch(rows, 0, scratch_dir)
+    merge_batch(rows, 0, scratch_dir)  # the same micro-batch delivered again
+    assert catalog.committed(spark, scratch_dir, ANSWER_LOG).count() == 1
+    assert feature_table(spark, scratch_dir).count() == 1
+
+
+def test_unrecorded_attempt_stays_invisible(spark, scratch_dir):
+    from dxflow.sources import catalog
+
+    rows = spark.createDataFrame([("a", 1)], "k string, v int")
+    first = catalog.write_commit(rows, scratch_dir, "t", 1)
+    catalog.write_commit(rows, scratch_dir, "t", 2)  # a run that stopped before recording
+    catalog.record_commit(spark, scratch_dir, "t", 1, None, attempt=first)
+    assert catalog.committed(spark, scratch_dir, "t").count() == 1
