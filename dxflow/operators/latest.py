@@ -68,18 +68,3 @@ def latest_lifestyle(
     order = [F.col(updated).desc(), F.col(received).desc()] + [F.col(c).asc_nulls_first() for c in features]
     keyed = updates.where(F.col(key).isNotNull())
     return latest_by(keyed, [key], order)
-
-
-def winner_struct(updated: Column, received: Column, features: Sequence[Column]) -> Column:
-    """An orderable struct whose minimum is the winning lifestyle row.
-
-    Used by the streaming merge, where window functions are not available:
-    ``min`` over it picks the greatest update time, then receive time, then
-    the smallest values with nulls first, the same rule as
-    ``latest_lifestyle``.
-    """
-    return F.struct(
-        (-F.unix_micros(updated)).alias("neg_updated"),
-        (-F.unix_micros(received)).alias("neg_received"),
-        *[c for c in features],
-    )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def job_sql(name: str) -> str | None:
     """The SQL statement of job ``name``, or None when it has none."""
     path = resources.files(__package__).joinpath(f"{name}.sql")
     if not path.is_file():

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from dxflow.plans import evaluation, reference_sql
-from tests.sqlcheck import assert_same, duckdb_rows
+from dxflow.plans import evaluation, job_sql
+from tests.sqlcheck import assert_same
 
 JOBS = {
     "binary_metrics": evaluation.binary_metrics,
@@ -17,12 +17,12 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
-    assert_same(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
+    assert_same(JOBS[name](spark, odd_dir), job_sql(name), odd_dir)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_sql_on_tiny_scale(spark, tiny_dir, name):
-    assert_same(JOBS[name](spark, tiny_dir), reference_sql(name), tiny_dir)
+    assert_same(JOBS[name](spark, tiny_dir), job_sql(name), tiny_dir)
 
 
 def test_approximate_profile_within_bounds(spark, tiny_dir):

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 import pytest
 
-from dxflow.plans import history, reference_sql
+from dxflow.plans import history, job_sql
 from tests.sqlcheck import assert_same
 
 JOBS = {
@@ -23,12 +22,12 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
-    assert_same(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
+    assert_same(JOBS[name](spark, odd_dir), job_sql(name), odd_dir)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_sql_on_tiny_scale(spark, tiny_dir, name):
-    assert_same(JOBS[name](spark, tiny_dir), reference_sql(name), tiny_dir)
+    assert_same(JOBS[name](spark, tiny_dir), job_sql(name), tiny_dir)
 
 
 def test_register_moves_alias_and_numbers_next_version(spark, tiny_dir, scratch_dir):

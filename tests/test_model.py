@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dxflow.config import CATEGORICAL, NUMERIC, TARGET
 from dxflow.operators.encoding import design_entries, index_stages
 from dxflow.operators.model import FittedModel, SingleClassLabel, complete_rows, fit_logistic, predict
-from dxflow.plans import reference_sql, training
+from dxflow.plans import job_sql, training
 from dxflow.plans.preparation import prepared_table
 from tests.newton import newton_logistic
 from tests.sqlcheck import assert_same
@@ -103,7 +103,7 @@ def test_fit_matches_newton_and_survives_save_and_load(spark, tiny_dir, scratch_
 def test_encoding_jobs_match_sql(spark, tiny_dir, odd_dir, name):
     job = getattr(training, name)
     for folder in (tiny_dir, odd_dir):
-        assert_same(job(spark, folder), reference_sql(name), folder)
+        assert_same(job(spark, folder), job_sql(name), folder)
 
 
 def test_ranked_coefficients_are_ordered(spark, tiny_dir):

@@ -7,9 +7,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
-from dxflow.config import CATEGORICAL, LIFESTYLE, NUMERIC, TARGET
+from dxflow.config import CATEGORICAL, TARGET
 from dxflow.plans.features import current_lifestyle
 from dxflow.plans.preparation import ALL_DOUBLE, current_training_rows
 from dxflow.operators.latest import current_lines

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dxflow.plans import preparation, reference_sql
+from dxflow.plans import preparation, job_sql
 from dxflow.sources import catalog
 from dxflow.sources.csv import HeaderCollision, csv_scan, normalized_names
 from tests.sqlcheck import duckdb_rows, normalized
@@ -24,7 +24,7 @@ def _rows(df):
 def test_prepare_writes_both_tables_and_refuses_a_repeated_load(spark, tiny_dir, scratch_dir):
     written = preparation.prepare_training_tables(spark, tiny_dir, warehouse=scratch_dir, load_time=LOAD_TIME)
     assert {r[0] for r in written.select("update_timestamp_utc").distinct().collect()} == {LOAD_TIME}
-    expected_sql = "WITH q AS (" + reference_sql("select_model_columns").rstrip().rstrip(";") + ") SELECT count(*) FROM q"
+    expected_sql = "WITH q AS (" + job_sql("select_model_columns").rstrip().rstrip(";") + ") SELECT count(*) FROM q"
     n_train = duckdb_rows(expected_sql, tiny_dir)[1][0][0]
     assert preparation.train_set(spark, scratch_dir).count() == n_train
     assert preparation.test_set(spark, scratch_dir).count() + n_train == written.count()
@@ -34,11 +34,6 @@ def test_prepare_writes_both_tables_and_refuses_a_repeated_load(spark, tiny_dir,
         preparation.prepare_training_tables(spark, tiny_dir, warehouse=scratch_dir)
 
 
-def _stable_sql() -> str:
-    # The append-stable tables: current row per record, threshold split.
-    return reference_sql("reload_run_training_data")
-
-
 def test_ingest_resumes_after_a_stop_without_loss_or_repeats(spark, odd_dir, scratch_dir):
     one_go = preparation.ingest_new_intake_batches(spark, odd_dir, warehouse=scratch_dir + "/a", load_time=LOAD_TIME)
     stopped = preparation.ingest_new_intake_batches(
