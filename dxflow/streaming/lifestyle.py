@@ -57,9 +57,23 @@ def feature_table(spark: SparkSession, warehouse: str) -> DataFrame:
     """The current feature table: per id, the winning row over all committed
     batches (newest answer, then newest arrival, then smallest values). A
     late row older than the stored answer, or a copy, changes nothing."""
-    log = catalog.committed(spark, warehouse, ANSWER_LOG)
+    log = catalog.committed(spark, warehouse, ANSWER_LOG, from_snapshot=True)
     if log is None:
         return spark.createDataFrame([], "id string, smoking_status string, alcohol_consumption string, diabetes string, updated_at timestamp")
     return latest_lifestyle(log.drop("commit"), LIFESTYLE).select(
         F.col("record_id").alias("id"), *LIFESTYLE, "updated_at"
     )
+
+
+def compact_answer_log(spark: SparkSession, warehouse: str) -> int:
+    """Write the current winner per key as a snapshot commit of the answer
+    log, so that reads of the feature table start there. The snapshot takes
+    the last commit's number, leaving later numbers to the stream."""
+    commit = catalog.last_commit(spark, warehouse, ANSWER_LOG)[0]
+    log = catalog.committed(spark, warehouse, ANSWER_LOG, from_snapshot=True)
+    if log is None or commit == 0:
+        return 0
+    winners = latest_lifestyle(log.drop("commit"), LIFESTYLE)
+    attempt = catalog.write_commit(winners, warehouse, ANSWER_LOG, commit)
+    catalog.record_commit(spark, warehouse, ANSWER_LOG, commit, None, attempt=attempt, kind=catalog.SNAPSHOT)
+    return commit
