@@ -168,6 +168,21 @@ def current_training_rows(spark: SparkSession, warehouse: str) -> DataFrame:
     return newest.select(*PREPARED_COLUMNS, "split", "batch_id", "update_timestamp_utc")
 
 
+def training_table_changes(spark: SparkSession, warehouse: str, from_commit: int, to_commit: int) -> DataFrame:
+    """Row-level changes of the train and test tables between two commits:
+    the change feed of the tables, read from the commits they keep."""
+    from dxflow.operators.changes import table_changes
+
+    def state(upto: int) -> DataFrame:
+        rows = catalog.committed(spark, warehouse, TRAINING_ROWS, upto=upto)
+        if rows is None:
+            return spark.createDataFrame([], _resolved_training_rows(spark, warehouse).schema)
+        return latest_by(rows.drop("commit"), ["id"], [F.col("batch_id").desc(), F.col("line_no").desc()])
+
+    compare = [c for c in PREPARED_COLUMNS if c != "id"] + ["split"]
+    return table_changes(state(from_commit), state(to_commit), "id", compare, ["split", "batch_id", "line_no"])
+
+
 def compact_training_rows(spark: SparkSession, warehouse: str) -> int:
     """Write the current train and test rows as a snapshot commit; later reads
     of the current tables start there. Returns the snapshot's commit number.

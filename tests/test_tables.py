@@ -95,3 +95,31 @@ def test_csv_scan_reads_header_and_normalises(spark, scratch_dir):
     assert df.columns == ["record_id", "age", "alzheimers_diagnosis", "note"]
     rows = {r["record_id"]: r for r in df.collect()}
     assert rows["A1"]["note"] == 'said "hello"'
+
+
+def test_training_tables_keep_a_change_feed(spark, odd_dir, scratch_dir):
+    preparation.ingest_new_intake_batches(spark, odd_dir, warehouse=scratch_dir, batches_per_commit=4000)
+    last, _ = catalog.last_commit(spark, scratch_dir, preparation.TRAINING_ROWS)
+    assert last >= 2
+    changes = preparation.training_table_changes(spark, scratch_dir, 1, last)
+    kinds = {r["change_type"] for r in changes.select("change_type").distinct().collect()}
+    assert kinds <= {"insert", "delete", "update_preimage", "update_postimage"} and "insert" in kinds
+    # Applying the changes to the first state gives the last one.
+    first = {r["id"] for r in preparation.current_training_rows(spark, scratch_dir).collect()}
+    inserted = {r["id"] for r in changes.where("change_type = 'insert'").collect()}
+    deleted = {r["id"] for r in changes.where("change_type = 'delete'").collect()}
+    rows_at_one = catalog.committed(spark, scratch_dir, preparation.TRAINING_ROWS, upto=1).select("id").distinct()
+    start = {r["id"] for r in rows_at_one.collect()}
+    assert (start - deleted) | inserted == first
+
+
+def test_scoring_prefers_feature_columns_already_present(spark):
+    from dxflow.operators.lookup import FeatureLookup, TrainingSetSpec, build_training_set
+
+    table = spark.createDataFrame([("1", "Never"), ("2", "Former")], "id string, smoking_status string")
+    spec = TrainingSetSpec(lookups=(FeatureLookup("unused-path", ("smoking_status",), "id"),))
+    with_column = spark.createDataFrame([("1", "Current")], "id string, smoking_status string")
+    without = spark.createDataFrame([("2",)], "id string")
+    kept = build_training_set(spark, with_column, spec, tables={"unused-path": table}, prefer_existing=True).first()
+    looked = build_training_set(spark, without, spec, tables={"unused-path": table}, prefer_existing=True).first()
+    assert kept["smoking_status"] == "Current" and looked["smoking_status"] == "Former"
