@@ -5,8 +5,10 @@ Numbers get count, mean, sample std, min, linear-interpolation quartiles and
 max in one aggregate. Text gets count, distinct values, the most frequent
 value (ties to the smallest) and its count from a single group-by on
 (column, value), whose size is the number of distinct values, not rows.
-The approximate profile swaps the exact quartiles for ``percentile_approx``
-and the distinct count for a HyperLogLog estimate.
+The approximate profile swaps the exact quartiles, whose buffer grows with
+the distinct values of a column, for ``percentile_approx`` with a fixed-size
+summary. Text columns need the grouped counts for the most frequent value
+anyway, and those give the distinct count exactly.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def _numeric_profile(df: DataFrame, numeric: Sequence[str], approx: bool, accura
     return wide.select(F.inline(F.array(*rows)))
 
 
-def _text_profile(df: DataFrame, text: Sequence[str], approx: bool) -> DataFrame:
+def _text_profile(df: DataFrame, text: Sequence[str]) -> DataFrame:
     cells = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in text]))
     ).where(F.col("value").isNotNull())
@@ -68,9 +70,6 @@ def _text_profile(df: DataFrame, text: Sequence[str], approx: bool) -> DataFrame
         F.min_by("value", F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("top"),
         F.max("n").cast("long").alias("freq"),
     )
-    if approx:
-        sketches = cells.groupBy("column").agg(F.hll_sketch_estimate(F.hll_sketch_agg("value", 14)).alias("approx_unique"))
-        summary = summary.join(sketches, "column").withColumn("unique", F.col("approx_unique").cast("long")).drop("approx_unique")
     present = F.array(*[F.lit(c) for c in text])
     everything = df.sparkSession.range(1).select(F.explode(present).alias("column"))
     out = everything.join(summary, "column", "left").select(
@@ -102,7 +101,7 @@ def profile(
     if numeric:
         parts.append(_numeric_profile(df, numeric, approx, accuracy))
     if text:
-        parts.append(_text_profile(df, text, approx))
+        parts.append(_text_profile(df, text))
     if not parts:
         raise ValueError("nothing to profile")
     out = parts[0]

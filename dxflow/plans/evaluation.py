@@ -68,5 +68,5 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Bounded-memory profile: approximate quartiles (rank error about
-    1/``accuracy``) and HyperLogLog distinct counts; the rest exact."""
+    1/``accuracy``) from fixed-size summaries; the rest exact."""
     return profile(_profile_input(spark, data_dir), NUMERIC, [*CATEGORICAL, TARGET], approx=True, accuracy=accuracy)

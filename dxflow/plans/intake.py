@@ -175,17 +175,21 @@ def intake_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distinct_values_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+def distinct_values_approx(spark: SparkSession, data_dir: str, lg_nom_entries: int = 14) -> DataFrame:
     """Approximate distinct non-null values per intake column in one pass.
 
-    Each column gets a HyperLogLog sketch; at ``lg_config_k`` 14 the relative
-    error is about 1%, and small cardinalities are counted from the sketch's
-    exact list of hashes.
+    Each column gets a Theta sketch of ``2^lg_nom_entries`` entries: counts
+    below that size are exact, larger ones carry a relative error of about
+    ``1/sqrt(2^lg_nom_entries)`` (under 1% at the default). Sketches merge
+    across partitions, so memory stays fixed whatever the table size.
     """
     raw = _assessments(spark, data_dir)
-    sketches = raw.agg(*[F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k).alias(c) for c in raw.columns])
+    # Sketches skip empty strings; a fixed prefix keeps '' a value of its own
+    # while leaving distinct values distinct.
+    keyed = [F.concat(F.lit("v"), F.col(c).cast("string")) for c in raw.columns]
+    sketches = raw.agg(*[F.theta_sketch_agg(k, lg_nom_entries).alias(c) for k, c in zip(keyed, raw.columns)])
     rows = [
-        F.struct(F.lit(c).alias("column"), F.round(F.hll_sketch_estimate(F.col(c))).cast("long").alias("n_distinct"))
+        F.struct(F.lit(c).alias("column"), F.theta_sketch_estimate(F.col(c)).cast("long").alias("n_distinct"))
         for c in raw.columns
     ]
     return sketches.select(F.inline(F.array(*rows)))

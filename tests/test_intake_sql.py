@@ -32,3 +32,22 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_sql_on_tiny_scale(spark, tiny_dir, name):
     assert_same(JOBS[name](spark, tiny_dir), job_sql(name), tiny_dir)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_distinct_counts_are_exact_when_small_and_close_when_large(spark, folder):
+    import os
+
+    from tests.conftest import data_root
+    from tests.sqlcheck import duckdb_rows
+
+    path = os.path.join(data_root(), folder)
+    got = {r["column"]: r["n_distinct"] for r in intake.distinct_values_approx(spark, path).collect()}
+    columns = list(got)
+    sql = "SELECT " + ", ".join(f'count(DISTINCT "{c}")' for c in columns) + " FROM assessments"
+    exact = dict(zip(columns, duckdb_rows(sql, path)[1][0]))
+    for c in columns:
+        if exact[c] < 100:
+            assert got[c] == exact[c], c
+        else:
+            assert abs(got[c] - exact[c]) <= 0.05 * exact[c], c
