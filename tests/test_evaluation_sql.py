@@ -39,3 +39,19 @@ def test_approximate_profile_within_bounds(spark, tiny_dir):
             assert abs(a["mean"] - e["mean"]) <= 1e-9 * abs(e["mean"])
             for q in ("q25", "q50", "q75"):
                 assert e["min"] <= a[q] <= e["max"]
+
+
+def test_approximate_quartiles_are_values_with_close_ranks(spark, small_dir):
+    from dxflow.config import NUMERIC
+
+    approx = {r["column"]: r for r in evaluation.profile_columns_approx(spark, small_dir).collect()}
+    values = evaluation._profile_input(spark, small_dir).select(*NUMERIC).toPandas()
+    for c in NUMERIC:
+        column = sorted(v for v in values[c].tolist() if v == v and v is not None)
+        n = len(column)
+        for q, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+            got = approx[c][q]
+            ranks = [i for i, v in enumerate(column) if v == got]
+            assert ranks, (c, q, got)
+            target = (n - 1) * p
+            assert min(abs(i - target) for i in ranks) <= 0.01 * n, (c, q)
