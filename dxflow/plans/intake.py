@@ -193,3 +193,41 @@ def distinct_values_approx(spark: SparkSession, data_dir: str, lg_nom_entries: i
         for c in raw.columns
     ]
     return sketches.select(F.inline(F.array(*rows)))
+
+
+def site_intake_quality(spark: SparkSession, data_dir: str, max_lag_days: int = 30) -> DataFrame:
+    """Data quality of each collecting site's intake lines, to show which
+    sources need fixing: lines, and the share of lines with an unparseable
+    number, a missing label, a label outside the exact ``Yes``/``No`` text,
+    or a visit more than ``max_lag_days`` before ingestion. Copies of a line
+    count once.
+
+    Lines are first reduced per (site, batch, line), then rolled up per site;
+    both group-bys aggregate partially, so a site holding a large share of
+    the rows costs one row per map task in each shuffle.
+    """
+    raw = _assessments(spark, data_dir)
+    bad = None
+    for c in NUMERIC:
+        cell_bad = F.col(c).isNotNull() & parse_numeric(F.col(c)).isNull()
+        bad = cell_bad if bad is None else (bad | cell_bad)
+    label = F.col(TARGET)
+    lag = F.date_diff(utc_date(F.col("ingested_at")), F.col("visit_date"))
+    lines = raw.groupBy("site_id", "batch_id", "line_no").agg(
+        F.max(bad.cast("int")).alias("bad_number"),
+        F.max(label.isNull().cast("int")).alias("unlabelled"),
+        F.max((label.isNotNull() & ~label.isin("Yes", "No")).cast("int")).alias("odd_label"),
+        F.max(F.coalesce((lag > F.lit(int(max_lag_days))).cast("int"), F.lit(0))).alias("late"),
+    )
+    per_site = lines.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("bad_number").alias("bad_number"),
+        F.sum("unlabelled").alias("unlabelled"),
+        F.sum("odd_label").alias("odd_label"),
+        F.sum("late").alias("late"),
+    )
+    return per_site.select(
+        "site_id",
+        "n_lines",
+        *[(F.col(c) / F.col("n_lines")).alias(f"{c}_share") for c in ("bad_number", "unlabelled", "odd_label", "late")],
+    )

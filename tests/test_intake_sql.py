@@ -21,6 +21,7 @@ JOBS = {
     "corrected_records": intake.corrected_records,
     "late_arriving_assessments": intake.late_arriving_assessments,
     "intake_batch_summary": intake.intake_batch_summary,
+    "site_intake_quality": intake.site_intake_quality,
 }
 
 
