@@ -30,7 +30,7 @@ def scored_stream(
     ``late_delay`` bounds how long a request id is remembered; requests
     arrive in request-time order, and retries repeat the original time.
     """
-    from dxflow.plans.training import score_requests
+    from dxflow.plans.scoring import score_requests
 
     once = requests.withWatermark("requested_at", late_delay).dropDuplicatesWithinWatermark(["request_id"])
     return score_requests(spark, once, model, spec)
