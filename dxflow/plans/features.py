@@ -196,6 +196,22 @@ def build_lifestyle_feature_table(spark: SparkSession, data_dir: str, warehouse:
     return written.select("id", *LIFESTYLE)
 
 
+def feature_table_version(spark: SparkSession, warehouse: str, commit: int) -> DataFrame:
+    """The feature table as published by ``commit`` (each build replaces the
+    whole table, so a version is exactly the rows of its commit)."""
+    rows = catalog.committed(spark, warehouse, FEATURE_TABLE, upto=commit)
+    if rows is None:
+        return spark.createDataFrame([], "id string, smoking_status string, alcohol_consumption string, diabetes string")
+    return rows.where(F.col("commit") == F.lit(int(commit))).select("id", *LIFESTYLE)
+
+
+def feature_table_changes(spark: SparkSession, warehouse: str, from_commit: int, to_commit: int) -> DataFrame:
+    """Row-level changes between two published versions of the feature table."""
+    old = feature_table_version(spark, warehouse, from_commit)
+    new = feature_table_version(spark, warehouse, to_commit)
+    return table_changes(old, new, "id", LIFESTYLE, LIFESTYLE)
+
+
 def assemble_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train rows with lifestyle answers looked up by id (replacing the intake
     values), the lifestyle score added, and split and load time left out."""

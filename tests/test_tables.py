@@ -123,3 +123,21 @@ def test_scoring_prefers_feature_columns_already_present(spark):
     kept = build_training_set(spark, with_column, spec, tables={"unused-path": table}, prefer_existing=True).first()
     looked = build_training_set(spark, without, spec, tables={"unused-path": table}, prefer_existing=True).first()
     assert kept["smoking_status"] == "Current" and looked["smoking_status"] == "Former"
+
+
+def test_feature_table_versions_and_changes(spark, scratch_dir):
+    from dxflow.plans import features
+
+    # Two builds of the table, published as commits 1 and 2.
+    first = spark.createDataFrame([("1", "Never", "Low", "No"), ("2", "Former", None, "Yes")], "id string, smoking_status string, alcohol_consumption string, diabetes string")
+    second = spark.createDataFrame([("2", "Current", None, "Yes"), ("3", "Never", "High", "No")], "id string, smoking_status string, alcohol_consumption string, diabetes string")
+    for commit, rows in ((1, first), (2, second)):
+        attempt = catalog.write_commit(rows, scratch_dir, features.FEATURE_TABLE, commit)
+        catalog.record_commit(spark, scratch_dir, features.FEATURE_TABLE, commit, None, attempt=attempt)
+    changes = {(r["id"], r["change_type"], r["smoking_status"]) for r in features.feature_table_changes(spark, scratch_dir, 1, 2).collect()}
+    assert changes == {
+        ("1", "delete", "Never"),
+        ("2", "update_preimage", "Former"),
+        ("2", "update_postimage", "Current"),
+        ("3", "insert", "Never"),
+    }
