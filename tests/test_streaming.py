@@ -155,3 +155,56 @@ def test_answer_log_compaction(spark, scratch_dir):
     merge_batch(second, 1, scratch_dir)  # the next stream batch still gets its own number
     rows = feature_table(spark, scratch_dir).collect()
     assert [(r["id"], r["smoking_status"]) for r in rows] == [("r1", "Current")]
+
+
+def test_scoring_stream_emits_each_request_once_across_restarts(spark, scratch_dir):
+    from dxflow.config import LIFESTYLE_SCORE
+    from dxflow.functions.lifestyle import FUNCTION_NAME, FUNCTION_SQL, register_lifestyle_function
+    from dxflow.operators.lookup import FeatureFunction, FeatureLookup, TrainingSetSpec
+    from dxflow.operators.model import fit_logistic
+    from dxflow.sources.tables import SCORE_REQUESTS
+    from dxflow.streaming.scoring import start_scoring_stream
+
+    register_lifestyle_function(spark)
+    kept = [c for c in CATEGORICAL if c not in ("smoking_status", "alcohol_consumption", "diabetes")]
+    numeric = ["age", "education_level", "bmi", "cognitive_test_score", LIFESTYLE_SCORE]
+
+    def features(i):
+        return {c: ("A" if i % 2 else "B") for c in CATEGORICAL}
+
+    train_rows = []
+    for i in range(40):
+        row = features(i)
+        row.update({"age": 60.0 + i, "education_level": float(i % 5), "bmi": 20.0 + i % 7,
+                    "cognitive_test_score": 90.0 - i, LIFESTYLE_SCORE: 5, TARGET: 1 if i > 20 else 0})
+        train_rows.append(row)
+    train = spark.createDataFrame(train_rows)
+    model = fit_logistic(train, CATEGORICAL, numeric, TARGET)
+    table_path = scratch_dir + "/features"
+    spark.createDataFrame([("R1", "Never", "Low", "No")], "id string, smoking_status string, alcohol_consumption string, diabetes string").write.parquet(table_path)
+    spec = TrainingSetSpec(
+        lookups=(FeatureLookup(table_path, ("smoking_status", "alcohol_consumption", "diabetes"), "id"),),
+        functions=(FeatureFunction(FUNCTION_NAME, ("physical_activity_level",), LIFESTYLE_SCORE, FUNCTION_SQL),),
+    )
+
+    def request(request_id, record, hours, age=70):
+        values = {"request_id": request_id, "record_id": record, "requested_at": _t(hours), "channel": "api",
+                  "age": age, "education_level": 3, "bmi": 25.0, "cognitive_test_score": 60}
+        values.update({c: "A" for c in kept})
+        return tuple(values[f.name] for f in SCORE_REQUESTS.fields)
+
+    source = scratch_dir + "/requests"
+    out, ckpt = scratch_dir + "/predictions", scratch_dir + "/ckpt"
+    spark.createDataFrame([request(1, "R1", 1), request(2, "R9", 2, age=None), request(1, "R1", 1)], SCORE_REQUESTS).write.mode("append").parquet(source)
+    _run(start_scoring_stream, spark, source, model, spec, out, ckpt)
+    # A retry of request 1 arrives in a later micro-batch, after a restart.
+    spark.createDataFrame([request(3, "R1", 5), request(1, "R1", 1)], SCORE_REQUESTS).write.mode("append").parquet(source)
+    _run(start_scoring_stream, spark, source, model, spec, out, ckpt)
+    _run(start_scoring_stream, spark, source, model, spec, out, ckpt)
+
+    rows = {r["request_id"]: r for r in spark.read.parquet(out).collect()}
+    assert sorted(rows) == [1, 2, 3]
+    assert spark.read.parquet(out).count() == 3
+    assert rows[1]["smoking_status"] == "Never" and rows[2]["smoking_status"] is None
+    assert rows[2]["prediction"] is None and rows[2]["positive_diagnosis_probability"] is None
+    assert rows[1]["prediction"] in (0, 1) and rows[1][LIFESTYLE_SCORE] == 5
