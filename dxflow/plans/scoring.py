@@ -13,7 +13,7 @@ from dxflow.config import CATEGORICAL, LIFESTYLE, LIFESTYLE_SCORE, NUMERIC
 from dxflow.operators.lookup import TrainingSetSpec, build_training_set
 from dxflow.operators.model import PROBABILITY, FittedModel, predict
 from dxflow.plans.history import registry_view
-from dxflow.plans.training import MODEL_NAMES, _load_text, _prepared, train_lookup_classifier
+from dxflow.plans.training import MODEL_NAMES, _load_text, _prepared, check_inputs, train_lookup_classifier
 from dxflow.session import job_dir
 from dxflow.sources import catalog
 from dxflow.sources.tables import read_table
@@ -71,12 +71,10 @@ def score_requests_batch(spark: SparkSession, data_dir: str, warehouse: str | No
 def score_requests(spark: SparkSession, requests: DataFrame, model: FittedModel, spec: TrainingSetSpec) -> DataFrame:
     """Predictions for scoring requests: looked-up answers, score, probability, class."""
     keyed = requests.withColumn("id", F.col("record_id"))
-    numeric_types = {c: "long" for c in ("age", "education_level", "cognitive_test_score")}
-    numeric_types[LIFESTYLE_SCORE] = "int"
-    featured_cols = [c for c in model.categorical if c not in LIFESTYLE]
-    missing = [c for c in [*featured_cols, *NUMERIC] if c not in requests.columns]
-    if missing:
-        raise ValueError(f"scoring requests lack model inputs: {missing}")
+    # Lifestyle answers are looked up and the score is derived, so the
+    # requests must carry every other model input, numbers of any width.
+    supplied_later = tuple(LIFESTYLE) + (LIFESTYLE_SCORE,)
+    check_inputs(requests, model, skip=supplied_later, widen_numbers=True)
     scored = score_with_spec(
         spark, keyed, model, spec, keep=["request_id", "record_id", *LIFESTYLE, LIFESTYLE_SCORE]
     )

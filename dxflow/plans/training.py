@@ -283,16 +283,35 @@ def _predict_test(spark: SparkSession, data_dir: str, warehouse: str | None, job
     return predict(saved, test, keep=["id"])
 
 
-def check_inputs(df: DataFrame, model: FittedModel, types: dict[str, str] | None = None) -> None:
-    """Raise when a model input is missing from ``df`` or has another type."""
+NUMERIC_TYPES = ("int", "long", "float", "double")
+
+
+def check_inputs(
+    df: DataFrame,
+    model: FittedModel,
+    types: dict[str, str] | None = None,
+    skip: tuple[str, ...] = (),
+    widen_numbers: bool = False,
+) -> None:
+    """Raise when a model input is missing from ``df`` or has another type.
+
+    ``skip`` names inputs that are supplied later (looked up or derived);
+    with ``widen_numbers`` any numeric type is accepted for a numeric input,
+    since the encoder reads numbers as doubles.
+    """
     spark = df.sparkSession
-    expected = spark.createDataFrame(
-        [(d["name"], d["type"]) for d in json.loads(input_schema_json(model, types))["inputs"]], "name string, type string"
-    )
+    inputs = [d for d in json.loads(input_schema_json(model, types))["inputs"] if d["name"] not in skip]
+    expected = spark.createDataFrame([(d["name"], d["type"]) for d in inputs], "name string, type string")
     actual = spark.createDataFrame([(f.name, spark_type_name(f.dataType)) for f in df.schema.fields], "name string, type string")
-    bad = schema_check(expected, actual).where(F.col("status").isin("missing", "type_mismatch")).collect()
-    if bad:
-        raise ValueError(f"input does not match the model's schema: {[tuple(r) for r in bad]}")
+    result = schema_check(expected, actual)
+    bad = result.where(F.col("status") == "missing")
+    mismatch = result.where(F.col("status") == "type_mismatch")
+    if widen_numbers:
+        both_numeric = F.col("expected_type").isin(*NUMERIC_TYPES) & F.col("actual_type").isin(*NUMERIC_TYPES)
+        mismatch = mismatch.where(~both_numeric)
+    problems = bad.unionByName(mismatch).collect()
+    if problems:
+        raise ValueError(f"input does not match the model's schema: {[tuple(r) for r in problems]}")
 
 
 def predict_class(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -113,3 +113,19 @@ def test_ranked_coefficients_are_ordered(spark, tiny_dir):
     by_size = training.rank_coefficients_by_magnitude(spark, tiny_dir, k=10).orderBy("rank").collect()
     sizes = [abs(r["coefficient"]) for r in by_size]
     assert sizes == sorted(sizes, reverse=True)
+
+
+def test_input_check_accepts_widened_numbers_and_refuses_missing_columns(spark):
+    from dxflow.plans.training import check_inputs
+
+    train = spark.createDataFrame([(str(i), "a" if i % 2 else "b", float(i), i % 2) for i in range(8)], "id string, k string, x double, y long")
+    model = fit_logistic(train, ["k"], ["x"], "y")
+    as_long = spark.createDataFrame([("1", "a", 3)], "id string, k string, x long")
+    check_inputs(as_long, model, widen_numbers=True)
+    with pytest.raises(ValueError):
+        check_inputs(as_long, model)
+    with pytest.raises(ValueError):
+        check_inputs(spark.createDataFrame([("1", 3.0)], "id string, x double"), model, widen_numbers=True)
+    as_text = spark.createDataFrame([("1", "a", "3")], "id string, k string, x string")
+    with pytest.raises(ValueError):
+        check_inputs(as_text, model, widen_numbers=True)
