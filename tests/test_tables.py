@@ -4,6 +4,7 @@ restarts, the feature table build, and the CSV reader."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -141,3 +142,13 @@ def test_feature_table_versions_and_changes(spark, scratch_dir):
         ("2", "update_postimage", "Current"),
         ("3", "insert", "Never"),
     }
+
+
+def test_command_line_runs_a_job_to_parquet(spark, tiny_dir, scratch_dir):
+    from dxflow.__main__ import main
+
+    out = os.path.join(scratch_dir, "balance")
+    main(["preparation.split_label_balance", tiny_dir, "--param", "test_size=0.33", "--output", out])
+    rows = {r["split"]: r for r in spark.read.parquet(out).collect()}
+    assert set(rows) == {"train", "test"}
+    assert rows["test"]["n_rows"] == math.ceil((rows["train"]["n_rows"] + rows["test"]["n_rows"]) * 0.33)
