@@ -8,7 +8,9 @@ in a checkpoint folder, so a stopped query resumes where it stopped.
 - ``scoring``: scores requests with a saved lookup model, once per request.
 
 The ingest and merge jobs write each micro-batch as its own commit of a
-versioned table (``dxflow.sources.catalog``): a batch replayed after a
-failure overwrites exactly its own files, so the result is exactly once, and
-the current table is the newest row per key over the committed batches.
+versioned table (``dxflow.sources.catalog``), numbered by the micro-batch
+id: a batch replayed after a failure finds its commit already recorded and
+writes nothing, and an attempt that never got recorded stays invisible, so
+the result is exactly once. The current table is the newest row per key
+over the committed batches (from the newest snapshot on).
 """
