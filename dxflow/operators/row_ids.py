@@ -42,7 +42,9 @@ def dense_row_ids(
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many ranges as the input has partitions (the scan sizes those by
+    # bytes), so the work per range stays the same as the data grows.
+    n_parts = num_partitions or max(df.rdd.getNumPartitions(), 1)
     tie = "_scan_tie"
     ranged = (
         df.withColumn(tie, F.monotonically_increasing_id())

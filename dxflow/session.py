@@ -11,21 +11,22 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared folder for checkpoints and job tables.
 
-    The folder is the one named by ``spark.checkpoint.dir``. When the session
-    has none, a local session (``local[...]`` master, as in tests) gets a
-    fresh local folder; any other session must name shared storage, since
-    executors on other machines cannot reach a driver-local folder.
+    The folder is the one named by ``spark.checkpoint.dir`` (or set earlier
+    with ``SparkContext.setCheckpointDir``). When the session has none, a
+    local session (``local[...]`` master, as in tests) gets a fresh local
+    folder; any other session must name shared storage, since executors on
+    other machines cannot reach a driver-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = sc.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         path = tempfile.mkdtemp(prefix="dxflow-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

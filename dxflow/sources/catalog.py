@@ -28,6 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -50,19 +51,14 @@ SNAPSHOT = "snapshot"
 LEDGER = "_ledger"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def ledger(spark: SparkSession, root: str) -> DataFrame:
     """All commit rows under ``root`` (empty when nothing was committed)."""
-    path = f"{root}/{LEDGER}"
-    if not _exists(spark, path):
+    try:
+        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/{LEDGER}")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
 def last_commit(spark: SparkSession, root: str, table: str) -> tuple[int, int | None]:
