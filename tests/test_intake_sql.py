@@ -52,3 +52,21 @@ def test_distinct_counts_are_exact_when_small_and_close_when_large(spark, folder
             assert got[c] == exact[c], c
         else:
             assert abs(got[c] - exact[c]) <= 0.05 * exact[c], c
+
+
+def test_raising_the_lag_limit_never_adds_rows(spark, odd_dir):
+    def keys(limit):
+        rows = intake.late_arriving_assessments(spark, odd_dir, max_lag_days=limit).select("batch_id", "line_no").collect()
+        return {tuple(r) for r in rows}
+
+    at_30, at_90, at_400 = keys(30), keys(90), keys(400)
+    assert at_400 <= at_90 <= at_30 and len(at_30) > len(at_400)
+
+
+def test_quarantine_writes_its_own_table(spark, odd_dir, scratch_dir):
+    import os
+
+    out = os.path.join(scratch_dir, "quarantine")
+    written = intake.quarantine_bad_numbers(spark, odd_dir, output_path=out)
+    assert written.count() == intake.quarantine_bad_numbers(spark, odd_dir).count() > 0
+    assert set(spark.read.parquet(out).columns) == {"batch_id", "line_no", "record_id", "column", "raw_value"}
