@@ -72,7 +72,7 @@ def described(docs: DataFrame) -> DataFrame:
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("body"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("body"), "text")
     return texts.mapInPandas(describe, "doc_id long, body long, set_id long, n_shingles long, first array<long>")
 
 
@@ -137,23 +137,16 @@ def links_within(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]
     return links
 
 
-def grouped(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
-    id among the documents it is linked with, directly or through others.
-
-    Texts without words, and null texts, have no shingles and are linked with
-    nothing. Documents with equal sets are linked. A null id is never the
-    smallest, so a component of such documents alone has a null id. Repeated
-    rows give repeated results.
-    """
+def _rooted(docs: DataFrame) -> DataFrame:
+    """Per document its id and key (``body``), number of shingles, and the root
+    of its component; documents without shingles have none."""
     all_docs = stored(described(docs), "shingle-sets")
     sets = all_docs.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "body", "first")).alias("one")).select("set_id", "one.*")
     sets = stored(sets, "distinct-sets")
     dealt = stored(blocks(sets), "dealt-sets")
     # Only sets that meet another are read again, each from one document.
-    wanted = dealt.select("set_id").distinct().join(sets.select("set_id", F.col("doc_id").alias("_id"), F.col("body").alias("_body")), "set_id")
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("body"), "text")
-    found = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("body") == F.col("_body"))).select("set_id", "text")
+    wanted = dealt.select("set_id").distinct().join(sets.select("set_id", F.col("body").alias("_body")), "set_id")
+    found = docs.select(F.xxhash64("doc_id", "text").alias("_body"), "text").join(wanted, "_body").select("set_id", "text")
     block = dealt.join(found, "set_id")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -162,11 +155,34 @@ def grouped(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     roots = components(block.groupBy("leader", "tile").applyInPandas(compare, "a long, b long"))
-    plain = all_docs.select("doc_id", "set_id", "n_shingles")
-    rooted = plain.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    smallest = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    plain = all_docs.select("doc_id", "body", "set_id", "n_shingles")
+    rooted = plain.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return rooted.select("doc_id", "body", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("root"))
+
+
+def grouped(docs: DataFrame) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
+    id among the documents it is linked with, directly or through others.
+
+    Texts without words, and null texts, have no shingles and are linked with
+    nothing. Documents with equal sets are linked. A null id is never the
+    smallest, so a component of such documents alone has a null id. Repeated
+    rows give repeated results.
+    """
+    rooted = _rooted(docs)
+    smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     labelled = rooted.join(smallest, "root", "left")
-    return labelled.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return labelled.select("doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Keep one document of every component, that with the smallest id, and all
+    documents without words. Rows equal in id and text are kept once."""
+    rooted = stored(_rooted(docs), "components")
+    one = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "body"))["body"].alias("_body")
+    kept = rooted.where("root IS NOT NULL").groupBy("root").agg(one).select("_body").union(rooted.where("root IS NULL").select("body")).distinct()
+    keyed = docs.withColumn("_body", F.xxhash64("doc_id", "text"))
+    return keyed.join(kept, "_body", "left_semi").dropDuplicates(["_body"]).select(*docs.columns)
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
