@@ -4,10 +4,11 @@ A document is the set of its distinct runs of five words. Each set's shingles
 are hashed into groups, and the numbers of shingles per group form a point.
 Two sets can't share more shingles than the sum of the smaller coordinates of
 their points, so a tree of points and their bounding boxes leaves few pairs
-to compare shingle by shingle.
+that may be similar. Sets that such pairs connect form a cell, and only there
+texts are compared shingle by shingle.
 
-To spread this over a cluster, sets are first dealt to blocks that lose no
-pair: two sets that overlap by 80% share one of the first fifth of their
+To spread the trees over a cluster, points are first dealt to blocks that lose
+no pair: two sets that overlap by 80% share one of the first fifth of their
 shingles in any fixed order. The order puts shingles that are frequent in a
 small sample last, which keeps shared passages from forming large blocks and
 has no influence on the result.
@@ -28,7 +29,7 @@ from dxflow.llm.storage import stored
 from dxflow.llm.words import mix, shingles
 
 SIMILAR_PERCENT = 80
-COORDINATES = 32
+COORDINATES = 256
 LEAF = 16
 BLOCK_SETS = 3000
 SAMPLE_DOCS = 2000
@@ -45,6 +46,11 @@ def frequent_shingles(docs: DataFrame, share: float = 0.005) -> np.ndarray:
     return values[counts >= max(3, share * len(found))]
 
 
+def _point(values: np.ndarray) -> np.ndarray:
+    """Number of shingles in each group, 255 at most."""
+    return np.minimum(np.bincount((values >> np.uint64(56)).astype(np.int64), minlength=COORDINATES), 255).astype(np.uint8)
+
+
 def _first_fifth(values: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The shingles of which any similar set must have one."""
     if len(frequent) and len(values):
@@ -56,7 +62,7 @@ def _first_fifth(values: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def described(docs: DataFrame) -> DataFrame:
     """Per document: ``set_id`` (equal for equal shingle sets), ``n_shingles``,
-    and ``first``, the shingles by which it is dealt to blocks."""
+    its ``point``, and ``first``, the shingles by which it is dealt to blocks."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,40 +74,41 @@ def described(docs: DataFrame) -> DataFrame:
                     "body": batch["body"],
                     "set_id": [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) for s in sets],
                     "n_shingles": [len(s) for s in sets],
+                    "point": [_point(s).tobytes() for s in sets],
                     "first": [_first_fifth(s, frequent.value).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets],
                 }
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("body"), "text")
-    return texts.mapInPandas(describe, "doc_id long, body long, set_id long, n_shingles long, first array<long>")
+    return texts.mapInPandas(describe, "doc_id long, body long, set_id long, n_shingles long, point binary, first array<long>")
 
 
 def blocks(sets: DataFrame) -> DataFrame:
-    """Deal sets to blocks (``leader``, ``tile``): sets with a common first
-    shingle meet in the block of the smallest set that has it.
-
-    A block of more than ``BLOCK_SETS`` sets is cut into chunks, and each pair
-    of chunks becomes a block of its own, so no task holds an unbounded group.
-    """
+    """Sets with a common first shingle meet in the block of the smallest set
+    that has it: ``block`` and ``set_id``."""
     tokens = sets.select("set_id", F.explode("first").alias("token"))
     token = Window.partitionBy("token")
-    shared = tokens.withColumns({"leader": F.min("set_id").over(token), "top": F.max("set_id").over(token)}).where("leader <> top")
-    members = stored(shared.select("leader", "set_id").distinct(), "blocks")
-    sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("chunks"))
+    shared = tokens.withColumns({"block": F.min("set_id").over(token), "top": F.max("set_id").over(token)}).where("block <> top")
+    return stored(shared.select("block", "set_id").distinct(), "blocks")
+
+
+def tiles(members: DataFrame) -> DataFrame:
+    """Cut blocks of more than ``BLOCK_SETS`` sets into chunks and let each pair
+    of chunks meet in a ``tile``, so no task holds an unbounded group."""
+    sizes = members.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("chunks"))
     chunk = F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int")
-    others = F.sequence(F.lit(0), F.col("chunks") - 1)
-    tiles = F.transform(others, lambda k: F.least(k, chunk) * F.col("chunks") + F.greatest(k, chunk))
-    return members.join(sizes, "leader").select("leader", "set_id", F.explode(tiles).alias("tile"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: F.least(k, chunk) * F.col("chunks") + F.greatest(k, chunk))
+    return members.join(sizes, "block").select("block", "set_id", F.explode(pairs).alias("tile"))
 
 
 class PointTree:
     """Points in order of size, with a bounding box for every few of them."""
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        self.sizes = np.array([len(s) for s in sets])
-        self.points = np.stack([np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=COORDINATES) for s in sets]).astype(np.int32)
-        self.boxes = np.maximum.reduceat(self.points, np.arange(0, len(sets), LEAF))
-        self.largest = np.maximum.reduceat(self.sizes, np.arange(0, len(sets), LEAF))
+    def __init__(self, sizes: np.ndarray, points: np.ndarray) -> None:
+        # What the groups above 255 hold beyond that is one more coordinate.
+        rest = sizes - points.sum(axis=1, dtype=np.int64)
+        self.sizes, self.points = sizes, np.column_stack([points, rest]).astype(np.int32)
+        self.boxes = np.maximum.reduceat(self.points, np.arange(0, len(sizes), LEAF))
 
     def candidates(self, at: int) -> np.ndarray:
         """Earlier (not larger) sets that may be similar to the set ``at``."""
@@ -110,7 +117,7 @@ class PointTree:
             return np.zeros(0, dtype=np.int64)
         leaves = np.arange(first // LEAF, (at - 1) // LEAF + 1)
         point, size = self.points[at], self.sizes[at]
-        # A pair of sizes a and b needs 0.8 / 1.8 * (a + b) common shingles; no set in the leaf needs fewer than its smallest.
+        # Sizes a and b need 0.8 / 1.8 * (a + b) common shingles; no set in a leaf needs fewer than its smallest.
         least = self.sizes[np.maximum(leaves * LEAF, first)]
         reach = np.minimum(self.boxes[leaves], point).sum(axis=1)
         leaves = leaves[(100 + SIMILAR_PERCENT) * reach >= SIMILAR_PERCENT * (least + size)]
@@ -120,41 +127,74 @@ class PointTree:
         return near[(100 + SIMILAR_PERCENT) * overlap >= SIMILAR_PERCENT * (self.sizes[near] + size)]
 
 
-def links_within(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all similar sets of a block. Pairs that earlier links
-    already connect are not compared."""
-    order = sorted(range(len(sets)), key=lambda k: (len(sets[k]), ids[k]))
-    ids, sets = [ids[k] for k in order], [sets[k] for k in order]
-    tree, group, links = PointTree(sets), np.arange(len(sets)), []
-    for at in range(1, len(sets)):
+def links_within(ids: np.ndarray, sizes: np.ndarray, points: np.ndarray, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links that connect all similar sets of a tile; without ``sets``, all that
+    may be similar by their points. Pairs that earlier links already connect are
+    not compared."""
+    order = np.lexsort((ids, sizes))
+    tree, group, links = PointTree(sizes[order], points[order]), np.arange(len(ids)), []
+    for at in range(1, len(ids)):
         near = tree.candidates(at)
         while len(near := near[group[near] != group[at]]):
             other, near = near[-1], near[:-1]
-            common = np.isin(sets[at], sets[other], assume_unique=True).sum()
-            if 100 * common >= SIMILAR_PERCENT * (len(sets[at]) + len(sets[other]) - common):
-                links.append((ids[at], ids[other]))
-                group[group == group[other]] = group[at]
+            if sets is not None:
+                one, two = sets[order[at]], sets[order[other]]
+                common = np.isin(one, two, assume_unique=True).sum()
+                if 100 * common < SIMILAR_PERCENT * (len(one) + len(two) - common):
+                    continue
+            links.append((int(ids[order[at]]), int(ids[order[other]])))
+            group[group == group[other]] = group[at]
     return links
 
 
+def _tile_links(rows: DataFrame) -> DataFrame:
+    """``links_within`` for every tile of the rows, which have ``block``, ``tile``,
+    ``set_id``, ``n_shingles``, ``point`` and perhaps ``text``."""
+    keys = ["block", "tile"]
+    compare = "text" in rows.columns
+
+    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for tile in _whole_groups(batches, keys):
+            tile = tile.drop_duplicates("set_id")
+            if len(tile) > 1:
+                points = np.frombuffer(b"".join(tile["point"]), dtype=np.uint8).reshape(len(tile), COORDINATES)
+                sets = [shingles(text) for text in tile["text"]] if compare else None
+                links = links_within(tile["set_id"].to_numpy(), tile["n_shingles"].to_numpy(), points, sets)
+                if links:
+                    yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(connect, "a long, b long")
+
+
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Cut sorted batches into groups of equal keys; a group may span batches."""
+    open_parts: list[pd.DataFrame] = []
+    for batch in batches:
+        values = batch[keys].to_numpy()
+        cuts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1), len(batch)]
+        for begin, end in zip(cuts, cuts[1:], strict=False):
+            part = batch.iloc[begin:end]
+            if open_parts and (open_parts[0][keys].iloc[0] != part[keys].iloc[0]).any():
+                yield pd.concat(open_parts) if len(open_parts) > 1 else open_parts[0]
+                open_parts = []
+            open_parts.append(part)
+    if open_parts:
+        yield pd.concat(open_parts)
+
+
 def _rooted(docs: DataFrame) -> DataFrame:
     """Per document its id and key (``body``), number of shingles, and the root
     of its component; documents without shingles have none."""
     all_docs = stored(described(docs), "shingle-sets")
-    sets = all_docs.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "body", "first")).alias("one")).select("set_id", "one.*")
-    sets = stored(sets, "distinct-sets")
-    dealt = stored(blocks(sets), "dealt-sets")
-    # Only sets that meet another are read again, each from one document.
-    wanted = dealt.select("set_id").distinct().join(sets.select("set_id", F.col("body").alias("_body")), "set_id")
-    found = docs.select(F.xxhash64("doc_id", "text").alias("_body"), "text").join(wanted, "_body").select("set_id", "text")
-    block = dealt.join(found, "set_id")
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("set_id")
-        links = links_within(rows["set_id"].tolist(), [shingles(text) for text in rows["text"]])
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    roots = components(block.groupBy("leader", "tile").applyInPandas(compare, "a long, b long"))
+    one = F.min(F.struct("doc_id", "body", "n_shingles", "point", "first")).alias("one")
+    sets = stored(all_docs.where("n_shingles > 0").groupBy("set_id").agg(one).select("set_id", "one.*"), "distinct-sets")
+    points = sets.select("set_id", "n_shingles", "point")
+    cells = components(_tile_links(tiles(blocks(sets)).join(points, "set_id")))
+    cells = stored(tiles(cells.select(F.col("root").alias("block"), F.col("node").alias("set_id"))), "cells")
+    # Only texts that may be similar to another are read again, each from one document.
+    wanted = cells.join(sets.select("set_id", "n_shingles", "point", F.col("body").alias("_body")), "set_id")
+    found = docs.select(F.xxhash64("doc_id", "text").alias("_body"), "text").join(wanted, "_body").drop("_body")
+    roots = components(_tile_links(found))
     plain = all_docs.select("doc_id", "body", "set_id", "n_shingles")
     rooted = plain.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     return rooted.select("doc_id", "body", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("root"))
