@@ -173,7 +173,8 @@ def _matcher(index):
         for texts in batches:
             yield pd.Series([[{"item_id": i, "share": s} for i, s in index.value.matches(text)] for text in texts], dtype="object")
 
-    return match
+    # Spark would otherwise run it once more for a filter on its result.
+    return match.asNondeterministic()
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
