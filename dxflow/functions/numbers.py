@@ -4,7 +4,8 @@ A value parses when, trimmed of spaces, it is a signed decimal number with an
 optional fraction and exponent, or an infinity. Everything else is null:
 ``n/a``, ``NaN``, ``23,4`` (decimal comma), the empty string, words. A bare
 cast is not enough, because Spark also accepts ``1d``, ``1f`` and ``NaN``,
-so the text is checked against a pattern first.
+so the text is checked against a pattern first. The patterns end in ``\\z``,
+since ``$`` would also accept a line break at the end.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Signed decimal with optional fraction and exponent: 72, -3, 72.0, .5, 1e2.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Signed infinity, any case.
-INFINITY_PATTERN = r"^[+-]?(?i:inf|infinity)$"
+INFINITY_PATTERN = r"^[+-]?(?i:inf|infinity)\z"
 # Optionally signed run of digits: the only text that may load as an integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _trimmed(text: Column) -> Column:

@@ -144,7 +144,7 @@ def fit_logistic(
         encoder = Pipeline(stages=encoding_stages(vocab, categorical, numeric)).fit(rows)
         # Partitions sized by rows, so that small fits do not pay per-task
         # overhead on every solver iteration and large ones spread out.
-        parts = max(1, min(int(math.ceil(n / ROWS_PER_PARTITION)), 4 * int(spark.sparkContext.defaultParallelism)))
+        parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
         encoded = encoder.transform(rows).select("features", "_label").repartition(parts)
         encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
         lr = LogisticRegression(

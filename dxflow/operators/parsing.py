@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dxflow.config import NUMERIC
-from dxflow.functions.numbers import is_integer_literal, parse_integer, parse_numeric
+from dxflow.functions.numbers import parse_integer, parse_numeric
 
 
 def numeric_types(df: DataFrame, columns: Sequence[str] = NUMERIC) -> DataFrame:
     """Per numeric column: the type it loads as and how many values are missing.
 
     A column is ``long`` only when every value is non-null integer text;
-    one null, one unparseable value or one ``72.0`` makes it ``double``. The
+    one null, one unparseable value, one ``72.0`` or one integer beyond 64 bits
+    makes it ``double``. The
     decision reads the original text, never a double. One aggregate pass,
     returned as one row per column.
     """
     aggs = []
     for c in columns:
-        integral = F.coalesce(is_integer_literal(F.col(c)), F.lit(False))
+        integral = parse_integer(F.col(c)).isNotNull()
         aggs.append(F.bool_and(integral).alias(f"{c}__long"))
         aggs.append(F.count_if(parse_numeric(F.col(c)).isNull()).alias(f"{c}__missing"))
     wide = df.agg(*aggs)

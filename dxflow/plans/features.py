@@ -20,6 +20,7 @@ from dxflow.sources import catalog
 from dxflow.sources.tables import read_table
 
 FEATURE_TABLE = "lifestyle_features"
+MERGED_TABLE = "merged_lifestyle_answers"
 FEATURE_COLUMNS = ["id", *LIFESTYLE, "updated_at"]
 
 
@@ -33,14 +34,14 @@ def current_lifestyle(updates: DataFrame) -> DataFrame:
 
 
 def merge_lifestyle_updates(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, publish: bool = False
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, publish: bool = True
 ) -> DataFrame:
     """Merge the answer feed into the keyed feature table: per record, the row
     with the newest answer time, then the newest arrival, exact copies once.
 
     Late rows carrying older answers do not win, so the result equals applying
     the feed row by row in arrival order. With ``publish``, rows without a
-    key go to a quarantine table and the feature table is written as a new
+    key go to a quarantine table and the merged table is written as a new
     committed version; otherwise the merged table is returned lazily.
     """
     updates = _updates(spark, data_dir)
@@ -48,12 +49,11 @@ def merge_lifestyle_updates(
     if not publish:
         return merged
     root = warehouse or job_dir(spark, "merge_lifestyle_updates")
-    commit = catalog.last_commit(spark, root, FEATURE_TABLE)[0] + 1
-    held = catalog.write_commit(updates.where(F.col("record_id").isNull()), root, "lifestyle_quarantine", commit)
-    attempt = catalog.write_commit(merged, root, FEATURE_TABLE, commit)
-    catalog.record_commit(spark, root, "lifestyle_quarantine", commit, None, attempt=held)
-    catalog.record_commit(spark, root, FEATURE_TABLE, commit, None, attempt=attempt)
-    return catalog.committed(spark, root, FEATURE_TABLE).where(F.col("commit") == commit).select(*FEATURE_COLUMNS)
+    commit = catalog.last_commit(spark, root, MERGED_TABLE)[0] + 1
+    held = catalog.write_commit(updates.where(F.col("record_id").isNull()), root, "unkeyed_lifestyle_updates", commit)
+    attempt = catalog.write_commit(merged, root, MERGED_TABLE, commit)
+    catalog.record_load(spark, root, {"unkeyed_lifestyle_updates": (commit, held), MERGED_TABLE: (commit, attempt)})
+    return catalog.committed(spark, root, MERGED_TABLE).where(F.col("commit") == commit).select(*FEATURE_COLUMNS)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

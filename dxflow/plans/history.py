@@ -18,8 +18,11 @@ REGISTRATIONS = "model_registrations"
 INPUT_SCHEMA = "struct<inputs: array<struct<name: string, type: string>>>"
 
 
-def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "runs")
+def _runs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Runs from ``data_dir`` and those recorded under ``warehouse``."""
+    base = read_table(spark, data_dir, "runs")
+    recorded = catalog.committed(spark, warehouse, "runs") if warehouse else None
+    return base if recorded is None else base.unionByName(recorded.select(*base.columns))
 
 
 def run_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +45,12 @@ def newest_tagged_run(
     experiment: str | None = None,
     tag_key: str = "branch",
     tag_value: str = "main",
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Newest run of an experiment with an exact tag value (default: the
-    experiment of the newest run, tag ``branch`` = ``main``)."""
-    runs = _runs(spark, data_dir)
+    experiment of the newest run, tag ``branch`` = ``main``), runs recorded
+    under ``warehouse`` included."""
+    runs = _runs(spark, data_dir, warehouse)
     if experiment is None:
         first = _newest_run(runs).select("experiment").collect()
         experiment = first[0]["experiment"] if first else ""
@@ -59,10 +64,12 @@ def model_version_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ops.version_numbers(regs).select("model_name", "version", "run_id", "registered_at")
 
 
-def resolve_model_alias(spark: SparkSession, data_dir: str, alias: str = LATEST_ALIAS) -> DataFrame:
-    """Version, run and model path the alias of each model resolves to."""
-    regs = read_table(spark, data_dir, "model_registrations")
-    return run_ops.resolve_alias(regs, _runs(spark, data_dir), alias)
+def resolve_model_alias(spark: SparkSession, data_dir: str, alias: str = LATEST_ALIAS, warehouse: str | None = None) -> DataFrame:
+    """Version, run and model path the alias of each model resolves to, with the
+    registrations and runs that jobs added under ``warehouse``."""
+    if warehouse is None:
+        return run_ops.resolve_alias(read_table(spark, data_dir, "model_registrations"), _runs(spark, data_dir), alias)
+    return run_ops.resolve_alias(registry_view(spark, data_dir, warehouse), _runs(spark, data_dir, warehouse), alias)
 
 
 def experiment_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +124,8 @@ def input_schema_check(spark: SparkSession, data_dir: str, run_id: str | None =
     with its model (default: the newest run)."""
     runs = _runs(spark, data_dir)
     chosen = _newest_run(runs) if run_id is None else runs.where(F.col("run_id") == F.lit(run_id))
-    requests = read_table(spark, data_dir, "score_requests")
+    # The file's own columns, not the schema it is expected to have.
+    requests = spark.read.parquet(f"{data_dir}/score_requests.parquet")
     actual = spark.createDataFrame(
         [(f.name, spark_type_name(f.dataType)) for f in requests.schema.fields], "name string, type string"
     )

@@ -55,10 +55,8 @@ def test_set(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def _split_rows(spark: SparkSession, warehouse: str, side: str) -> DataFrame:
-    rows = catalog.committed(spark, warehouse, TRAINING_ROWS)
-    if rows is None:
-        raise ValueError(f"no committed training rows under {warehouse}")
-    return rows.where(F.col("split") == side)
+    """Newest committed row per id, of one side of the split."""
+    return _resolved_training_rows(spark, warehouse).where(F.col("split") == side)
 
 
 def _refuse_loaded_batches(spark: SparkSession, warehouse: str, incoming: DataFrame) -> None:
@@ -93,11 +91,10 @@ def prepare_training_tables(
     high_water = raw.agg(F.max("batch_id")).first()[0]
     commit, _ = catalog.last_commit(spark, root, TRAINING_ROWS)
     commit += 1
-    rows = prepared_rows(raw, test_size, seed).withColumn("update_timestamp_utc", load_time_column(load_time))
+    rows = prepared_rows(raw, test_size, seed, types=ALL_DOUBLE).withColumn("update_timestamp_utc", load_time_column(load_time))
     rows_attempt = catalog.write_commit(rows, root, TRAINING_ROWS, commit, partition_by=("split",))
     batches_attempt = catalog.write_commit(raw.select("batch_id").distinct(), root, LOADED_BATCHES, commit)
-    catalog.record_commit(spark, root, TRAINING_ROWS, commit, high_water, attempt=rows_attempt)
-    catalog.record_commit(spark, root, LOADED_BATCHES, commit, high_water, attempt=batches_attempt)
+    catalog.record_load(spark, root, {TRAINING_ROWS: (commit, rows_attempt), LOADED_BATCHES: (commit, batches_attempt)}, high_water)
     written = catalog.committed(spark, root, TRAINING_ROWS).where(F.col("commit") == commit)
     return written.select(*PREPARED_COLUMNS, "split", "update_timestamp_utc")
 
@@ -148,9 +145,8 @@ def ingest_new_intake_batches(
         rows = rows.withColumn("update_timestamp_utc", load_time_column(load_time))
         rows_attempt = catalog.write_commit(rows, root, TRAINING_ROWS, commit, partition_by=("split",))
         batches_attempt = catalog.write_commit(incoming.select("batch_id").distinct(), root, LOADED_BATCHES, commit)
-        # The rows become visible first; the batch ids mark the files as loaded.
-        catalog.record_commit(spark, root, TRAINING_ROWS, commit, int(chunk[-1]), attempt=rows_attempt)
-        catalog.record_commit(spark, root, LOADED_BATCHES, commit, int(chunk[-1]), attempt=batches_attempt)
+        written = {TRAINING_ROWS: (commit, rows_attempt), LOADED_BATCHES: (commit, batches_attempt)}
+        catalog.record_load(spark, root, written, int(chunk[-1]))
     return current_training_rows(spark, root)
 
 

@@ -32,14 +32,21 @@ def score_with_spec(spark: SparkSession, rows: DataFrame, model: FittedModel, sp
 
 
 def latest_lookup_model(spark: SparkSession, data_dir: str, warehouse: str) -> tuple[FittedModel, TrainingSetSpec]:
-    """Train the lookup model into ``warehouse`` and load the version the
-    ``latest-model`` alias now resolves to."""
+    """Load the version that the ``latest-model`` alias resolves to under
+    ``warehouse``; a model is trained only where there is none yet."""
     from dxflow.operators.runs import resolve_alias
 
-    train_lookup_classifier(spark, data_dir, warehouse=warehouse)
-    registry = registry_view(spark, data_dir, warehouse)
-    runs = catalog.committed(spark, warehouse, "runs").drop("commit")
-    resolved = resolve_alias(registry, runs).where(F.col("model_name") == MODEL_NAMES["lookup"]).first()
+    def registered():
+        runs = catalog.committed(spark, warehouse, "runs")
+        if runs is None:
+            return None
+        found = resolve_alias(registry_view(spark, data_dir, warehouse), runs.drop("commit"))
+        return found.where((F.col("model_name") == MODEL_NAMES["lookup"]) & F.col("model_path").isNotNull()).first()
+
+    resolved = registered()
+    if resolved is None:
+        train_lookup_classifier(spark, data_dir, warehouse=warehouse)
+        resolved = registered()
     return load_lookup_model(spark, resolved["model_path"])
 
 
@@ -61,6 +68,9 @@ def score_requests_batch(spark: SparkSession, data_dir: str, warehouse: str | No
     model's input schema first."""
     root = warehouse or job_dir(spark, "score_requests_batch")
     model, spec = latest_lookup_model(spark, data_dir, root)
+    # A column that the file lacks would be read as nulls below.
+    own = spark.read.parquet(f"{data_dir}/score_requests.parquet")
+    check_inputs(own, model, skip=(*LIFESTYLE, LIFESTYLE_SCORE), widen_numbers=True)
     requests = read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"])
     scored = score_requests(spark, requests, model, spec)
     out = f"{root}/predictions/{uuid.uuid4().hex}"

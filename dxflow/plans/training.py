@@ -106,7 +106,7 @@ def record_run(
     model.save(model_path)
     if spec is not None:
         _save_text(spark, f"{model_path}/training_set_spec", spec.to_json())
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     row = (
         run_id,
         experiment,
@@ -131,8 +131,9 @@ def register(spark: SparkSession, data_dir: str, warehouse: str, model_name: str
     """Append a registration that moves ``latest-model`` to the run; returns its version."""
     registry = registry_view(spark, data_dir, warehouse)
     stats = registry.agg(F.max("registered_at").alias("last"), F.count_if(F.col("model_name") == model_name).alias("n")).first()
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    when = max(now, (stats["last"] or now) + dt.timedelta(seconds=1))
+    now = dt.datetime.now(dt.timezone.utc)
+    # Collected timestamps are in the local time zone.
+    when = max(now, stats["last"].astimezone(dt.timezone.utc) + dt.timedelta(seconds=1)) if stats["last"] else now
     row = spark.createDataFrame([(model_name, run_id, when, LATEST_ALIAS, {})], MODEL_REGISTRATIONS)
     commit = catalog.last_commit(spark, warehouse, "model_registrations")[0] + 1
     attempt = catalog.write_commit(row, warehouse, "model_registrations", commit)
@@ -160,7 +161,7 @@ RESULT_SCHEMA = (
 def _train_and_record(spark, data_dir, warehouse, kind, model, test, params, spec=None) -> tuple[dict, str]:
     """Evaluate on ``test``, record the run (saving the model) and register
     a version; returns the metrics row and the run id."""
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     result = evaluate(model, test).first().asDict()
     result["n_train"] = model.n_fit
     run = record_run(
@@ -379,7 +380,7 @@ def lifestyle_spec(feature_table_path: str) -> TrainingSetSpec:
 
 def publish_feature_table(spark: SparkSession, data_dir: str, warehouse: str) -> str:
     """Write the current lifestyle answers as the feature table; returns its path."""
-    path = f"{warehouse}/lifestyle_features/{uuid.uuid4().hex}"
+    path = f"{warehouse}/lookup_features/{uuid.uuid4().hex}"
     current_lifestyle(read_table(spark, data_dir, "lifestyle_updates")).write.mode("errorifexists").parquet(path)
     return path
 

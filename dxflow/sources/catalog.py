@@ -9,9 +9,9 @@ tables in a form where those are ordinary queries:
 - A ledger folder holds one row per finished commit (table, commit number,
   attempt, data version, row count, time). A commit becomes visible only once
   its ledger row exists; readers keep only committed attempts, so a half
-  written attempt from a failed run stays invisible, and a commit number that
-  is already in the ledger is never written again (which makes replayed
-  stream batches exactly once).
+  written attempt from a failed run stays invisible. All tables that one load
+  writes are recorded in one ledger write, together with the load's name, so a
+  load is visible as a whole or not at all, and a replayed one is recognised.
 - "Upsert by key" is resolved on read: the current table is the newest row
   per key over all committed partitions (see ``dxflow.operators.latest``),
   and an older state is the same query restricted to earlier commits.
@@ -42,6 +42,7 @@ LEDGER_SCHEMA = StructType(
         StructField("n_rows", LongType(), True),
         StructField("committed_at", TimestampType(), True),
         StructField("kind", StringType(), True),
+        StructField("load", StringType(), True),
     ]
 )
 
@@ -74,9 +75,16 @@ def last_commit(spark: SparkSession, root: str, table: str) -> tuple[int, int |
     return int(row["c"]), (None if row["v"] is None else int(row["v"]))
 
 
-def is_committed(spark: SparkSession, root: str, table: str, commit: int) -> bool:
-    """True when ``commit`` of ``table`` is already in the ledger."""
-    return ledger(spark, root).where((F.col("table") == table) & (F.col("commit") == int(commit))).limit(1).count() > 0
+def is_loaded(spark: SparkSession, root: str, load: str) -> bool:
+    """True when the named load is already in the ledger."""
+    return not ledger(spark, root).where(F.col("load") == load).isEmpty()
+
+
+def stream_load(spark: SparkSession, batch_id: int, name: str) -> str:
+    """Name of a micro-batch's load: the id that its query keeps in its
+    checkpoint, and the batch's number. Batches of other queries, of a new
+    checkpoint, and loads by batch jobs have other names."""
+    return f"{name}:{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or ''}:{int(batch_id)}"
 
 
 def write_commit(
@@ -112,9 +120,22 @@ def record_commit(
     kind: str = APPEND,
 ) -> None:
     """Append the ledger row that makes an attempt of a commit visible."""
-    when = committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    row = [(table, int(commit), attempt, data_version, n_rows, when, kind)]
-    spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LEDGER}")
+    when = committed_at or dt.datetime.now(dt.timezone.utc)
+    _record(spark, root, [(table, int(commit), attempt, data_version, n_rows, when, kind, None)])
+
+
+def record_load(
+    spark: SparkSession, root: str, attempts: dict[str, tuple[int, str]], data_version: int | None = None, load: str | None = None
+) -> None:
+    """Make everything that one load wrote visible at once: per table, the
+    commit number and the attempt."""
+    now = dt.datetime.now(dt.timezone.utc)
+    _record(spark, root, [(table, int(commit), attempt, data_version, None, now, APPEND, load) for table, (commit, attempt) in attempts.items()])
+
+
+def _record(spark: SparkSession, root: str, rows: list[tuple]) -> None:
+    """One file, which appears when it is complete."""
+    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LEDGER}")
 
 
 def committed(
@@ -130,9 +151,8 @@ def committed(
         base = entries.where(F.col("kind") == SNAPSHOT).agg(F.max("commit")).first()[0]
         if base is not None:
             entries = entries.where(F.col("commit") >= F.lit(int(base)))
-    # One ledger row per commit: bounded by the number of loads, not rows.
-    attempts = [r["attempt"] for r in entries.select("attempt").collect() if r["attempt"] is not None]
-    if not attempts:
+    attempts = entries.where(F.col("attempt").isNotNull()).select("attempt")
+    if attempts.isEmpty():
         return None
     df = spark.read.option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
-    return df.where(F.col("attempt").isin(attempts)).drop("attempt")
+    return df.join(attempts, "attempt", "left_semi").drop("attempt")

@@ -22,11 +22,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, warehouse: str, test_size: flo
     """Write one micro-batch: quarantined numeric cells and the newest line
     per record of the batch, split by the append-stable rule."""
     spark = batch.sparkSession
-    commit = int(batch_id) + 1
-    if catalog.is_committed(spark, warehouse, TRAINING_ROWS, commit):
+    load = catalog.stream_load(spark, batch_id, TRAINING_ROWS)
+    if catalog.is_loaded(spark, warehouse, load):
         return  # a replay of a batch whose rows are already visible
     batch = batch.persist()
     try:
+        commit, previous = catalog.last_commit(spark, warehouse, TRAINING_ROWS)
+        commit += 1
         high_water = batch.agg(F.max("batch_id")).first()[0]
         if high_water is None:
             return
@@ -35,9 +37,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, warehouse: str, test_size: flo
         rows = threshold_split(typed_rows(current_lines(batch), ALL_DOUBLE), test_size, seed)
         rows = rows.withColumn("update_timestamp_utc", load_time_column(None))
         attempt = catalog.write_commit(rows, warehouse, TRAINING_ROWS, commit, partition_by=("split",))
-        previous = catalog.last_commit(spark, warehouse, TRAINING_ROWS)[1] or 0
-        catalog.record_commit(spark, warehouse, QUARANTINE, commit, None, attempt=held)
-        catalog.record_commit(spark, warehouse, TRAINING_ROWS, commit, max(int(high_water), int(previous)), attempt=attempt)
+        written = {QUARANTINE: (commit, held), TRAINING_ROWS: (commit, attempt)}
+        catalog.record_load(spark, warehouse, written, max(int(high_water), int(previous or 0)), load)
     finally:
         batch.unpersist()
 

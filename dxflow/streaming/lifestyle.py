@@ -19,16 +19,16 @@ def merge_batch(batch: DataFrame, batch_id: int, warehouse: str) -> None:
     """Write one micro-batch: rows without a key to quarantine, and the
     winning row per key within the batch to the answer log."""
     spark = batch.sparkSession
-    commit = int(batch_id) + 1
-    if catalog.is_committed(spark, warehouse, ANSWER_LOG, commit):
+    load = catalog.stream_load(spark, batch_id, ANSWER_LOG)
+    if catalog.is_loaded(spark, warehouse, load):
         return  # a replay of a batch whose rows are already visible
+    commit = catalog.last_commit(spark, warehouse, ANSWER_LOG)[0] + 1
     batch = batch.persist()
     try:
         held = catalog.write_commit(batch.where(F.col("record_id").isNull()), warehouse, QUARANTINE, commit)
         winners = latest_lifestyle(batch, LIFESTYLE)
         attempt = catalog.write_commit(winners, warehouse, ANSWER_LOG, commit)
-        catalog.record_commit(spark, warehouse, QUARANTINE, commit, None, attempt=held)
-        catalog.record_commit(spark, warehouse, ANSWER_LOG, commit, None, attempt=attempt)
+        catalog.record_load(spark, warehouse, {QUARANTINE: (commit, held), ANSWER_LOG: (commit, attempt)}, load=load)
     finally:
         batch.unpersist()
 

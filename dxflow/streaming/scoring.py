@@ -1,8 +1,9 @@
 """Streaming scoring of requests with a saved lookup model.
 
-Retried requests are exact copies of the original, so a watermark on the
-request time plus ``dropDuplicatesWithinWatermark`` on the request id keeps
-one row per request while bounding the de-duplication state. Features come
+Retried requests are exact copies of the original, so one row per request id is
+kept. The ids seen are kept as state without a time limit, because a request may
+arrive for the first time however late; they are spread over the state store's
+partitions. Features come
 from a stream-static left join with the feature table, and the model's
 pipeline transforms the stream row by row. The file sink with a checkpoint
 writes every micro-batch exactly once across restarts.
@@ -23,16 +24,11 @@ def scored_stream(
     requests: DataFrame,
     model: FittedModel,
     spec: TrainingSetSpec,
-    late_delay: str = "1 day",
 ) -> DataFrame:
-    """Streaming predictions: one row per request id.
-
-    ``late_delay`` bounds how long a request id is remembered; requests
-    arrive in request-time order, and retries repeat the original time.
-    """
+    """Streaming predictions: one row per request id, in whatever order requests arrive."""
     from dxflow.plans.scoring import score_requests
 
-    once = requests.withWatermark("requested_at", late_delay).dropDuplicatesWithinWatermark(["request_id"])
+    once = requests.dropDuplicates(["request_id"])
     return score_requests(spark, once, model, spec)
 
 
