@@ -13,6 +13,7 @@ from dxflow.operators.dates import utc_date
 from dxflow.operators.latest import current_with_versions, LINE_KEY
 from dxflow.operators.parsing import bad_number_cells, numeric_types, parsed_numeric, decide_numeric_types
 from dxflow.operators.row_ids import dense_row_ids
+from dxflow.session import job_dir
 from dxflow.sources.tables import read_table
 
 
@@ -78,16 +79,14 @@ def preprocess_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_numbers(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Numeric cells that are present but do not parse, with their raw text.
-
-    With ``output_path`` the cells are also written there as their own table.
-    """
+    """Write the numeric cells that are present but do not parse, with their raw
+    text, as a table of their own at ``output_path`` (by default a new folder of
+    this run) and return it."""
     lines = _assessments(spark, data_dir).select(*LINE_KEY, "record_id", *NUMERIC).distinct()
     cells = bad_number_cells(lines, NUMERIC, keep=[*LINE_KEY, "record_id"])
-    if output_path:
-        cells.write.mode("errorifexists").parquet(output_path)
-        return spark.read.parquet(output_path)
-    return cells
+    path = output_path or f"{job_dir(spark, 'quarantine_bad_numbers')}/cells"
+    cells.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def current_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +97,11 @@ def current_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of rows equal in every column, with how many copies arrived."""
+    """Groups of rows equal in every column, with how many copies arrived. Only
+    rows whose line key repeats are compared in full."""
     raw = _assessments(spark, data_dir)
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = raw.groupBy(*LINE_KEY).count().where("count >= 2").select(*LINE_KEY)
+    groups = raw.join(repeated, LINE_KEY, "left_semi").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select(*LINE_KEY, "record_id", "copies")
 
 
@@ -110,17 +111,25 @@ def _as_text(column: str):
 
 def corrected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records re-sent with changes and the data columns whose newest value
-    differs from the first one (text comparison, null equal to null)."""
+    differs from the first one (text comparison, null equal to null). The keys
+    tell which records have several versions; texts are read for the first and
+    the last version of those only."""
     raw = _assessments(spark, data_dir)
-    version = F.struct(*[F.col(c) for c in LINE_KEY], *[_as_text(c).alias(c) for c in DATA_COLUMNS])
-    ends = raw.groupBy("record_id").agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    line = F.struct(*LINE_KEY)
     versions = (
         raw.select("record_id", *LINE_KEY)
         .distinct()
         .groupBy("record_id")
-        .agg(F.count(F.lit(1)).alias("n_versions"))
+        .agg(F.count(F.lit(1)).alias("n_versions"), F.min(line).alias("_first"), F.max(line).alias("_last"))
         .where(F.col("n_versions") >= 2)
     )
+    outer_lines = versions.select("record_id", F.inline(F.array("_first", "_last")))
+    version = F.struct(*[F.col(c) for c in LINE_KEY], *[_as_text(c).alias(c) for c in DATA_COLUMNS])
+    ends = (
+        raw.join(outer_lines, ["record_id", *LINE_KEY], "left_semi")
+        .groupBy("record_id")
+        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    )
     changed = F.array_compact(
         F.array(
             *[
@@ -231,3 +240,31 @@ def site_intake_quality(spark: SparkSession, data_dir: str, max_lag_days: int =
         "n_lines",
         *[(F.col(c) / F.col("n_lines")).alias(f"{c}_share") for c in ("bad_number", "unlabelled", "odd_label", "late")],
     )
+
+
+def site_category_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, how many categorical values are written differently from the
+    usual spelling, to find the sites whose files need fixing.
+
+    Two values of a column are spellings of each other when they are equal without
+    spaces (no-break spaces included) and case. The usual one stands on most lines
+    of all sites, ties to the smallest by code point. Copies of a line count once.
+    Lines are first counted per site, column and value; everything after works on
+    those few counts, so a site or value on many lines costs no more.
+    """
+    lines = _assessments(spark, data_dir).select(*LINE_KEY, "site_id", *CATEGORICAL).dropDuplicates(LINE_KEY)
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in CATEGORICAL])
+    counts = lines.select("site_id", F.inline(cells)).groupBy("site_id", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    folded = F.lower(F.translate("value", " \u00a0", ""))
+    spellings = counts.where("value IS NOT NULL").groupBy("column", "value").agg(F.sum("n").alias("n"))
+    usual = (
+        spellings.groupBy("column", folded.alias("folded"))
+        .agg(F.min_by("value", F.struct(-F.col("n"), "value")).alias("value"))
+        .select("column", "value", F.lit(True).alias("usual"))
+    )
+    present = F.col("value").isNotNull()
+    per_site = counts.join(usual, ["column", "value"], "left").groupBy("site_id").agg(
+        F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).alias("n_values"),
+        F.coalesce(F.sum(F.when(present & F.col("usual").isNull(), F.col("n"))), F.lit(0)).alias("n_variants"),
+    )
+    return per_site.withColumn("variant_share", F.try_divide(F.col("n_variants").cast("double"), F.col("n_values")))

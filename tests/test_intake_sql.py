@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from dxflow.plans import intake, job_sql
-from tests.sqlcheck import assert_same
+from dxflow.sources.tables import read_table
+from tests.conftest import data_root
+from tests.sqlcheck import assert_same, duckdb_rows
 
 JOBS = {
     "normalize_header_names": intake.normalize_header_names,
@@ -22,6 +26,7 @@ JOBS = {
     "late_arriving_assessments": intake.late_arriving_assessments,
     "intake_batch_summary": intake.intake_batch_summary,
     "site_intake_quality": intake.site_intake_quality,
+    "site_category_quality": intake.site_category_quality,
 }
 
 
@@ -37,11 +42,6 @@ def test_matches_sql_on_tiny_scale(spark, tiny_dir, name):
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_distinct_counts_are_exact_when_small_and_close_when_large(spark, folder):
-    import os
-
-    from tests.conftest import data_root
-    from tests.sqlcheck import duckdb_rows
-
     path = os.path.join(data_root(), folder)
     got = {r["column"]: r["n_distinct"] for r in intake.distinct_values_approx(spark, path).collect()}
     columns = list(got)
@@ -64,9 +64,16 @@ def test_raising_the_lag_limit_never_adds_rows(spark, odd_dir):
 
 
 def test_quarantine_writes_its_own_table(spark, odd_dir, scratch_dir):
-    import os
-
     out = os.path.join(scratch_dir, "quarantine")
     written = intake.quarantine_bad_numbers(spark, odd_dir, output_path=out)
     assert written.count() == intake.quarantine_bad_numbers(spark, odd_dir).count() > 0
     assert set(spark.read.parquet(out).columns) == {"batch_id", "line_no", "record_id", "column", "raw_value"}
+
+
+def test_variants_differ_from_the_usual_spelling_by_case_or_spaces(spark, scratch_dir):
+    schema = read_table(spark, os.path.join(data_root(), "sf0.001"), "assessments").schema
+    rows = [("a", 1, "Low"), ("a", 2, "Low"), ("b", 3, "low"), ("b", 4, " Low "), ("b", 5, "High"), ("b", 5, "High"), ("c", 6, None)]
+    values = [{"batch_id": 1, "site_id": s, "line_no": n, "stress_levels": v} for s, n, v in rows]
+    spark.createDataFrame([[v.get(f) for f in schema.names] for v in values], schema).write.parquet(f"{scratch_dir}/assessments.parquet")
+    found = {tuple(r) for r in intake.site_category_quality(spark, scratch_dir).collect()}
+    assert found == {("a", 2, 0, 0.0), ("b", 3, 2, 2 / 3), ("c", 0, 0, None)}
