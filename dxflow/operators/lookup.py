@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class FeatureLookup:
-    """Fetch ``features`` from the table at ``table_path`` by ``lookup_key``."""
+    """Fetch ``features`` from the named ``table`` by ``lookup_key``."""
 
-    table_path: str
+    table: str
     features: tuple[str, ...]
     lookup_key: str
     table_key: str = "id"
@@ -59,7 +59,7 @@ class TrainingSetSpec:
         return TrainingSetSpec(
             lookups=tuple(
                 FeatureLookup(
-                    table_path=d["table_path"],
+                    table=d["table"],
                     features=tuple(d["features"]),
                     lookup_key=d["lookup_key"],
                     table_key=d.get("table_key", "id"),
@@ -111,20 +111,17 @@ def build_training_set(
     spark: SparkSession,
     base: DataFrame,
     spec: TrainingSetSpec,
-    tables: dict[str, DataFrame] | None = None,
+    tables: dict[str, DataFrame],
     prefer_existing: bool = False,
 ) -> DataFrame:
     """Apply a spec's lookups, then its functions, then drop its exclusions.
 
-    ``tables`` can supply a feature table by path instead of reading it.
+    ``tables`` gives the feature tables as they are now, by name.
     One lazy plan; the label, when present, is kept.
     """
     out = base
     for lk in spec.lookups:
-        table = (tables or {}).get(lk.table_path)
-        if table is None:
-            table = spark.read.parquet(lk.table_path)
-        out = feature_lookup(out, table, lk.lookup_key, lk.features, lk.table_key, prefer_existing)
+        out = feature_lookup(out, tables[lk.table], lk.lookup_key, lk.features, lk.table_key, prefer_existing)
     for fn in spec.functions:
         spark.sql(fn.definition)
         out = apply_function(out, fn)

@@ -16,8 +16,9 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def confusion_counts(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
-    """tp, fp, fn, tn of class 1 (optionally per group) and the row count n."""
+def confusion_counts(df: DataFrame, label: str, prediction: str, by: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
+    """tp, fp, fn, tn of class 1 (optionally per group), the row count n, and any
+    ``more`` aggregates. Rows without a label or a prediction count in n only."""
     y, p = F.col(label) == 1, F.col(prediction) == 1
     y0, p0 = F.col(label) != 1, F.col(prediction) != 1
     aggs = [
@@ -26,6 +27,7 @@ def confusion_counts(df: DataFrame, label: str, prediction: str, by: Sequence[st
         F.count_if(y0 & p).alias("fp"),
         F.count_if(y & p0).alias("fn"),
         F.count_if(y0 & p0).alias("tn"),
+        *more,
     ]
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 

@@ -56,6 +56,15 @@ def merge_lifestyle_updates(
     return catalog.committed(spark, root, MERGED_TABLE).where(F.col("commit") == commit).select(*FEATURE_COLUMNS)
 
 
+def lookup_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The feature tables of a warehouse that models look up by name, as last merged."""
+    commit = catalog.last_commit(spark, warehouse, MERGED_TABLE)[0]
+    merged = catalog.committed(spark, warehouse, MERGED_TABLE)
+    if merged is None:
+        raise ValueError(f"no lifestyle answers merged under {warehouse}")
+    return {MERGED_TABLE: merged.where(F.col("commit") == commit).select(*FEATURE_COLUMNS)}
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed keys that break a non-null primary key: nulls and repeats."""
     return violations(_updates(spark, data_dir).select("record_id"), "record_id")

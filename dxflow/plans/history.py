@@ -18,7 +18,7 @@ REGISTRATIONS = "model_registrations"
 INPUT_SCHEMA = "struct<inputs: array<struct<name: string, type: string>>>"
 
 
-def _runs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def all_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Runs from ``data_dir`` and those recorded under ``warehouse``."""
     base = read_table(spark, data_dir, "runs")
     recorded = catalog.committed(spark, warehouse, "runs") if warehouse else None
@@ -27,15 +27,16 @@ def _runs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> D
 
 def run_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics recorded with each run, one row per run and metric."""
-    return run_ops.metrics_long(_runs(spark, data_dir))
+    return run_ops.metrics_long(all_runs(spark, data_dir))
 
 
 def run_params_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameters recorded with each run, as text, one row per run and parameter."""
-    return run_ops.params_long(_runs(spark, data_dir))
+    return run_ops.params_long(all_runs(spark, data_dir))
 
 
-def _newest_run(runs: DataFrame) -> DataFrame:
+def newest_run(runs: DataFrame) -> DataFrame:
+    """The run that started last, ties to the smallest id."""
     return runs.orderBy(F.col("start_time").desc(), F.col("run_id")).limit(1)
 
 
@@ -50,9 +51,9 @@ def newest_tagged_run(
     """Newest run of an experiment with an exact tag value (default: the
     experiment of the newest run, tag ``branch`` = ``main``), runs recorded
     under ``warehouse`` included."""
-    runs = _runs(spark, data_dir, warehouse)
+    runs = all_runs(spark, data_dir, warehouse)
     if experiment is None:
-        first = _newest_run(runs).select("experiment").collect()
+        first = newest_run(runs).select("experiment").collect()
         experiment = first[0]["experiment"] if first else ""
     found = run_ops.newest_tagged(runs, experiment, tag_key, tag_value)
     return found.select("run_id", "start_time", "status", run_ops.metric(F.col("metrics"), "f1").alias("f1"))
@@ -68,13 +69,13 @@ def resolve_model_alias(spark: SparkSession, data_dir: str, alias: str = LATEST_
     """Version, run and model path the alias of each model resolves to, with the
     registrations and runs that jobs added under ``warehouse``."""
     if warehouse is None:
-        return run_ops.resolve_alias(read_table(spark, data_dir, "model_registrations"), _runs(spark, data_dir), alias)
-    return run_ops.resolve_alias(registry_view(spark, data_dir, warehouse), _runs(spark, data_dir, warehouse), alias)
+        return run_ops.resolve_alias(read_table(spark, data_dir, "model_registrations"), all_runs(spark, data_dir), alias)
+    return run_ops.resolve_alias(registry_view(spark, data_dir, warehouse), all_runs(spark, data_dir, warehouse), alias)
 
 
 def experiment_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished runs per experiment with their F1: count, best, best run, mean."""
-    finished = _runs(spark, data_dir).where(F.col("status") == "FINISHED")
+    finished = all_runs(spark, data_dir).where(F.col("status") == "FINISHED")
     f1 = run_ops.metric(F.col("metrics"), "f1")
     scored = finished.select("experiment", "run_id", f1.alias("f1"))
     has = F.col("f1").isNotNull()
@@ -122,8 +123,8 @@ def saved_input_schema(runs: DataFrame) -> DataFrame:
 def input_schema_check(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Columns of the scoring requests against the input schema a run saved
     with its model (default: the newest run)."""
-    runs = _runs(spark, data_dir)
-    chosen = _newest_run(runs) if run_id is None else runs.where(F.col("run_id") == F.lit(run_id))
+    runs = all_runs(spark, data_dir)
+    chosen = newest_run(runs) if run_id is None else runs.where(F.col("run_id") == F.lit(run_id))
     # The file's own columns, not the schema it is expected to have.
     requests = spark.read.parquet(f"{data_dir}/score_requests.parquet")
     actual = spark.createDataFrame(
@@ -151,7 +152,7 @@ def register_model_version(
     registration.
     """
     root = warehouse or job_dir(spark, "register_model_version")
-    runs = _runs(spark, data_dir)
+    runs = all_runs(spark, data_dir)
     registry = registry_view(spark, data_dir, root)
     if model_name is None:
         newest = registry.orderBy(F.col("registered_at").desc(), F.col("run_id")).limit(1).collect()
@@ -160,7 +161,7 @@ def register_model_version(
         model_name = newest[0]["model_name"]
     if run_id is None:
         finished = runs.where(F.col("status") == "FINISHED")
-        picked = _newest_run(finished).select("run_id").collect()
+        picked = newest_run(finished).select("run_id").collect()
         if not picked:
             raise ValueError("no finished run to register")
         run_id = picked[0]["run_id"]

@@ -12,12 +12,15 @@ from dxflow.functions.lifestyle import healthy_lifestyle_score as lifestyle_scor
 from dxflow.operators.latest import current_lines, latest_by
 from dxflow.operators.preparation import PREPARED_COLUMNS, load_time_column, prepared_rows, typed_rows
 from dxflow.operators.splits import exact_split, seeded_sample, threshold_split as stable_split
+from dxflow.plans.history import all_runs, newest_run
 from dxflow.session import job_dir
 from dxflow.sources import catalog
 from dxflow.sources.tables import read_table
 
 TRAINING_ROWS = "training_rows"
 LOADED_BATCHES = "loaded_batches"
+# Value of a run's ``split`` parameter when it was fitted on the exact-size split.
+EXACT_SPLIT = "exact"
 ALL_DOUBLE = {c: "double" for c in NUMERIC}
 
 
@@ -297,27 +300,33 @@ def reload_run_training_data(
     run_id: str | None = None,
     test_size: float = TEST_SIZE,
     seed: int = SEED,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The train rows a recorded run used, rebuilt from its data version.
 
     Only intake rows with ``batch_id <= data_version`` count (a partition
     and row-group prunable filter). Without ``run_id``, the newest run is
-    used. A version of 0 or an unknown run gives no rows.
+    used; runs recorded under ``warehouse`` count as well. A version of 0 or an
+    unknown run gives no rows.
     """
-    runs = read_table(spark, data_dir, "runs")
-    if run_id is None:
-        chosen = runs.orderBy(F.col("start_time").desc(), F.col("run_id")).limit(1)
-    else:
-        chosen = runs.where(F.col("run_id") == F.lit(run_id)).limit(1)
-    picked = chosen.select("data_version").collect()
-    version = picked[0]["data_version"] if picked else None
-    if not version:
-        version = 0
-    rows = _assessments(spark, data_dir).where(F.col("batch_id") <= F.lit(int(version)))
-    prepared = stable_split(typed_rows(current_lines(rows), ALL_DOUBLE), test_size, seed)
+    runs = all_runs(spark, data_dir, warehouse)
+    chosen = newest_run(runs) if run_id is None else runs.where(F.col("run_id") == F.lit(run_id))
+    run = chosen.select("data_version", "params").first()
+    prepared = run_rows(spark, data_dir, *(run or (0, None)), test_size, seed)
     return prepared.where(F.col("split") == "train").select(*PREPARED_COLUMNS)
 
 
+def run_rows(
+    spark: SparkSession, data_dir: str, data_version: int, params: dict | None, test_size: float = TEST_SIZE, seed: int = SEED
+) -> DataFrame:
+    """Prepared rows, with their side of the split, as a run at ``data_version``
+    saw them. Runs split by the append-stable rule unless their parameters say
+    that the split was exact."""
+    known = _assessments(spark, data_dir).where(F.col("batch_id") <= F.lit(int(data_version or 0)))
+    exact = (params or {}).get("split") == EXACT_SPLIT
+    return prepared_rows(known, test_size, seed, stable=not exact, types=ALL_DOUBLE)
+
+
 def healthy_lifestyle_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifestyle score of every current record."""
     current = _current(spark, data_dir)

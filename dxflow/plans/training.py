@@ -36,9 +36,9 @@ from dxflow.operators.encoding import collect_vocabularies, design_entries, desi
 from dxflow.operators.lookup import FeatureFunction, FeatureLookup, TrainingSetSpec, build_training_set
 from dxflow.operators.model import FittedModel, complete_rows, fit_logistic, predict
 from dxflow.operators.profile import profile
-from dxflow.plans.features import current_lifestyle
+from dxflow.plans.features import MERGED_TABLE, merge_lifestyle_updates
 from dxflow.plans.history import registry_view, schema_check, spark_type_name
-from dxflow.plans.preparation import ALL_DOUBLE, prepared_table
+from dxflow.plans.preparation import ALL_DOUBLE, EXACT_SPLIT, prepared_table
 from dxflow.session import job_dir
 from dxflow.sources import catalog
 from dxflow.sources.tables import MODEL_REGISTRATIONS, RUNS, read_table
@@ -158,15 +158,15 @@ RESULT_SCHEMA = (
 )
 
 
-def _train_and_record(spark, data_dir, warehouse, kind, model, test, params, spec=None) -> tuple[dict, str]:
-    """Evaluate on ``test``, record the run (saving the model) and register
-    a version; returns the metrics row and the run id."""
+def _train_and_record(spark, data_dir, warehouse, kind, model, test, params, spec=None, tags=None) -> tuple[dict, str]:
+    """Evaluate on ``test``, record the run (saving the model) with the caller's
+    ``tags`` and register a version; returns the metrics row and the run id."""
     started = dt.datetime.now(dt.timezone.utc)
     result = evaluate(model, test).first().asDict()
     result["n_train"] = model.n_fit
     run = record_run(
-        spark, warehouse, model, result, _data_version(spark, data_dir), params,
-        experiment=f"{EXPERIMENT}-{kind}", tags={"model_type": kind}, started=started, spec=spec,
+        spark, warehouse, model, result, _data_version(spark, data_dir), {**params, "split": EXACT_SPLIT},
+        experiment=f"{EXPERIMENT}-{kind}", tags={"model_type": kind, **(tags or {})}, started=started, spec=spec,
     )
     run_id = run.first()["run_id"]
     register(spark, data_dir, warehouse, MODEL_NAMES[kind], run_id)
@@ -188,7 +188,9 @@ def _solver(params: dict) -> dict:
     return {k: v for k, v in params.items() if k != "model_type"}
 
 
-def train_basic_classifier(spark: SparkSession, data_dir: str, warehouse: str | None = None, params=None) -> DataFrame:
+def train_basic_classifier(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, params=None, tags: dict | None = None
+) -> DataFrame:
     """Fit on train, evaluate on test, record the run, save the model and
     register a version. Returns one row of counts and metrics."""
     root = warehouse or job_dir(spark, "train_basic_classifier")
@@ -196,7 +198,7 @@ def train_basic_classifier(spark: SparkSession, data_dir: str, warehouse: str |
     prepared = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_logistic(prepared.where(F.col("split") == "train"), CATEGORICAL, NUMERIC, TARGET, _solver(p))
-        result, _ = _train_and_record(spark, data_dir, root, "basic", model, prepared.where(F.col("split") == "test"), p)
+        result, _ = _train_and_record(spark, data_dir, root, "basic", model, prepared.where(F.col("split") == "test"), p, tags=tags)
     finally:
         prepared.unpersist()
     return _result_frame(spark, result)
@@ -209,19 +211,26 @@ def record_training_run(spark: SparkSession, data_dir: str, warehouse: str | Non
     return catalog.committed(spark, root, "runs").drop("commit")
 
 
-def train_probability_classifier(spark: SparkSession, data_dir: str, warehouse: str | None = None, params=None) -> DataFrame:
+def train_probability_classifier(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, params=None, tags: dict | None = None
+) -> DataFrame:
     """Fit, record and register the model scored by probability, reload it
     as saved, and score every test row with complete numerics."""
     root = warehouse or job_dir(spark, "train_probability_classifier")
+    return scored_test_rows(spark, data_dir, root, params, tags).drop(TARGET)
+
+
+def scored_test_rows(spark: SparkSession, data_dir: str, root: str, params=None, tags: dict | None = None) -> DataFrame:
+    """The rows of ``train_probability_classifier`` with their label."""
     p = _params(params)
     prepared = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_logistic(prepared.where(F.col("split") == "train"), CATEGORICAL, NUMERIC, TARGET, _solver(p))
         test = prepared.where(F.col("split") == "test")
-        _, run_id = _train_and_record(spark, data_dir, root, "probability", model, test, p)
+        _, run_id = _train_and_record(spark, data_dir, root, "probability", model, test, p, tags=tags)
         saved = FittedModel.load(spark, f"{root}/models/{run_id}")
         out = f"{root}/test_predictions/{run_id}"
-        predict(saved, test.where(complete_rows(test, NUMERIC)), keep=["id"]).write.mode("errorifexists").parquet(out)
+        predict(saved, test.where(complete_rows(test, NUMERIC)), keep=["id", TARGET]).write.mode("errorifexists").parquet(out)
     finally:
         prepared.unpersist()
     return spark.read.parquet(out)
@@ -367,24 +376,18 @@ def explore_assessments(spark: SparkSession, data_dir: str, k: int = 80) -> Data
 # Lookup model ---------------------------------------------------------------------------
 
 
-def lifestyle_spec(feature_table_path: str) -> TrainingSetSpec:
-    """Lookups and functions of the lookup model: the three lifestyle answers
-    by id from the feature table, and the lifestyle score."""
+def lifestyle_spec() -> TrainingSetSpec:
+    """Lookups and functions of the lookup model: the three lifestyle answers by
+    id from the warehouse's feature table, and the lifestyle score. The table is
+    named, not copied, so a saved model reads the answers as they are now."""
     return TrainingSetSpec(
-        lookups=(FeatureLookup(table_path=feature_table_path, features=tuple(LIFESTYLE), lookup_key="id", table_key="id"),),
+        lookups=(FeatureLookup(table=MERGED_TABLE, features=tuple(LIFESTYLE), lookup_key="id", table_key="id"),),
         functions=(FeatureFunction(name=FUNCTION_NAME, inputs=("physical_activity_level",), output=LIFESTYLE_SCORE, definition=FUNCTION_SQL),),
-        exclude=("update_timestamp_utc", "split"),
+        exclude=("update_timestamp_utc",),
         label=TARGET,
     )
 
 
-def publish_feature_table(spark: SparkSession, data_dir: str, warehouse: str) -> str:
-    """Write the current lifestyle answers as the feature table; returns its path."""
-    path = f"{warehouse}/lookup_features/{uuid.uuid4().hex}"
-    current_lifestyle(read_table(spark, data_dir, "lifestyle_updates")).write.mode("errorifexists").parquet(path)
-    return path
-
-
 def fit_lookup(spark: SparkSession, data_dir: str, warehouse: str, params=None) -> tuple[FittedModel, TrainingSetSpec, DataFrame]:
     """Fit the lookup model; train and test get the same lookups and score.
 
@@ -392,13 +395,16 @@ def fit_lookup(spark: SparkSession, data_dir: str, warehouse: str, params=None)
     the caller releases them.
     """
     register_lifestyle_function(spark)
-    spec = lifestyle_spec(publish_feature_table(spark, data_dir, warehouse))
-    assembled = build_training_set(spark, _prepared(spark, data_dir), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    spec = lifestyle_spec()
+    tables = {MERGED_TABLE: merge_lifestyle_updates(spark, data_dir, warehouse)}
+    assembled = build_training_set(spark, _prepared(spark, data_dir), spec, tables).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_logistic(assembled.where(F.col("split") == "train"), CATEGORICAL, LOOKUP_NUMERIC, TARGET, params)
     return model, spec, assembled
 
 
-def train_lookup_classifier(spark: SparkSession, data_dir: str, warehouse: str | None = None, params=None) -> DataFrame:
+def train_lookup_classifier(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, params=None, tags: dict | None = None
+) -> DataFrame:
     """Train with looked-up lifestyle answers and the lifestyle score,
     evaluate on test rows prepared the same way, record and register."""
     root = warehouse or job_dir(spark, "train_lookup_classifier")
@@ -406,7 +412,7 @@ def train_lookup_classifier(spark: SparkSession, data_dir: str, warehouse: str |
     model, spec, assembled = fit_lookup(spark, data_dir, root, _solver(p))
     try:
         test = assembled.where(F.col("split") == "test")
-        result, _ = _train_and_record(spark, data_dir, root, "lookup", model, test, p, spec=spec)
+        result, _ = _train_and_record(spark, data_dir, root, "lookup", model, test, p, spec=spec, tags=tags)
     finally:
         assembled.unpersist()
     return _result_frame(spark, result)

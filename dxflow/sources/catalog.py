@@ -98,6 +98,10 @@ def write_commit(
     returns the attempt id. The rows stay invisible until the attempt is
     recorded with ``record_commit``."""
     attempt = uuid.uuid4().hex
+    if not partition_by:
+        # Written straight to its folder, a table without rows keeps its columns.
+        df.write.parquet(f"{root}/{table}/commit={int(commit)}/attempt={attempt}")
+        return attempt
     (
         df.withColumn("commit", F.lit(int(commit)).cast("long"))
         .withColumn("attempt", F.lit(attempt))

@@ -65,6 +65,12 @@ SCORE_REQUESTS = _struct(
     *[(c, _STR) for c in CATEGORICAL if c not in LIFESTYLE],
 )
 
+CONFIRMED_DIAGNOSES = _struct(
+    ("request_id", LongType()),
+    ("confirmed_at", TimestampType()),
+    ("diagnosis", _STR),
+)
+
 RUNS = _struct(
     ("run_id", _STR),
     ("experiment", _STR),
@@ -98,6 +104,7 @@ SCHEMAS: dict[str, StructType] = {
     "assessments": ASSESSMENTS,
     "lifestyle_updates": LIFESTYLE_UPDATES,
     "score_requests": SCORE_REQUESTS,
+    "confirmed_diagnoses": CONFIRMED_DIAGNOSES,
     "runs": RUNS,
     "model_registrations": MODEL_REGISTRATIONS,
     "intake_headers": INTAKE_HEADERS,

@@ -24,12 +24,13 @@ def scored_stream(
     requests: DataFrame,
     model: FittedModel,
     spec: TrainingSetSpec,
+    tables: dict[str, DataFrame],
 ) -> DataFrame:
     """Streaming predictions: one row per request id, in whatever order requests arrive."""
     from dxflow.plans.scoring import score_requests
 
     once = requests.dropDuplicates(["request_id"])
-    return score_requests(spark, once, model, spec)
+    return score_requests(spark, once, model, spec, tables)
 
 
 def start_scoring_stream(
@@ -37,16 +38,18 @@ def start_scoring_stream(
     source_dir: str,
     model: FittedModel,
     spec: TrainingSetSpec,
+    tables: dict[str, DataFrame],
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start scoring the request files arriving in ``source_dir``."""
+    """Start scoring the request files arriving in ``source_dir``, with the
+    feature ``tables`` (by name) as they are at this start."""
     reader = spark.readStream.schema(SCORE_REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    predictions = scored_stream(spark, reader.parquet(source_dir), model, spec)
+    predictions = scored_stream(spark, reader.parquet(source_dir), model, spec, tables)
     writer = predictions.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -49,7 +49,7 @@ def test_register_moves_alias_and_numbers_next_version(spark, tiny_dir, scratch_
 def test_register_refuses_unknown_and_unfinished_runs(spark, tiny_dir, scratch_dir):
     with pytest.raises(ValueError):
         history.register_model_version(spark, tiny_dir, model_name="m", run_id="no-such-run", warehouse=scratch_dir)
-    runs = history._runs(spark, tiny_dir)
+    runs = history.all_runs(spark, tiny_dir)
     unfinished = runs.where("status <> 'FINISHED'").select("run_id").limit(1).collect()
     if unfinished:
         with pytest.raises(ValueError):

@@ -180,10 +180,10 @@ def test_scoring_stream_emits_each_request_once_across_restarts(spark, scratch_d
         train_rows.append(row)
     train = spark.createDataFrame(train_rows)
     model = fit_logistic(train, CATEGORICAL, numeric, TARGET)
-    table_path = scratch_dir + "/features"
-    spark.createDataFrame([("R1", "Never", "Low", "No")], "id string, smoking_status string, alcohol_consumption string, diabetes string").write.parquet(table_path)
+    answers = spark.createDataFrame([("R1", "Never", "Low", "No")], "id string, smoking_status string, alcohol_consumption string, diabetes string")
+    tables = {"answers": answers}
     spec = TrainingSetSpec(
-        lookups=(FeatureLookup(table_path, ("smoking_status", "alcohol_consumption", "diabetes"), "id"),),
+        lookups=(FeatureLookup("answers", ("smoking_status", "alcohol_consumption", "diabetes"), "id"),),
         functions=(FeatureFunction(FUNCTION_NAME, ("physical_activity_level",), LIFESTYLE_SCORE, FUNCTION_SQL),),
     )
 
@@ -196,11 +196,11 @@ def test_scoring_stream_emits_each_request_once_across_restarts(spark, scratch_d
     source = scratch_dir + "/requests"
     out, ckpt = scratch_dir + "/predictions", scratch_dir + "/ckpt"
     spark.createDataFrame([request(1, "R1", 1), request(2, "R9", 2, age=None), request(1, "R1", 1)], SCORE_REQUESTS).write.mode("append").parquet(source)
-    _run(start_scoring_stream, spark, source, model, spec, out, ckpt)
+    _run(start_scoring_stream, spark, source, model, spec, tables, out, ckpt)
     # A retry of request 1 arrives in a later micro-batch, after a restart.
     spark.createDataFrame([request(3, "R1", 5), request(1, "R1", 1)], SCORE_REQUESTS).write.mode("append").parquet(source)
-    _run(start_scoring_stream, spark, source, model, spec, out, ckpt)
-    _run(start_scoring_stream, spark, source, model, spec, out, ckpt)
+    _run(start_scoring_stream, spark, source, model, spec, tables, out, ckpt)
+    _run(start_scoring_stream, spark, source, model, spec, tables, out, ckpt)
 
     rows = {r["request_id"]: r for r in spark.read.parquet(out).collect()}
     assert sorted(rows) == [1, 2, 3]
