@@ -4,7 +4,8 @@ A sketch has a fixed number of cells. Each paragraph's digest is added to
 three of them: a count, the exclusive or of the digests, and that of their
 check values. Subtracting the sketches of two versions cancels the paragraphs
 they share; cells that hold a single digest then give up the differing ones
-one by one (peeling). Where the differences are too many for the sketch, the
+one by one (peeling). Long paragraphs are cut after sentences, so that a change
+within a text of one paragraph leaves the rest of it in common. Where the differences are too many for the sketch, the
 digests are split by hash into parts with a sketch each, and a part that still
 fails gets a larger one. The first sketch serves as the document's fingerprint.
 """
@@ -22,11 +23,15 @@ PEEL_STEPS = 12
 PART_DIGESTS = 16
 ROWS_PER_RANGE = 500
 MOST_RANGES = 4900
+# A paragraph is a line, cut at the first sentence end after every 120 characters.
+PARAGRAPH = r"[^\n]{120}[^\n.!?。！？]*[.!?。！？]*|[^\n]+"
 
 
 def digests(text: Column) -> Column:
-    """Distinct 64-bit digests of the text's paragraphs (lines)."""
-    return F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line)))
+    """Distinct 64-bit digests of the text's paragraphs; a text without any has
+    that of an empty one."""
+    found = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda part: F.xxhash64(part)))
+    return F.transform(F.array(found), lambda d: F.when(F.size(d) > 0, d).otherwise(F.array(F.xxhash64(F.lit("")))))[0]
 
 
 def _check(key: Column) -> Column:
