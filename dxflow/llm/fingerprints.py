@@ -197,7 +197,8 @@ def compared(docs: DataFrame) -> DataFrame:
         key = F.xxhash64("own", other)
         failed = tried.where(F.col(f"{near}_differ").isNull()).select(key.alias("key"), F.col("own").alias("one"), F.col(other).alias("other"))
         larger = differences(failed).select(F.col("key").alias("_key"), F.col("differ").alias("_differ"))
-        retried = F.when(F.col(f"{near}_differ").isNull(), key)
+        # Rows without a retry get keys of their own, which spread over the tasks as one null would not.
+        retried = F.when(F.col(f"{near}_differ").isNull(), key).otherwise(F.xxhash64("doc_id", "edited_sha256"))
         result = result.withColumn("_retried", retried).join(larger, F.col("_retried") == F.col("_key"), "left")
         differ = F.coalesce(f"{near}_differ", "_differ")
         result = result.withColumn(near, common_share(F.size("own") + F.size(other), differ)).drop("_retried", "_key", "_differ")
