@@ -3,6 +3,8 @@ repeated keys, dirty text and zero denominators."""
 
 from __future__ import annotations
 
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from dxflow.operators.changes import table_changes
 from dxflow.operators.keys import key_violations
 from dxflow.operators.lookup import feature_lookup
 from dxflow.operators.parsing import numeric_types
-from dxflow.operators.profile import profile
+from dxflow.operators.profile import exact_quartiles, profile
 from dxflow.operators.row_ids import dense_row_ids
 from dxflow.operators.splits import exact_split, seeded_sample, threshold_split
 
@@ -136,6 +138,16 @@ def test_binary_metrics_and_report(spark):
     assert (zero["precision"], zero["recall"], zero["f1"]) == (0.0, 0.0, 0.0)
 
 
+def test_exact_quartiles_match_sorted_positions(spark):
+    values = {"a": [float((k * k) % 997) / 7 for k in range(1501)], "b": [5.0] * 900 + [float(k) for k in range(601)]}
+    df = spark.createDataFrame([*zip(values["a"], values["b"], strict=True), (None, None)], "a double, b double").withColumn("c", F.lit(None).cast("double"))
+    found = {r["column"]: r for r in exact_quartiles(df, ["a", "b", "c"]).collect()}
+    assert set(found) == {"a", "b"}
+    for column, column_values in values.items():
+        expected = statistics.quantiles(column_values, n=4, method="inclusive")
+        assert [found[column][q] for q in ("q25", "q50", "q75")] == pytest.approx(expected)
+
+
 def test_profile_examples(spark):
     df = spark.createDataFrame([(1.0, "y"), (2.0, "x"), (3.0, "x"), (10.0, "y"), (None, None)], "n double, t string")
     rows = {r["column"]: r for r in profile(df, ["n"], ["t"]).collect()}
