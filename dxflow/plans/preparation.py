@@ -154,15 +154,14 @@ def ingest_new_intake_batches(
 
 
 def _resolved_training_rows(spark: SparkSession, warehouse: str) -> DataFrame:
-    rows = catalog.committed(spark, warehouse, TRAINING_ROWS, from_snapshot=True)
+    rows = catalog.committed(spark, warehouse, TRAINING_ROWS)
     if rows is None:
         raise ValueError(f"nothing committed under {warehouse}")
     return latest_by(rows.drop("commit"), ["id"], [F.col("batch_id").desc(), F.col("line_no").desc()])
 
 
 def current_training_rows(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Newest committed row per id: from the newest snapshot and the commits
-    after it (all commits when the tables were never compacted)."""
+    """Newest committed row per id."""
     newest = _resolved_training_rows(spark, warehouse)
     return newest.select(*PREPARED_COLUMNS, "split", "batch_id", "update_timestamp_utc")
 
@@ -182,23 +181,6 @@ def training_table_changes(spark: SparkSession, warehouse: str, from_commit: int
     return table_changes(state(from_commit), state(to_commit), "id", compare, ["split", "batch_id", "line_no"])
 
 
-def compact_training_rows(spark: SparkSession, warehouse: str) -> int:
-    """Write the current train and test rows as a snapshot commit; later reads
-    of the current tables start there. Returns the snapshot's commit number.
-
-    The snapshot takes the number of the last commit, so it never claims a
-    number a stream batch will use; reads from it also see that commit's own
-    rows, which resolve to the same newest row per id.
-    """
-    commit, version = catalog.last_commit(spark, warehouse, TRAINING_ROWS)
-    if commit == 0:
-        return 0
-    rows = _resolved_training_rows(spark, warehouse)
-    attempt = catalog.write_commit(rows, warehouse, TRAINING_ROWS, commit, partition_by=("split",))
-    catalog.record_commit(spark, warehouse, TRAINING_ROWS, commit, version, attempt=attempt, kind=catalog.SNAPSHOT)
-    return commit
-
-
 def train_test_split(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
     """Exact-size seeded split of the current records: (id, split)."""
     ids = _current(spark, data_dir).select(F.col("record_id").alias("id"))

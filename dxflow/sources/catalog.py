@@ -15,10 +15,6 @@ tables in a form where those are ordinary queries:
 - "Upsert by key" is resolved on read: the current table is the newest row
   per key over all committed partitions (see ``dxflow.operators.latest``),
   and an older state is the same query restricted to earlier commits.
-- Compaction writes the resolved rows as a ``snapshot`` commit; readers of
-  the current state start from the newest snapshot, so the work of a read
-  stays proportional to the table, not to its history. Earlier commits stay
-  in place for change and point-in-time queries.
 
 The ledger assumes one writer per table, which is how the jobs run.
 """
@@ -41,14 +37,10 @@ LEDGER_SCHEMA = StructType(
         StructField("data_version", LongType(), True),
         StructField("n_rows", LongType(), True),
         StructField("committed_at", TimestampType(), True),
-        StructField("kind", StringType(), True),
         StructField("load", StringType(), True),
     ]
 )
 
-APPEND = "append"
-SNAPSHOT = "snapshot"
-
 LEDGER = "_ledger"
 
 
@@ -121,11 +113,10 @@ def record_commit(
     attempt: str | None = None,
     n_rows: int | None = None,
     committed_at: dt.datetime | None = None,
-    kind: str = APPEND,
 ) -> None:
     """Append the ledger row that makes an attempt of a commit visible."""
     when = committed_at or dt.datetime.now(dt.timezone.utc)
-    _record(spark, root, [(table, int(commit), attempt, data_version, n_rows, when, kind, None)])
+    _record(spark, root, [(table, int(commit), attempt, data_version, n_rows, when, None)])
 
 
 def record_load(
@@ -134,7 +125,7 @@ def record_load(
     """Make everything that one load wrote visible at once: per table, the
     commit number and the attempt."""
     now = dt.datetime.now(dt.timezone.utc)
-    _record(spark, root, [(table, int(commit), attempt, data_version, None, now, APPEND, load) for table, (commit, attempt) in attempts.items()])
+    _record(spark, root, [(table, int(commit), attempt, data_version, None, now, load) for table, (commit, attempt) in attempts.items()])
 
 
 def _record(spark: SparkSession, root: str, rows: list[tuple]) -> None:
@@ -142,19 +133,12 @@ def _record(spark: SparkSession, root: str, rows: list[tuple]) -> None:
     spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LEDGER}")
 
 
-def committed(
-    spark: SparkSession, root: str, table: str, upto: int | None = None, from_snapshot: bool = False
-) -> DataFrame | None:
+def committed(spark: SparkSession, root: str, table: str, upto: int | None = None) -> DataFrame | None:
     """Rows of all committed partitions of ``table`` (optionally up to a commit
-    number, and with ``from_snapshot`` only from the newest snapshot on);
-    None when the table has no commit yet."""
+    number); None when the table has no commit yet."""
     entries = ledger(spark, root).where(F.col("table") == table)
     if upto is not None:
         entries = entries.where(F.col("commit") <= F.lit(int(upto)))
-    if from_snapshot:
-        base = entries.where(F.col("kind") == SNAPSHOT).agg(F.max("commit")).first()[0]
-        if base is not None:
-            entries = entries.where(F.col("commit") >= F.lit(int(base)))
     attempts = entries.where(F.col("attempt").isNotNull()).select("attempt")
     if attempts.isEmpty():
         return None

@@ -12,5 +12,5 @@ versioned table (``dxflow.sources.catalog``), recorded under the query's id and
 the micro-batch's number: a batch replayed after a failure finds its commit already recorded and
 writes nothing, and an attempt that never got recorded stays invisible, so
 the result is exactly once. The current table is the newest row per key
-over the committed batches (from the newest snapshot on).
+over the committed batches.
 """

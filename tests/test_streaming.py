@@ -132,31 +132,6 @@ def test_unrecorded_attempt_stays_invisible(spark, scratch_dir):
     assert catalog.committed(spark, scratch_dir, "t").count() == 1
 
 
-def test_compaction_keeps_the_current_tables(spark, odd_dir, scratch_dir):
-    from dxflow.plans import preparation
-
-    before = preparation.ingest_new_intake_batches(spark, odd_dir, warehouse=scratch_dir, batches_per_commit=3000)
-    rows_before = sorted(map(tuple, before.collect()), key=str)
-    snapshot = preparation.compact_training_rows(spark, scratch_dir)
-    after = preparation.current_training_rows(spark, scratch_dir)
-    assert sorted(map(tuple, after.collect()), key=str) == rows_before
-    again = preparation.ingest_new_intake_batches(spark, odd_dir, warehouse=scratch_dir)
-    assert sorted(map(tuple, again.collect()), key=str) == rows_before
-    assert snapshot >= 1
-
-
-def test_answer_log_compaction(spark, scratch_dir):
-    from dxflow.streaming.lifestyle import compact_answer_log, merge_batch
-
-    first = spark.createDataFrame([("r1", "Never", "Low", "No", _t(1), _t(1), "intake_form")], LIFESTYLE_UPDATES)
-    second = spark.createDataFrame([("r1", "Current", "Low", "No", _t(2), _t(3), "intake_form")], LIFESTYLE_UPDATES)
-    merge_batch(first, 0, scratch_dir)
-    assert compact_answer_log(spark, scratch_dir) == 1
-    merge_batch(second, 1, scratch_dir)  # the next stream batch still gets its own number
-    rows = feature_table(spark, scratch_dir).collect()
-    assert [(r["id"], r["smoking_status"]) for r in rows] == [("r1", "Current")]
-
-
 def test_scoring_stream_emits_each_request_once_across_restarts(spark, scratch_dir):
     from dxflow.config import LIFESTYLE_SCORE
     from dxflow.functions.lifestyle import FUNCTION_NAME, FUNCTION_SQL, register_lifestyle_function
