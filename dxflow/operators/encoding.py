@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 NULL_NAME = "nan"
+# Most category values that an encoder may hold, over all columns.
+MOST_VALUES = 1_000_000
 
 
 def vocabulary_table(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
@@ -44,11 +46,14 @@ def vocabulary_table(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
 def collect_vocabularies(vocab: DataFrame, categorical: Sequence[str]) -> dict[str, list[str | None]]:
     """The vocabulary table as {column: [values in encoding order]}.
 
-    Vocabularies are bounded by the number of distinct category values, the
-    state an encoder must hold anyway.
+    An encoder must hold them anyway. More than ``MOST_VALUES`` raise an error,
+    since such columns are hardly categories.
     """
+    rows = vocab.limit(MOST_VALUES + 1).collect()
+    if len(rows) > MOST_VALUES:
+        raise ValueError(f"the categorical columns have more than {MOST_VALUES} distinct values")
     out: dict[str, list[str | None]] = {c: [] for c in categorical}
-    for row in vocab.orderBy("column", "position").collect():
+    for row in sorted(rows, key=lambda r: (r["column"], r["position"])):
         out[row["column"]].append(row["value"])
     return out
 

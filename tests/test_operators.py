@@ -12,7 +12,7 @@ from dxflow.functions.labels import binarize_label
 from dxflow.functions.lifestyle import healthy_lifestyle_score, register_lifestyle_function
 from dxflow.functions.names import normalize_name
 from dxflow.functions.numbers import parse_numeric
-from dxflow.operators import metrics
+from dxflow.operators import encoding, metrics
 from dxflow.operators.changes import table_changes
 from dxflow.operators.keys import key_violations
 from dxflow.operators.lookup import feature_lookup
@@ -138,6 +138,15 @@ def test_binary_metrics_and_report(spark):
     assert (zero["precision"], zero["recall"], zero["f1"]) == (0.0, 0.0, 0.0)
 
 
+def test_vocabularies_are_ordered_and_bounded(spark, monkeypatch):
+    df = spark.createDataFrame([("b", None), ("a", "x"), (None, "x")], "p string, q string")
+    vocab = encoding.vocabulary_table(df, ["p", "q"])
+    assert encoding.collect_vocabularies(vocab, ["p", "q"]) == {"p": ["a", "b", None], "q": ["x", None]}
+    monkeypatch.setattr(encoding, "MOST_VALUES", 4)
+    with pytest.raises(ValueError, match="more than 4"):
+        encoding.collect_vocabularies(vocab, ["p", "q"])
+
+
 def test_exact_quartiles_match_sorted_positions(spark):
     values = {"a": [float((k * k) % 997) / 7 for k in range(1501)], "b": [5.0] * 900 + [float(k) for k in range(601)]}
     df = spark.createDataFrame([*zip(values["a"], values["b"], strict=True), (None, None)], "a double, b double").withColumn("c", F.lit(None).cast("double"))
