@@ -4,7 +4,8 @@ units were changed.
 Texts are reduced to templates: numbers, names and units become typed
 placeholders. Hashes of template windows are joined between benchmark and
 documents, and a match counts only where each changed value is changed in
-the same way throughout (the slots are consistent).
+the same way throughout (the slots are consistent). Windows are also joined by
+their own words, and a verbatim copy counts whatever it consists of.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ pounds ton tons ml l litre litres liter liters gallon gallons second seconds min
 week weeks month months year years percent dollar dollars cent cents euro euros degrees celsius fahrenheit
 """.split()
 
-_NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (101, 103, 107))
+_SLOTS = _NUMBER, _NAME, _UNIT = tuple(np.uint64(x) for x in (101, 103, 107))
 _KIND = np.zeros(256, dtype=np.uint8)  # 1 letter, 2 digit, 4 capital, 8 ends a sentence
 _KIND[48:58] = 2
 _KIND[65:91] = 1 | 4
@@ -78,7 +79,8 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class TemplateIndex:
-    """Template windows of a block of benchmark items, sorted by hash."""
+    """Windows of a block of benchmark items, sorted by hash: as templates, if
+    at most half of their words are slots, and as written."""
 
     lengths: list[int]
     keys: dict[int, np.ndarray]
@@ -104,8 +106,10 @@ class TemplateIndex:
             tokens.append(template_tokens)
             words.append(own)
             if length := min(WINDOW, len(own)):
-                keys = sequence_hashes(template_tokens, length)
-                found[length].append((keys, np.full(len(keys), item), np.arange(len(keys))))
+                keys, written = sequence_hashes(template_tokens, length), sequence_hashes(own, length)
+                slots = np.convolve(np.isin(template_tokens, _SLOTS), np.ones(length, dtype=np.int64), "valid")
+                general, exact = np.flatnonzero(2 * slots <= length), np.flatnonzero(written != keys)
+                found[length].append((np.concatenate([keys[general], written[exact]]), np.full(len(general) + len(exact), item), np.concatenate([general, exact])))
                 windows[item] = len(keys)
         columns = {length: [np.concatenate(part) for part in zip(*parts, strict=True)] for length, parts in found.items()}
         order = {length: np.argsort(c[0], kind="stable") for length, c in columns.items()}
@@ -114,39 +118,42 @@ class TemplateIndex:
 
     def matches(self, text: str | None) -> list[tuple[int, float]]:
         """Items found in the text, each with the share of its windows that
-        occur with consistent slots."""
+        occur verbatim or with consistent slots."""
         tokens, own = template(text)
-        hits: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        hits: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for length in self.lengths:
-            keys = sequence_hashes(tokens, length)
-            for place in np.flatnonzero(self.slots[length][(keys >> np.uint64(44)).astype(np.int64)]):
-                at = int(np.searchsorted(self.keys[length], keys[place]))
-                while at < len(self.keys[length]) and self.keys[length][at] == keys[place]:
-                    item, position = int(self.items[length][at]), int(self.positions[length][at])
-                    hits[item][int(place) - position].append(position)
-                    at += 1
+            for keys in (sequence_hashes(tokens, length), sequence_hashes(own, length)):
+                for place in np.flatnonzero(self.slots[length][(keys >> np.uint64(44)).astype(np.int64)]):
+                    at = int(np.searchsorted(self.keys[length], keys[place]))
+                    while at < len(self.keys[length]) and self.keys[length][at] == keys[place]:
+                        item, position = int(self.items[length][at]), int(self.positions[length][at])
+                        hits[item][int(place) - position].add(position)
+                        at += 1
         found = []
         for item, by_shift in hits.items():
             length = min(WINDOW, len(self.words[item]))
             good: set[int] = set()
             for shift, positions in by_shift.items():
-                good |= self._consistent(item, shift, positions, own, length)
+                good |= self._consistent(item, shift, sorted(positions), own, length)
             if len(good) >= MIN_SHARE * self.windows[item]:
                 found.append((self.ids[item], len(good) / int(self.windows[item])))
         return found
 
     def _consistent(self, item: int, shift: int, positions: list[int], own: np.ndarray, length: int) -> set[int]:
-        """Of the windows matched at one alignment, those whose slots keep to
-        one replacement per value. Windows that are mostly slots don't count."""
+        """Of the windows matched at one alignment, those that are verbatim or
+        whose slots keep to one replacement per value. Changed windows that are
+        mostly slots don't count."""
         chosen: dict[int, int] = {}
         good = set()
         for position in positions:
-            slots = [k for k in range(position, position + length) if self.tokens[item][k] in (_NUMBER, _NAME, _UNIT)]
+            slots = [k for k in range(position, position + length) if self.tokens[item][k] in _SLOTS]
             values = {int(self.words[item][k]): int(own[k + shift]) for k in slots}
             steady = all(chosen.get(a, b) == b for a, b in values.items()) and all(values[int(self.words[item][k])] == int(own[k + shift]) for k in slots)
             if steady and 2 * len(slots) <= length:
                 chosen |= values
                 good.add(position)
+            elif np.array_equal(self.words[item][position : position + length], own[position + shift : position + shift + length]):
+                good.add(position)
         return good
 
 
