@@ -1,10 +1,11 @@
 """Judge urls by rules and by the company their hosts keep.
 
-Rules name hosts (with their subdomains) and path prefixes. Hosts without a
-rule are judged by the link graph: trust flows from allowed hosts along their
-links, distrust flows from blocked hosts back to those that link to them
-(personalised PageRank on host edges). A host and its parent domain count as
-linked to each other.
+Rules name hosts (with their subdomains) and path prefixes. Pages without a
+rule are judged by the link graph: hosts with pages that a rule judges pass on
+trust, by their share of allowed pages, along their links, and distrust, by
+their share of blocked pages, back to the hosts that link to them (personalised
+PageRank on host edges). A host and its parent domain count as linked to each
+other.
 """
 
 from __future__ import annotations
@@ -23,7 +24,12 @@ RULES = (
     ("org", "/fr/", "allow"),
 )
 DAMPING = 0.85
-ROUNDS = 10
+# A page without a rule is blocked if, among the hosts that its host keeps company
+# with, the share of blocked pages exceeds that of allowed pages by more than this.
+BLOCK_ABOVE = 0.2
+# Scores have settled when none moves by more than this in STEPS steps.
+SETTLED = 0.001
+STEPS = 5
 LINK = r"""(?i)\bhref\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
@@ -63,46 +69,56 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.groupBy("host", "to").agg(F.sum("links").alias("links"))
 
 
-def propagated(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Trust and distrust of every host that a seed reaches. ``seeds`` has
-    ``host``, ``trust`` and ``distrust``, one row per host."""
+def propagated(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``score`` of every host that a seed reaches, from -1 (trusted) to 1
+    (distrusted). ``seeds`` has ``host`` and its shares of allowed and blocked
+    pages as ``trust`` and ``distrust``, one row per host.
+
+    A host's distrust is the mean of the seeds' shares, weighted by how much of
+    each seed reaches it; trust likewise. Steps are repeated until no further
+    host is reached and the scores have settled.
+    """
     edges = stored(edges, "host-edges")
     out = edges.groupBy("host").agg(F.sum("links").alias("out"))
     into = edges.groupBy("to").agg(F.sum("links").alias("into"))
     shares = edges.join(out, "host").join(into, "to")
-    forward = shares.select("host", "to", (F.col("links") / F.col("out")).alias("passes_trust"), F.lit(0.0).alias("passes_distrust"))
+    forward = shares.select("host", "to", (F.col("links") / F.col("out")).alias("ahead"), F.lit(0.0).alias("back"))
     backward = shares.select(F.col("to").alias("host"), F.col("host").alias("to"), F.lit(0.0), F.col("links") / F.col("into"))
-    arcs = stored(forward.union(backward).groupBy("host", "to").agg(F.sum("passes_trust").alias("passes_trust"), F.sum("passes_distrust").alias("passes_distrust")), "host-arcs")
-    seeds = stored(seeds, "host-seeds")
-    start = seeds.select("host", *[(F.col(c) * (1 - DAMPING)).alias(c) for c in ("trust", "distrust")])
-    state = start
-    for step in range(rounds):
-        moved = state.join(arcs, "host").select(
-            F.col("to").alias("host"),
-            (F.col("trust") * F.col("passes_trust") * DAMPING).alias("trust"),
-            (F.col("distrust") * F.col("passes_distrust") * DAMPING).alias("distrust"),
-        )
-        state = moved.union(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if step % 5 == 4:
-            state = stored(state, "host-trust")
-    return state
+    arcs = stored(forward.union(backward).groupBy("host", "to").agg(F.sum("ahead").alias("ahead"), F.sum("back").alias("back")), "host-arcs")
+    # What flows along the links and back, and the weight it comes with.
+    flows = {"trust": "ahead", "trust_weight": "ahead", "distrust": "back", "distrust_weight": "back"}
+    weighted = seeds.withColumns({"trust_weight": F.lit(1.0), "distrust_weight": F.lit(1.0)})
+    start = stored(weighted.select("host", *[(F.col(c) * (1 - DAMPING)).alias(c) for c in flows]), "host-seeds")
+    mean = lambda c: F.coalesce(F.try_divide(c, f"{c}_weight"), F.lit(0.0))
+    state = start.withColumn("score", mean("distrust") - mean("trust"))
+    while True:
+        moved = state
+        for _ in range(STEPS):
+            moved = moved.join(arcs, "host").select(F.col("to").alias("host"), *[(F.col(c) * F.col(way) * DAMPING).alias(c) for c, way in flows.items()])
+            moved = moved.union(start).groupBy("host").agg(*[F.sum(c).alias(c) for c in flows])
+        moved = stored(moved.withColumn("score", mean("distrust") - mean("trust")), "host-trust")
+        before = state.select("host", F.col("score").alias("before"))
+        # A host that was not reached before counts as moved.
+        unsettled = moved.join(before, "host", "left").where(F.col("before").isNull() | (F.abs(F.col("score") - F.col("before")) > SETTLED))
+        state = moved
+        if unsettled.isEmpty():
+            return state.select("host", "score")
 
 
 def judged(pages: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to pages with ``url`` and
     ``html``; columns of these names are replaced.
 
-    A fitting rule decides. Hosts most of whose pages a rule allows are trusted,
-    those most of whose pages a rule blocks are distrusted, and any other page
-    is blocked if more distrust than trust reaches its host. Urls without a host, and hosts that no seed reaches, are
-    allowed.
+    A fitting rule decides. Any other page is blocked if its host's score is
+    above ``BLOCK_ABOVE``. Urls without a host, and hosts that no host with
+    judged pages reaches, are allowed.
     """
     pages = pages.drop("host", "path", "rule", "verdict")
     located = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     ruled = located.withColumn("_rule", matching_rule(F.col("host"), F.col("path")))
-    share = lambda verdict: (2 * F.count_if(F.col("_rule.verdict") == verdict) > F.count("*")).cast("double")
+    share = lambda verdict: F.count_if(F.col("_rule.verdict") == verdict) / F.count("*")
     seeds = ruled.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust")).where("trust + distrust > 0")
-    scores = propagated(host_edges(located), seeds).where("distrust > trust").select("host", F.lit("block").alias("_score"))
+    scores = propagated(host_edges(located), seeds).where(F.col("score") > BLOCK_ABOVE).select("host", F.lit("block").alias("_score"))
     verdict = F.coalesce("_rule.verdict", "_score", F.lit("allow"))
     return ruled.join(scores, "host", "left").withColumns({"rule": F.col("_rule.name"), "verdict": verdict}).drop("_rule", "_score")
 
