@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from dxflow.llm.words import as_bytes, hash_words, sequence_hashes, spans
 
 WINDOW = 8
+# An item is found if this share of its windows is, or so many in a row (20 words).
 MIN_SHARE = 0.25
+MIN_RUN = 13
 BLOCK_ITEMS = 50_000
 MATCHES = "array<struct<item_id: long, share: double>>"
 
@@ -133,9 +135,13 @@ class TemplateIndex:
         for item, by_shift in hits.items():
             length = min(WINDOW, len(self.words[item]))
             good: set[int] = set()
+            in_a_row = False
             for shift, positions in by_shift.items():
-                good |= self._consistent(item, shift, sorted(positions), own, length)
-            if len(good) >= MIN_SHARE * self.windows[item]:
+                aligned = self._consistent(item, shift, sorted(positions), own, length)
+                order = np.array(sorted(aligned))
+                in_a_row |= bool(np.any(order[MIN_RUN - 1 :] - order[: max(0, len(order) - MIN_RUN + 1)] == MIN_RUN - 1))
+                good |= aligned
+            if in_a_row or len(good) >= MIN_SHARE * self.windows[item]:
                 found.append((self.ids[item], len(good) / int(self.windows[item])))
         return found
 
