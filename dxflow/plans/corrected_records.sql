@@ -6,7 +6,7 @@ WITH lines AS (
 ),
 ranked AS (
   SELECT *,
-         row_number() OVER (PARTITION BY record_id ORDER BY batch_id, line_no) AS r_first,
+         row_number() OVER (PARTITION BY record_id ORDER BY batch_id NULLS FIRST, line_no NULLS FIRST) AS r_first,
          row_number() OVER (PARTITION BY record_id ORDER BY batch_id DESC, line_no DESC) AS r_last,
          count(*) OVER (PARTITION BY record_id) AS n
   FROM lines

@@ -96,12 +96,18 @@ def current_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_with_versions(raw).select("record_id", *LINE_KEY, "ingested_at", "n_versions")
 
 
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values in the columns of ``keys`` occur there, null equal to null."""
+    wanted = keys.select(*[F.col(c).alias(f"_{c}") for c in keys.columns])
+    return rows.join(wanted, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys.columns], "left_semi")
+
+
 def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of rows equal in every column, with how many copies arrived. Only
     rows whose line key repeats are compared in full."""
     raw = _assessments(spark, data_dir)
     repeated = raw.groupBy(*LINE_KEY).count().where("count >= 2").select(*LINE_KEY)
-    groups = raw.join(repeated, LINE_KEY, "left_semi").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    groups = _with_keys(raw, repeated).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select(*LINE_KEY, "record_id", "copies")
 
 
@@ -126,7 +132,7 @@ def corrected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     outer_lines = versions.select("record_id", F.inline(F.array("_first", "_last")))
     version = F.struct(*[F.col(c) for c in LINE_KEY], *[_as_text(c).alias(c) for c in DATA_COLUMNS])
     ends = (
-        raw.join(outer_lines, ["record_id", *LINE_KEY], "left_semi")
+        _with_keys(raw, outer_lines)
         .groupBy("record_id")
         .agg(F.min(version).alias("first"), F.max(version).alias("last"))
     )

@@ -40,6 +40,17 @@ def test_matches_sql_on_tiny_scale(spark, tiny_dir, name):
     assert_same(JOBS[name](spark, tiny_dir), job_sql(name), tiny_dir)
 
 
+@pytest.mark.parametrize(("name", "count"), [("exact_duplicate_lines", 2), ("corrected_records", 2)])
+def test_lines_without_a_batch_or_number_are_compared_too(spark, scratch_dir, name, count):
+    schema = read_table(spark, os.path.join(data_root(), "sf0.001"), "assessments").schema
+    lines = [("a", None, 1, "Low"), ("a", None, 1, "Low"), ("a", 2, 1, "High"), ("b", 1, None, "Low"), ("b", 1, None, "Low"), ("b", 1, 5, "High")]
+    values = [{"record_id": r, "batch_id": b, "line_no": n, "stress_levels": v} for r, b, n, v in lines]
+    spark.createDataFrame([[v.get(f) for f in schema.names] for v in values], schema).write.parquet(f"{scratch_dir}/assessments.parquet")
+    found = JOBS[name](spark, scratch_dir)
+    assert found.count() == count
+    assert_same(found, job_sql(name), scratch_dir)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_distinct_counts_are_exact_when_small_and_close_when_large(spark, folder):
     path = os.path.join(data_root(), folder)
