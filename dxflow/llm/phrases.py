@@ -29,34 +29,54 @@ TOP = 2000
 COVERED_PERCENT = 50
 # Text whose suffixes one task sorts, and text that a task reads before it
 # adds up equal suffixes.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 BUFFER_BYTES = 8 << 20
 
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
+# Ends every word of a suffix, so that all suffixes that begin with the same words
+# follow each other in the order of their bytes. No word contains it.
+_END = b"\t"
+_SUFFIX_SCHEMA = "lang string, suffix binary, n long"
+
+
+def _codes(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Number of each word in the order of their bytes, and the words in order."""
+    coded = pc.dictionary_encode(words)
+    ended = pc.binary_join_element_wise(coded.dictionary, b"", _END)
+    order = pc.sort_indices(ended).to_numpy()
+    place = np.empty(len(order), dtype=np.int32)
+    place[order] = np.arange(len(order))
+    return place[coded.indices.to_numpy()], ended.take(pa.array(order))
 
 
 def _suffixes(lang: str, texts: list[bytes], longest: int) -> pa.Table:
-    """The distinct suffixes of the texts with their counts; words after the end
-    of a piece of text are null."""
+    """The distinct suffixes of the texts in order, with their counts."""
     pieces = pa.array(b"\n".join(texts).translate(_PLAIN).split(b"\n"), pa.binary())
     split = pc.split_pattern(pieces, b" ")
     piece = np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy())
-    coded = pc.dictionary_encode(split.flatten())
-    vocabulary, codes = coded.dictionary, coded.indices.to_numpy()
-    filled = pc.not_equal(vocabulary, b"").to_numpy(zero_copy_only=False)[codes] if len(codes) else np.zeros(0, bool)
-    piece, codes = piece[filled], codes[filled]
-    columns = {}
-    for k in range(longest):
-        word = np.full(len(codes), -1, dtype=np.int32)
+    words = split.flatten()
+    filled = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
+    codes, vocabulary = _codes(words.filter(pa.array(filled)))
+    piece = piece[filled]
+    columns = np.full((longest, len(codes)), -1, dtype=np.int32)
+    for k in range(min(longest, len(codes))):
         same = piece[k:] == piece[: len(piece) - k]
-        word[: len(same)][same] = codes[k:][same]
-        columns[f"w{k}"] = word
-    counted = pa.table(columns).group_by(list(columns)).aggregate([([], "count_all")])
-    out = {"lang": pa.repeat(lang, counted.num_rows)}
-    for name in columns:
-        at = counted[name].combine_chunks()
-        out[name] = vocabulary.take(pc.if_else(pc.less(at, 0), None, at))
-    return pa.table(out | {"n": counted["count_all"]})
+        columns[k, : len(same)][same] = codes[k:][same]
+    # As many words as fit are compared as one number.
+    bits = (len(vocabulary) + 1).bit_length()
+    packed = []
+    for k, column in enumerate(columns):
+        if k % (63 // bits) == 0:
+            packed.append(np.zeros(len(codes), dtype=np.int64))
+        packed[-1] = (packed[-1] << bits) + (column + 1)
+    order = np.lexsort(packed[::-1]) if len(packed) > 1 else np.argsort(packed[0])
+    new = np.ones(len(codes), dtype=bool)
+    new[1:] = np.any([key[order[1:]] != key[order[:-1]] for key in packed], axis=0)
+    first = np.flatnonzero(new)
+    columns = columns[:, order[first]]
+    ended = [vocabulary.take(pa.array(column, mask=column < 0)) for column in columns]
+    suffix = pc.binary_join_element_wise(*ended, b"", null_handling="skip")
+    return pa.table({"lang": pa.repeat(lang, len(first)), "suffix": suffix, "n": pa.array(np.diff(np.append(first, len(codes))))})
 
 
 def _read_suffixes(longest: int):
@@ -126,28 +146,23 @@ def equal_partitions(keys: list[np.ndarray], weights: np.ndarray, least: int) ->
         yield depth, order[begin], totals[end] - totals[begin]
 
 
-def _codes(column: pa.ChunkedArray) -> np.ndarray:
-    """Numbers in the order of the values' bytes; -1 for null."""
-    coded = pc.dictionary_encode(column.combine_chunks())
-    place = np.empty(len(coded.dictionary) + 1, dtype=np.int32)
-    place[pc.sort_indices(coded.dictionary).to_numpy()] = np.arange(len(coded.dictionary))
-    place[-1] = -1
-    return place[pc.fill_null(coded.indices, -1).to_numpy()]
-
-
 def _count_range(longest: int, least: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = list(batches)
         if not read:
             return
-        rows = pa.Table.from_batches(read)
-        names = ["lang", *[f"w{k}" for k in range(longest)]]
-        keys = [_codes(rows[name].cast(pa.binary())) for name in names]
+        rows = pa.Table.from_batches(read).combine_chunks()
+        split = pc.split_pattern(rows["suffix"].chunk(0), _END)
+        codes, _words = _codes(split.flatten())
+        begin, length = split.offsets.to_numpy()[:-1], pc.list_value_length(split).to_numpy() - 1
+        keys = [_codes(rows["lang"].chunk(0).cast(pa.binary()))[0]]
+        keys += [np.where(k < length, codes[np.minimum(begin + k, len(codes) - 1)], -1) for k in range(longest)]
         for depth, pointer, total in equal_partitions(keys, rows["n"].to_numpy(), least):
-            taken = rows.select(names).take(pa.array(pointer)).to_pydict()
-            phrases = [b" ".join(w for w in words if w is not None) for words in zip(*[taken[n] for n in names[1:depth]])] if depth > 1 else [b""] * len(pointer)
-            found = pa.table({"lang": pa.array(taken["lang"], pa.string()), "phrase": pa.array(phrases, pa.binary()), "words": pa.repeat(depth - 1, len(pointer)), "n": pa.array(total)})
-            yield from found.cast(pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("words", pa.int32()), ("n", pa.int64())])).to_batches()
+            found = rows.take(pa.array(pointer))
+            phrases = [b" ".join(suffix.split(_END)[: depth - 1]) for suffix in found["suffix"].to_pylist()]
+            words = pa.repeat(pa.scalar(depth - 1, pa.int32()), len(pointer))
+            columns = {"lang": found["lang"], "phrase": pa.array(phrases, pa.binary()), "words": words, "n": pa.array(total)}
+            yield from pa.table(columns).to_batches()
 
     return count
 
@@ -161,9 +176,8 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, r
     can take more."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    columns = [f"w{k}" for k in range(longest)]
-    schema = f"lang string, {', '.join(f'{c} binary' for c in columns)}, n long"
-    routed = texts.mapInArrow(_read_suffixes(longest), schema).repartitionByRange(int(size // range_bytes) + 1, "lang", *columns)
+    suffixes = texts.mapInArrow(_read_suffixes(longest), _SUFFIX_SCHEMA)
+    routed = suffixes.repartitionByRange(int(size // range_bytes) + 1, "lang", "suffix")
     parts = routed.mapInArrow(_count_range(longest, least), "lang string, phrase binary, words int, n long")
     whole = parts.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("n").alias("n"))
     return whole.where(F.col("n") >= least)
