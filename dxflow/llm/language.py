@@ -178,8 +178,13 @@ def fit_on_folds(docs: DataFrame, folds: int = 3, held_out: int = 1, per_languag
     held-out fold, those with the smallest id hashes. Texts without an id or a
     language and texts longer than ``max_chars`` are left out."""
     usable = docs.where((fold(F.col("doc_id"), folds) != held_out) & F.col("lang").isNotNull() & (F.length("text") <= max_chars))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # Ids are ranked without their texts.
+    places = usable.select("lang", "doc_id", F.row_number().over(order).alias("place"))
+    chosen = places.where(F.col("place") <= per_language).select("lang", "doc_id").distinct()
+    texts = usable.select("lang", "doc_id", "text").join(F.broadcast(chosen), ["lang", "doc_id"])
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    rows = usable.select("lang", "text", F.row_number().over(order).alias("place")).where(F.col("place") <= per_language).collect()
+    rows = texts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).collect()
     return fit([row.text for row in rows], [row.lang for row in rows])
 
 
