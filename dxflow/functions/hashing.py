@@ -21,6 +21,11 @@ def hash_prefix_value(hex_hash: Column, digits: int = 8) -> Column:
     return F.conv(F.substring(hex_hash, 1, digits), 16, 10).cast("long")
 
 
+def hash_fold(record_id: Column, folds: int) -> Column:
+    """One of ``folds`` numbers from 0, by the id alone and apart from any split."""
+    return hash_prefix_value(F.md5(F.concat(F.lit("fold:"), record_id))) % folds
+
+
 def in_threshold_test(record_id: Column, test_size: float, seed: int) -> Column:
     """True when the first 8 hex digits of the split hash, read as an unsigned
     32-bit integer, fall below ``test_size * 2^32``.

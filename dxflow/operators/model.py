@@ -129,8 +129,19 @@ def fit_logistic(
 
     Raises ``SingleClassLabel`` when only one label value is present.
     """
-    p = solver_params(params)
-    spark = train.sparkSession
+    return fit_each(train, categorical, numeric, label, [params])[0]
+
+
+def fit_each(
+    train: DataFrame,
+    categorical: Sequence[str],
+    numeric: Sequence[str],
+    label: str,
+    settings: Sequence[dict | None],
+) -> list[FittedModel]:
+    """One model for each of the solver ``settings``, as ``fit_logistic`` gives it.
+    The rows are read, counted and encoded once for all of them."""
+    settings = [solver_params(params) for params in settings]
     rows = train.where(complete_rows(train, numeric)).select(*categorical, *numeric, F.col(label).cast("double").alias("_label"))
     # The fitting rows are read three times (vocabulary, encoding, counts);
     # keep them once instead of re-running the plan that produced them.
@@ -147,29 +158,35 @@ def fit_logistic(
         parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
         encoded = encoder.transform(rows).select("features", "_label").repartition(parts)
         encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-        lr = LogisticRegression(
-            featuresCol="features",
-            labelCol="_label",
-            predictionCol="_prediction",
-            probabilityCol="_probability",
-            rawPredictionCol="_raw",
-            regParam=1.0 / (p["C"] * n),
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=p["fit_intercept"],
-            maxIter=p["max_iter"],
-            tol=p["tol"],
-            threshold=0.5,
-        )
         # Each solver iteration is one pass over the cached, encoded rows.
         try:
-            classifier = lr.fit(encoded)
+            classifiers = [_solver(p, n).fit(encoded) for p in settings]
         finally:
             encoded.unpersist()
     finally:
         rows.unpersist()
-    pipeline = PipelineModel(stages=[*encoder.stages, classifier])
-    return FittedModel(pipeline, design_names(vocab, categorical, numeric), list(categorical), list(numeric), label, n)
+    names = design_names(vocab, categorical, numeric)
+    return [
+        FittedModel(PipelineModel(stages=[*encoder.stages, classifier]), names, list(categorical), list(numeric), label, n)
+        for classifier in classifiers
+    ]
+
+
+def _solver(p: dict, n: int) -> LogisticRegression:
+    return LogisticRegression(
+        featuresCol="features",
+        labelCol="_label",
+        predictionCol="_prediction",
+        probabilityCol="_probability",
+        rawPredictionCol="_raw",
+        regParam=1.0 / (p["C"] * n),
+        elasticNetParam=0.0,
+        standardization=False,
+        fitIntercept=p["fit_intercept"],
+        maxIter=p["max_iter"],
+        tol=p["tol"],
+        threshold=0.5,
+    )
 
 
 def predict(model: FittedModel, df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:

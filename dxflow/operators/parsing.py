@@ -37,15 +37,9 @@ def numeric_types(df: DataFrame, columns: Sequence[str] = NUMERIC) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
-def decide_numeric_types(df: DataFrame, columns: Sequence[str] = NUMERIC) -> dict[str, str]:
-    """The ``numeric_types`` decision as a dict; collects one row per column."""
-    return {r["column"]: r["type"] for r in numeric_types(df, columns).collect()}
-
-
-def parsed_numeric(column: str, kind: str):
-    """Parse one raw numeric column to the decided type, keeping its name."""
-    expr = parse_integer(F.col(column)) if kind == "long" else parse_numeric(F.col(column))
-    return expr.alias(column)
+def decide_numeric_types(df: DataFrame, columns: Sequence[str] = NUMERIC) -> dict[str, dict]:
+    """The ``numeric_types`` of each column as ``{"type": ..., "n_missing": ...}``."""
+    return {r["column"]: {"type": r["type"], "n_missing": r["n_missing"]} for r in numeric_types(df, columns).collect()}
 
 
 def bad_number_cells(df: DataFrame, columns: Sequence[str] = NUMERIC, keep: Sequence[str] = ()) -> DataFrame:

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from dxflow.config import CATEGORICAL, NUMERIC, SEED, TARGET, TEST_SIZE
 from dxflow.functions.labels import binarize_label
+from dxflow.functions.numbers import parse_numeric
 from dxflow.operators.latest import current_lines
-from dxflow.operators.parsing import decide_numeric_types, parsed_numeric
 from dxflow.operators.splits import exact_split, threshold_split
 
 PREPARED_COLUMNS = ["id", *CATEGORICAL, *NUMERIC, TARGET]
 
 
-def typed_rows(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+def typed_rows(rows: DataFrame) -> DataFrame:
     """Intake rows to model rows: id from record_id, categoricals as given,
-    numerics parsed to the decided types and the label binarized. The
-    bookkeeping columns ``batch_id`` and ``line_no`` are kept."""
+    numerics parsed to doubles, a type that no later load can invalidate, and the
+    label binarized. The bookkeeping columns ``batch_id`` and ``line_no`` are kept."""
     return rows.select(
         F.col("record_id").alias("id"),
         *CATEGORICAL,
-        *[parsed_numeric(c, types.get(c, "double")) for c in NUMERIC],
+        *[parse_numeric(F.col(c)).alias(c) for c in NUMERIC],
         binarize_label(F.col(TARGET)).alias(TARGET),
         "batch_id",
         "line_no",
@@ -33,18 +33,13 @@ def prepared_rows(
     test_size: float = TEST_SIZE,
     seed: int = SEED,
     stable: bool = False,
-    types: dict[str, str] | None = None,
 ) -> DataFrame:
     """One prepared row per current record with a ``split`` column.
 
     ``stable=False`` gives the exact-size split; ``stable=True`` the
-    append-stable threshold split. Numeric types are decided on the current
-    rows unless given.
+    append-stable threshold split.
     """
-    current = current_lines(assessments)
-    if types is None:
-        types = decide_numeric_types(current, NUMERIC)
-    rows = typed_rows(current, types)
+    rows = typed_rows(current_lines(assessments))
     if stable:
         return threshold_split(rows, test_size, seed)
     return exact_split(rows, test_size, seed)

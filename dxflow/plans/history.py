@@ -152,7 +152,7 @@ def register_model_version(
     registration.
     """
     root = warehouse or job_dir(spark, "register_model_version")
-    runs = all_runs(spark, data_dir)
+    runs = all_runs(spark, data_dir, root)
     registry = registry_view(spark, data_dir, root)
     if model_name is None:
         newest = registry.orderBy(F.col("registered_at").desc(), F.col("run_id")).limit(1).collect()

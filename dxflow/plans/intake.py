@@ -11,7 +11,7 @@ from dxflow.functions.names import normalize_name
 from dxflow.functions.numbers import parse_numeric
 from dxflow.operators.dates import utc_date
 from dxflow.operators.latest import current_with_versions, LINE_KEY
-from dxflow.operators.parsing import bad_number_cells, numeric_types, parsed_numeric, decide_numeric_types
+from dxflow.operators.parsing import bad_number_cells, decide_numeric_types, numeric_types
 from dxflow.operators.row_ids import dense_row_ids
 from dxflow.session import job_dir
 from dxflow.sources.tables import read_table
@@ -65,15 +65,17 @@ def assign_dense_row_ids(spark: SparkSession, data_dir: str, start: int = 0) ->
 
 def preprocess_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning step on every intake row, copies included: numerics parsed
-    to the decided types, categoricals kept as given, the label binarized and
-    a positional id added. No row is dropped and nothing is imputed."""
+    to doubles, categoricals kept as given, the label binarized and a positional id
+    added. No row is dropped and nothing is imputed. The metadata of each numeric
+    column tells the ``type`` it would have by itself and how many values are missing
+    (``n_missing``), as in ``numeric_column_types``."""
     raw = _assessments(spark, data_dir)
     types = decide_numeric_types(raw, NUMERIC)
     with_ids = dense_row_ids(raw.select(*LINE_KEY, *CATEGORICAL, *NUMERIC, TARGET), LINE_KEY, start=0)
     return with_ids.select(
         F.col("row_id").cast("string").alias("id"),
         *CATEGORICAL,
-        *[parsed_numeric(c, types[c]) for c in NUMERIC],
+        *[parse_numeric(F.col(c)).alias(c, metadata=types[c]) for c in NUMERIC],
         binarize_label(F.col(TARGET)).alias(TARGET),
     )
 

@@ -1,22 +1,27 @@
 """How well trained and deployed models do: against diagnoses confirmed later, at
-each share of patients that can be followed up, and when a run is repeated."""
+each share of patients that can be followed up, and when a run is repeated; and
+whether what they are asked still looks like what they learned from."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dxflow.config import CATEGORICAL, NUMERIC, TARGET
+from dxflow.config import CATEGORICAL, LIFESTYLE, NUMERIC, TARGET
 from dxflow.functions.labels import binarize_label
 from dxflow.operators.dates import utc_date
+from dxflow.operators.drift import category_distance, cells, differs, numeric_distance
 from dxflow.operators.latest import latest_by
 from dxflow.operators.metrics import confusion_counts, with_binary_metrics
-from dxflow.operators.model import PROBABILITY, fit_logistic
+from dxflow.operators.model import PROBABILITY, complete_rows, fit_logistic
 from dxflow.operators.row_ids import dense_row_ids
+from dxflow.plans.features import lookup_tables, merge_lifestyle_updates
 from dxflow.plans.history import all_runs, newest_run
 from dxflow.plans.preparation import run_rows
-from dxflow.plans.scoring import score_requests_batch
+from dxflow.plans.scoring import latest_lookup_run, load_lookup_model, score_requests_batch, score_with_spec
 from dxflow.plans.training import EXPERIMENT, evaluate, scored_test_rows
 from dxflow.session import job_dir
 from dxflow.sources.tables import read_table
@@ -118,3 +123,55 @@ def reproduce_recorded_run(
     return spark.createDataFrame(
         [(run["run_id"], name, recorded.get(name), again[name], model.n_fit, again["n_test"]) for name in names], schema
     )
+
+
+def score_drift_by_channel(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Per channel, week (its Monday, UTC) and model input, how far the scoring requests
+    are from the rows that the registered lookup model was fitted on, and how far their
+    share of positive predictions is."""
+    root = warehouse or job_dir(spark, "score_drift_by_channel")
+    run = latest_lookup_run(spark, data_dir, root)
+    model, spec = load_lookup_model(spark, run["model_path"])
+    merge_lifestyle_updates(spark, data_dir, root)
+    tables = lookup_tables(spark, root)
+    out = f"{root}/drift/{uuid.uuid4().hex}"
+
+    def scored(rows: DataFrame, name: str, by: list[str]) -> DataFrame:
+        """Both sides are read several times, so they are scored once and kept."""
+        found = score_with_spec(spark, rows, model, spec, tables, keep=[*by, *NUMERIC, *CATEGORICAL])
+        found.drop(PROBABILITY).write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    fitted = run_rows(spark, data_dir, run["data_version"], run["params"]).where("split = 'train'")
+    fitted = scored(fitted.where(complete_rows(fitted, NUMERIC)).drop(*LIFESTYLE), "fitted", [])
+    requests = read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"])
+    week = F.trunc(utc_date(F.col("requested_at")), "week")
+    requests = requests.withColumn("id", F.col("record_id")).withColumn("week", week)
+    return drift(scored(requests, "requests", ["channel", "week"]), fitted, ["channel", "week"])
+
+
+def drift(scored: DataFrame, fitted: DataFrame, by: list[str]) -> DataFrame:
+    """The drift of each group of scored rows from the fitted ones, for every model
+    input; both carry the inputs and a prediction. A difference is flagged when chance
+    explains it in fewer than about 1 of 100 cases. Measures without values are null."""
+    numeric = numeric_distance(cells(scored, NUMERIC, "double", by), cells(fitted, NUMERIC, "double"), by)
+    categorical = category_distance(cells(scored, CATEGORICAL, "string", by), cells(fitted, CATEGORICAL, "string"), by)
+    whole = fitted.agg(F.count(F.lit(1)).alias("m"), F.avg("prediction").alias("train_positive_rate")).first()
+    m, train_rate = F.lit(whole["m"]), F.lit(whole["train_positive_rate"]).cast("double")
+    rates = scored.groupBy(*by).agg(F.avg("prediction").alias("positive_rate"), F.count("prediction").alias("n_predicted"))
+    features = F.explode(F.array(*[F.lit(c) for c in [*NUMERIC, *CATEGORICAL]])).alias("feature")
+    n_predicted = F.when(F.col("n_predicted") > 0, F.col("n_predicted"))
+    return (
+        rates.select("*", features)
+        .join(numeric.unionByName(categorical), [*by, "feature"], "left")
+        .select(
+            *by,
+            "feature",
+            F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"),
+            "distance",
+            differs(F.col("distance"), F.col("n_values"), m).alias("input_drifted"),
+            "positive_rate",
+            train_rate.alias("train_positive_rate"),
+            differs(F.abs(F.col("positive_rate") - train_rate), n_predicted, m).alias("rate_drifted"),
+        )
+    )

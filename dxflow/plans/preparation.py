@@ -10,6 +10,7 @@ from dxflow.config import CATEGORICAL, LIFESTYLE, NUMERIC, SEED, TARGET, TEST_SI
 from dxflow.functions.labels import binarize_label
 from dxflow.functions.lifestyle import healthy_lifestyle_score as lifestyle_score
 from dxflow.operators.latest import current_lines, latest_by
+from dxflow.operators.parsing import numeric_types
 from dxflow.operators.preparation import PREPARED_COLUMNS, load_time_column, prepared_rows, typed_rows
 from dxflow.operators.splits import exact_split, seeded_sample, threshold_split as stable_split
 from dxflow.plans.history import all_runs, newest_run
@@ -21,7 +22,8 @@ TRAINING_ROWS = "training_rows"
 LOADED_BATCHES = "loaded_batches"
 # Value of a run's ``split`` parameter when it was fitted on the exact-size split.
 EXACT_SPLIT = "exact"
-ALL_DOUBLE = {c: "double" for c in NUMERIC}
+# Table with the type that each numeric column of a load would have by itself.
+COLUMN_TYPES = "column_types"
 
 
 def _assessments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +39,9 @@ def prepared_table(
     data_dir: str,
     test_size: float = TEST_SIZE,
     seed: int = SEED,
-    types: dict[str, str] | None = None,
 ) -> DataFrame:
-    """The rows ``prepare_training_tables`` writes, without the load time.
-
-    ``types`` fixes the numeric column types instead of deciding them from
-    the data (model fitting reads numerics as doubles either way).
-    """
-    return prepared_rows(_assessments(spark, data_dir), test_size, seed, types=types).select(*PREPARED_COLUMNS, "split")
+    """The rows ``prepare_training_tables`` writes, without the load time."""
+    return prepared_rows(_assessments(spark, data_dir), test_size, seed).select(*PREPARED_COLUMNS, "split")
 
 
 def train_set(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -86,7 +83,8 @@ def prepare_training_tables(
     The load is refused when any of its batch ids was loaded before. The
     batch-id high-water mark is recorded as the data version of the commit,
     and every commit stays readable, which is what row-change queries
-    (``assessment_table_changes``) compare. Returns the committed rows.
+    (``assessment_table_changes``) compare. The type that each numeric column would
+    have by itself goes to the ``column_types`` table. Returns the committed rows.
     """
     root = warehouse or job_dir(spark, "prepare_training_tables")
     raw = _assessments(spark, data_dir)
@@ -94,10 +92,12 @@ def prepare_training_tables(
     high_water = raw.agg(F.max("batch_id")).first()[0]
     commit, _ = catalog.last_commit(spark, root, TRAINING_ROWS)
     commit += 1
-    rows = prepared_rows(raw, test_size, seed, types=ALL_DOUBLE).withColumn("update_timestamp_utc", load_time_column(load_time))
+    rows = prepared_rows(raw, test_size, seed).withColumn("update_timestamp_utc", load_time_column(load_time))
     rows_attempt = catalog.write_commit(rows, root, TRAINING_ROWS, commit, partition_by=("split",))
     batches_attempt = catalog.write_commit(raw.select("batch_id").distinct(), root, LOADED_BATCHES, commit)
-    catalog.record_load(spark, root, {TRAINING_ROWS: (commit, rows_attempt), LOADED_BATCHES: (commit, batches_attempt)}, high_water)
+    types_attempt = catalog.write_commit(numeric_types(raw), root, COLUMN_TYPES, commit)
+    attempts = {TRAINING_ROWS: rows_attempt, LOADED_BATCHES: batches_attempt, COLUMN_TYPES: types_attempt}
+    catalog.record_load(spark, root, {table: (commit, attempt) for table, attempt in attempts.items()}, high_water)
     written = catalog.committed(spark, root, TRAINING_ROWS).where(F.col("commit") == commit)
     return written.select(*PREPARED_COLUMNS, "split", "update_timestamp_utc")
 
@@ -144,7 +144,7 @@ def ingest_new_intake_batches(
             incoming = incoming.where(F.col("batch_id").isin(chunk))
         elif loaded is not None:
             incoming = incoming.join(loaded.select("batch_id"), "batch_id", "left_anti")
-        rows = stable_split(typed_rows(current_lines(incoming), ALL_DOUBLE), test_size, seed)
+        rows = stable_split(typed_rows(current_lines(incoming)), test_size, seed)
         rows = rows.withColumn("update_timestamp_utc", load_time_column(load_time))
         rows_attempt = catalog.write_commit(rows, root, TRAINING_ROWS, commit, partition_by=("split",))
         batches_attempt = catalog.write_commit(incoming.select("batch_id").distinct(), root, LOADED_BATCHES, commit)
@@ -306,7 +306,7 @@ def run_rows(
     that the split was exact."""
     known = _assessments(spark, data_dir).where(F.col("batch_id") <= F.lit(int(data_version or 0)))
     exact = (params or {}).get("split") == EXACT_SPLIT
-    return prepared_rows(known, test_size, seed, stable=not exact, types=ALL_DOUBLE)
+    return prepared_rows(known, test_size, seed, stable=not exact)
 
 
 def healthy_lifestyle_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import uuid
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dxflow.config import CATEGORICAL, LIFESTYLE, LIFESTYLE_SCORE, NUMERIC
@@ -38,8 +38,8 @@ def score_with_spec(spark: SparkSession, rows: DataFrame, model: FittedModel, sp
     return predict(model, featured, keep=keep)
 
 
-def latest_lookup_model(spark: SparkSession, data_dir: str, warehouse: str) -> tuple[FittedModel, TrainingSetSpec]:
-    """Load the version that the ``latest-model`` alias resolves to under
+def latest_lookup_run(spark: SparkSession, data_dir: str, warehouse: str) -> Row:
+    """The run whose model the ``latest-model`` alias resolves to under
     ``warehouse``; a model is trained only where there is none yet."""
     from dxflow.operators.runs import resolve_alias
 
@@ -48,13 +48,19 @@ def latest_lookup_model(spark: SparkSession, data_dir: str, warehouse: str) -> t
         if runs is None:
             return None
         found = resolve_alias(registry_view(spark, data_dir, warehouse), runs.drop("commit"))
-        return found.where((F.col("model_name") == MODEL_NAMES["lookup"]) & F.col("model_path").isNotNull()).first()
+        found = found.where((F.col("model_name") == MODEL_NAMES["lookup"]) & F.col("model_path").isNotNull())
+        return runs.join(found.select("run_id"), "run_id", "left_semi").first()
 
-    resolved = registered()
-    if resolved is None:
+    run = registered()
+    if run is None:
         train_lookup_classifier(spark, data_dir, warehouse=warehouse)
-        resolved = registered()
-    return load_lookup_model(spark, resolved["model_path"])
+        run = registered()
+    return run
+
+
+def latest_lookup_model(spark: SparkSession, data_dir: str, warehouse: str) -> tuple[FittedModel, TrainingSetSpec]:
+    """Load the model of ``latest_lookup_run``."""
+    return load_lookup_model(spark, latest_lookup_run(spark, data_dir, warehouse)["model_path"])
 
 
 def score_batch(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ from dxflow.operators.model import FittedModel, complete_rows, fit_logistic, pre
 from dxflow.operators.profile import profile
 from dxflow.plans.features import MERGED_TABLE, merge_lifestyle_updates
 from dxflow.plans.history import registry_view, schema_check, spark_type_name
-from dxflow.plans.preparation import ALL_DOUBLE, EXACT_SPLIT, prepared_table
+from dxflow.plans.preparation import EXACT_SPLIT, prepared_table
 from dxflow.session import job_dir
 from dxflow.sources import catalog
 from dxflow.sources.tables import MODEL_REGISTRATIONS, RUNS, read_table
@@ -53,8 +53,7 @@ LOOKUP_NUMERIC = [*NUMERIC, LIFESTYLE_SCORE]
 
 
 def _prepared(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
-    # Numerics enter the model as doubles, so no type decision pass is needed.
-    return prepared_table(spark, data_dir, test_size, seed, types=ALL_DOUBLE)
+    return prepared_table(spark, data_dir, test_size, seed)
 
 
 def _fitting_rows(prepared: DataFrame) -> DataFrame:
@@ -158,17 +157,25 @@ RESULT_SCHEMA = (
 )
 
 
-def _train_and_record(spark, data_dir, warehouse, kind, model, test, params, spec=None, tags=None) -> tuple[dict, str]:
-    """Evaluate on ``test``, record the run (saving the model) with the caller's
-    ``tags`` and register a version; returns the metrics row and the run id."""
+def _evaluate_and_record(
+    spark, data_dir, warehouse, kind, model, test, params, spec=None, tags=None, split=EXACT_SPLIT, data_version=None
+) -> tuple[dict, str]:
+    """Evaluate on ``test`` and record the run (saving the model) with the caller's
+    ``tags``; returns the metrics row and the run id."""
     started = dt.datetime.now(dt.timezone.utc)
     result = evaluate(model, test).first().asDict()
     result["n_train"] = model.n_fit
+    version = _data_version(spark, data_dir) if data_version is None else data_version
     run = record_run(
-        spark, warehouse, model, result, _data_version(spark, data_dir), {**params, "split": EXACT_SPLIT},
+        spark, warehouse, model, result, version, {**params, "split": split},
         experiment=f"{EXPERIMENT}-{kind}", tags={"model_type": kind, **(tags or {})}, started=started, spec=spec,
     )
-    run_id = run.first()["run_id"]
+    return result, run.first()["run_id"]
+
+
+def _train_and_record(spark, data_dir, warehouse, kind, model, test, params, spec=None, tags=None) -> tuple[dict, str]:
+    """``_evaluate_and_record``, then register the run as the next version."""
+    result, run_id = _evaluate_and_record(spark, data_dir, warehouse, kind, model, test, params, spec, tags)
     register(spark, data_dir, warehouse, MODEL_NAMES[kind], run_id)
     return result, run_id
 

@@ -11,7 +11,7 @@ from dxflow.operators.latest import current_lines
 from dxflow.operators.parsing import bad_number_cells
 from dxflow.operators.preparation import load_time_column, typed_rows
 from dxflow.operators.splits import threshold_split
-from dxflow.plans.preparation import ALL_DOUBLE, TRAINING_ROWS, current_training_rows
+from dxflow.plans.preparation import TRAINING_ROWS, current_training_rows
 from dxflow.sources import catalog
 from dxflow.sources.tables import ASSESSMENTS
 
@@ -34,7 +34,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, warehouse: str, test_size: flo
             return
         cells = bad_number_cells(batch.select("batch_id", "line_no", "record_id", *NUMERIC).distinct(), NUMERIC, keep=["batch_id", "line_no", "record_id"])
         held = catalog.write_commit(cells, warehouse, QUARANTINE, commit)
-        rows = threshold_split(typed_rows(current_lines(batch), ALL_DOUBLE), test_size, seed)
+        rows = threshold_split(typed_rows(current_lines(batch)), test_size, seed)
         rows = rows.withColumn("update_timestamp_utc", load_time_column(None))
         attempt = catalog.write_commit(rows, warehouse, TRAINING_ROWS, commit, partition_by=("split",))
         written = {QUARANTINE: (commit, held), TRAINING_ROWS: (commit, attempt)}

@@ -51,7 +51,7 @@ def test_a_recorded_run_is_found_by_its_tags_and_can_be_repeated(spark, tiny_dir
     run = history.newest_tagged_run(
         spark, tiny_dir, f"{training.EXPERIMENT}-basic", tag_value="trial", warehouse=scratch_dir
     ).first()
-    fitted = preparation.prepared_table(spark, tiny_dir, types=preparation.ALL_DOUBLE).where("split = 'train'").drop("split")
+    fitted = preparation.prepared_table(spark, tiny_dir).where("split = 'train'").drop("split")
     again = preparation.reload_run_training_data(spark, tiny_dir, run.run_id, warehouse=scratch_dir)
     assert again.exceptAll(fitted).count() == fitted.exceptAll(again).count() == 0
     for row in monitoring.reproduce_recorded_run(spark, tiny_dir, run.run_id, warehouse=scratch_dir).collect():

@@ -71,4 +71,4 @@ def test_numbers_end_where_the_text_ends(spark):
     rows = spark.createDataFrame([("72\r",), ("72\n",), (" 72 ",)], "x string")
     assert [r[0] for r in rows.select(parse_numeric(F.col("x"))).collect()] == [None, None, 72.0]
     large = spark.createDataFrame([("123456789012345678901234567890",), ("1",)], "x string")
-    assert decide_numeric_types(large, ["x"]) == {"x": "double"}
+    assert decide_numeric_types(large, ["x"])["x"]["type"] == "double"

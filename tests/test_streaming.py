@@ -10,7 +10,7 @@ import os
 
 from dxflow.config import CATEGORICAL, TARGET
 from dxflow.plans.features import current_lifestyle
-from dxflow.plans.preparation import ALL_DOUBLE, current_training_rows
+from dxflow.plans.preparation import current_training_rows
 from dxflow.operators.latest import current_lines
 from dxflow.operators.preparation import typed_rows
 from dxflow.operators.splits import threshold_split
@@ -100,7 +100,7 @@ def test_intake_stream_keeps_newest_version_per_record(spark, scratch_dir):
 
     streamed = current_training_rows(spark, scratch_dir + "/wh").drop("update_timestamp_utc")
     all_rows = spark.createDataFrame(early + late, ASSESSMENTS)
-    batch = threshold_split(typed_rows(current_lines(all_rows), ALL_DOUBLE), 0.2, 42).select(*streamed.columns)
+    batch = threshold_split(typed_rows(current_lines(all_rows)), 0.2, 42).select(*streamed.columns)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     got = {r["id"]: r for r in streamed.collect()}
     assert got["A1"]["age"] == 71.0 and got["A1"]["batch_id"] == 200
