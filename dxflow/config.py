@@ -1,9 +1,18 @@
 """Column roles of the intake data and the fixed values the flow relies on.
 
 Operators take column names as arguments; these lists are the defaults the
-jobs in ``dxflow.plans`` pass in.
+jobs in ``dxflow.plans`` pass in. ``model_settings`` reads the roles and the solver
+settings of a model from a file instead.
 """
 
+from __future__ import annotations
+
+import tomllib
+from dataclasses import dataclass
+from importlib import resources
+
+from pyspark.sql import SparkSession
+
 # Numeric model inputs, in configured order.
 NUMERIC = ["age", "education_level", "bmi", "cognitive_test_score"]
 
@@ -58,3 +67,30 @@ MAX_ITER = 10000
 
 # Alias that scoring resolves to the newest registered model version.
 LATEST_ALIAS = "latest-model"
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """Columns that a model reads, and the parameters of its solver."""
+
+    numeric: list[str]
+    categorical: list[str]
+    solver: dict[str, float]
+
+
+def model_settings(spark: SparkSession, path: str | None = None) -> ModelSettings:
+    """Settings from a TOML file, which Spark reads, so it may lie on shared storage.
+    Without a path, those of ``model.toml`` in this package. Columns without a role
+    are not read by the model; a column with two roles is an error."""
+    if path is None:
+        text = resources.files("dxflow").joinpath("model.toml").read_text(encoding="utf-8")
+    else:
+        text = spark.read.text(path, wholetext=True).first()[0]
+    read = tomllib.loads(text)
+    columns = read["columns"]
+    settings = ModelSettings(columns["numeric"], columns["categorical"], read.get("solver", {}))
+    names = [*settings.numeric, *settings.categorical]
+    repeated = sorted({name for name in names if names.count(name) > 1})
+    if repeated:
+        raise ValueError(f"columns with more than one role: {repeated}")
+    return settings

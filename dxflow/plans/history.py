@@ -140,16 +140,17 @@ def register_model_version(
     run_id: str | None = None,
     registered_at: dt.datetime | None = None,
     warehouse: str | None = None,
+    tags: dict[str, str] | None = None,
 ) -> DataFrame:
     """Register a finished run as the next version of a model and move the
     ``latest-model`` alias to it.
 
     The run must exist and be FINISHED, otherwise nothing is appended and
-    ``ValueError`` is raised. The new row is appended to the registry table
-    kept under ``warehouse`` (registrations from ``data_dir`` plus those
-    appended by earlier calls). Defaults: the model name of the newest
-    registration, the newest finished run, and one second after the newest
-    registration.
+    ``ValueError`` is raised. The new row is appended, with the caller's ``tags``,
+    to the registry table kept under ``warehouse`` (registrations from ``data_dir``
+    plus those appended by earlier calls). Defaults: the model name of the newest
+    registration, the newest finished run, and now, but at least a second after the
+    newest registration.
     """
     root = warehouse or job_dir(spark, "register_model_version")
     runs = all_runs(spark, data_dir, root)
@@ -171,15 +172,14 @@ def register_model_version(
     if status[0]["status"] != "FINISHED":
         raise ValueError(f"run {run_id!r} is {status[0]['status']}, not FINISHED")
     stats = registry.agg(
-        F.max("registered_at").alias("last"), F.count_if(F.col("model_name") == F.lit(model_name)).alias("n")
+        F.max(F.unix_micros("registered_at")).alias("last"), F.count_if(F.col("model_name") == F.lit(model_name)).alias("n")
     ).first()
+    last = dt.datetime.fromtimestamp((stats["last"] or 0) / 1_000_000, dt.timezone.utc)
     if registered_at is None:
-        registered_at = (stats["last"] or dt.datetime(1970, 1, 1)) + dt.timedelta(seconds=1)
-    elif stats["last"] is not None and registered_at <= stats["last"]:
+        registered_at = max(dt.datetime.now(dt.timezone.utc), last + dt.timedelta(seconds=1))
+    elif registered_at.timestamp() <= last.timestamp():
         raise ValueError("registration time must be later than every existing registration")
-    row = spark.createDataFrame(
-        [(model_name, run_id, registered_at, LATEST_ALIAS, {})], MODEL_REGISTRATIONS
-    )
+    row = spark.createDataFrame([(model_name, run_id, registered_at, LATEST_ALIAS, dict(tags or {}))], MODEL_REGISTRATIONS)
     commit = catalog.last_commit(spark, root, REGISTRATIONS)[0] + 1
     attempt = catalog.write_commit(row, root, REGISTRATIONS, commit)
     catalog.record_commit(spark, root, REGISTRATIONS, commit, None, attempt=attempt)

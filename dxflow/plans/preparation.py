@@ -136,27 +136,45 @@ def ingest_new_intake_batches(
     chunks = [pending_ids[i : i + size] for i in range(0, len(pending_ids), size)]
     if max_commits is not None:
         chunks = chunks[: int(max_commits)]
-    commit, _ = catalog.last_commit(spark, root, TRAINING_ROWS)
     for chunk in chunks:
-        commit += 1
         incoming = raw.where(F.col("batch_id").between(chunk[0], chunk[-1]))
         if batches_per_commit is not None:
             incoming = incoming.where(F.col("batch_id").isin(chunk))
         elif loaded is not None:
             incoming = incoming.join(loaded.select("batch_id"), "batch_id", "left_anti")
-        rows = stable_split(typed_rows(current_lines(incoming)), test_size, seed)
-        rows = rows.withColumn("update_timestamp_utc", load_time_column(load_time))
-        rows_attempt = catalog.write_commit(rows, root, TRAINING_ROWS, commit, partition_by=("split",))
-        batches_attempt = catalog.write_commit(incoming.select("batch_id").distinct(), root, LOADED_BATCHES, commit)
-        written = {TRAINING_ROWS: (commit, rows_attempt), LOADED_BATCHES: (commit, batches_attempt)}
-        catalog.record_load(spark, root, written, int(chunk[-1]))
+        append_intake_rows(spark, incoming, root, test_size, seed, load_time)
     return current_training_rows(spark, root)
 
 
-def _resolved_training_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+def append_intake_rows(
+    spark: SparkSession, incoming: DataFrame, warehouse: str, test_size: float = TEST_SIZE, seed: int = SEED, load_time=None
+) -> None:
+    """Append the newest line per record of raw intake rows to the train and test tables
+    in one commit; the side of a record depends on its id alone."""
+    commit, previous = catalog.last_commit(spark, warehouse, TRAINING_ROWS)
+    commit += 1
+    rows = stable_split(typed_rows(current_lines(incoming)), test_size, seed)
+    rows = rows.withColumn("update_timestamp_utc", load_time_column(load_time))
+    batches = incoming.select("batch_id").distinct()
+    high_water = batches.agg(F.max("batch_id")).first()[0]
+    rows_attempt = catalog.write_commit(rows, warehouse, TRAINING_ROWS, commit, partition_by=("split",))
+    batches_attempt = catalog.write_commit(batches, warehouse, LOADED_BATCHES, commit)
+    written = {TRAINING_ROWS: (commit, rows_attempt), LOADED_BATCHES: (commit, batches_attempt)}
+    catalog.record_load(spark, warehouse, written, max(int(high_water or 0), int(previous or 0)))
+
+
+def saved_rows_of_run(spark: SparkSession, warehouse: str, data_version: int) -> DataFrame:
+    """The saved training tables as a run at ``data_version`` saw them: per id, the row
+    of the newest line among the intake files up to that one."""
+    return _resolved_training_rows(spark, warehouse, data_version)
+
+
+def _resolved_training_rows(spark: SparkSession, warehouse: str, data_version: int | None = None) -> DataFrame:
     rows = catalog.committed(spark, warehouse, TRAINING_ROWS)
     if rows is None:
         raise ValueError(f"nothing committed under {warehouse}")
+    if data_version is not None:
+        rows = rows.where(F.col("batch_id") <= F.lit(int(data_version)))
     return latest_by(rows.drop("commit"), ["id"], [F.col("batch_id").desc(), F.col("line_no").desc()])
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dxflow.config import CATEGORICAL, LIFESTYLE, LIFESTYLE_SCORE, NUMERIC
-from dxflow.operators.latest import latest_by, latest_lifestyle
+from dxflow.operators.asof import known_then
+from dxflow.operators.latest import latest_by
 from dxflow.operators.lookup import TrainingSetSpec, build_training_set, feature_lookup
 from dxflow.operators.model import PROBABILITY, FittedModel, predict
 from dxflow.plans.features import MERGED_TABLE, lookup_tables, merge_lifestyle_updates
@@ -117,10 +118,10 @@ def rescore_changed_requests(spark: SparkSession, data_dir: str, warehouse: str
     merge_lifestyle_updates(spark, data_dir, root)
     tables = lookup_tables(spark, root)
     requests = read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"])
-    feed = read_table(spark, data_dir, "lifestyle_updates").drop("source")
-    known = requests.select("request_id", "record_id", "requested_at").join(feed, "record_id").where("received_at <= requested_at")
-    then = latest_lifestyle(known, LIFESTYLE, key="request_id").select("request_id", *[F.col(c).alias(f"old_{c}") for c in LIFESTYLE])
-    both = feature_lookup(requests.join(then, "request_id", "left"), tables[MERGED_TABLE], "record_id", LIFESTYLE)
+    feed = read_table(spark, data_dir, "lifestyle_updates")
+    then = known_then(requests, feed, LIFESTYLE, "record_id", "requested_at", "received_at", "updated_at")
+    then = then.withColumnsRenamed({c: f"old_{c}" for c in LIFESTYLE})
+    both = feature_lookup(then, tables[MERGED_TABLE], "record_id", LIFESTYLE)
     differs = reduce(or_, [~F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in LIFESTYLE])
     path = f"{root}/changed_requests/{uuid.uuid4().hex}"
     both.where(differs).write.parquet(path)

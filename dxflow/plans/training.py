@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from dxflow.config import (
     CATEGORICAL,
     EXPLORATION_TEST_SIZE,
-    LATEST_ALIAS,
     LIFESTYLE,
     LIFESTYLE_SCORE,
     NUMERIC,
@@ -37,11 +36,11 @@ from dxflow.operators.lookup import FeatureFunction, FeatureLookup, TrainingSetS
 from dxflow.operators.model import FittedModel, complete_rows, fit_logistic, predict
 from dxflow.operators.profile import profile
 from dxflow.plans.features import MERGED_TABLE, merge_lifestyle_updates
-from dxflow.plans.history import registry_view, schema_check, spark_type_name
+from dxflow.plans.history import register_model_version, schema_check, spark_type_name
 from dxflow.plans.preparation import EXACT_SPLIT, prepared_table
 from dxflow.session import job_dir
 from dxflow.sources import catalog
-from dxflow.sources.tables import MODEL_REGISTRATIONS, RUNS, read_table
+from dxflow.sources.tables import RUNS, read_table
 
 EXPERIMENT = "/experiments/diagnosis"
 MODEL_NAMES = {
@@ -126,20 +125,6 @@ def record_run(
     return catalog.committed(spark, warehouse, "runs").where(F.col("commit") == commit).drop("commit")
 
 
-def register(spark: SparkSession, data_dir: str, warehouse: str, model_name: str, run_id: str) -> int:
-    """Append a registration that moves ``latest-model`` to the run; returns its version."""
-    registry = registry_view(spark, data_dir, warehouse)
-    stats = registry.agg(F.max("registered_at").alias("last"), F.count_if(F.col("model_name") == model_name).alias("n")).first()
-    now = dt.datetime.now(dt.timezone.utc)
-    # Collected timestamps are in the local time zone.
-    when = max(now, stats["last"].astimezone(dt.timezone.utc) + dt.timedelta(seconds=1)) if stats["last"] else now
-    row = spark.createDataFrame([(model_name, run_id, when, LATEST_ALIAS, {})], MODEL_REGISTRATIONS)
-    commit = catalog.last_commit(spark, warehouse, "model_registrations")[0] + 1
-    attempt = catalog.write_commit(row, warehouse, "model_registrations", commit)
-    catalog.record_commit(spark, warehouse, "model_registrations", commit, None, attempt=attempt)
-    return int(stats["n"]) + 1
-
-
 def _save_text(spark: SparkSession, path: str, text: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
 
@@ -176,7 +161,7 @@ def _evaluate_and_record(
 def _train_and_record(spark, data_dir, warehouse, kind, model, test, params, spec=None, tags=None) -> tuple[dict, str]:
     """``_evaluate_and_record``, then register the run as the next version."""
     result, run_id = _evaluate_and_record(spark, data_dir, warehouse, kind, model, test, params, spec, tags)
-    register(spark, data_dir, warehouse, MODEL_NAMES[kind], run_id)
+    register_model_version(spark, data_dir, MODEL_NAMES[kind], run_id, warehouse=warehouse, tags=tags)
     return result, run_id
 
 
