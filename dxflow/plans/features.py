@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dxflow.config import CATEGORICAL, DATA_COLUMNS, LIFESTYLE, NUMERIC, TARGET
 from dxflow.functions.lifestyle import healthy_lifestyle_score
-from dxflow.operators.changes import table_changes
+from dxflow.operators.changes import table_changes, version_changes
 from dxflow.operators.keys import key_violations as violations
 from dxflow.operators.latest import current_lines, latest_lifestyle
 from dxflow.operators.lookup import feature_lookup
@@ -114,9 +114,11 @@ def lifestyle_table_changes(spark: SparkSession, data_dir: str, t1=None, t2=None
     d1, d2 = default_moments(updates)
     m1 = d1 if t1 is None else _as_micros(t1)
     m2 = d2 if t2 is None else _as_micros(t2)
-    old = features_as_of(updates, m1)
-    new = features_as_of(updates, m2)
-    return table_changes(old, new, "id", LIFESTYLE, LIFESTYLE)
+    received = F.unix_micros("received_at")
+    # As in ``latest_lifestyle``: newest answer, then newest arrival, then smallest values.
+    newest = [(-F.unix_micros("updated_at")).alias("updated"), (-received).alias("received"), *[F.col(c) for c in LIFESTYLE]]
+    keyed = updates.where("record_id IS NOT NULL").withColumnRenamed("record_id", "id")
+    return version_changes(keyed, "id", newest, received <= m1, received <= m2, LIFESTYLE, LIFESTYLE)
 
 
 def _version_bounds(assessments: DataFrame) -> tuple[int, int]:
@@ -138,10 +140,11 @@ def assessment_table_changes(spark: SparkSession, data_dir: str, v1: int | None
         d1, d2 = _version_bounds(raw)
         v1 = d1 if v1 is None else v1
         v2 = d2 if v2 is None else v2
-    cols = ["record_id", "batch_id", "line_no", *[F.col(c).cast("string").alias(c) for c in DATA_COLUMNS]]
-    old = current_lines(raw.where(F.col("batch_id") <= F.lit(int(v1)))).select(*cols)
-    new = current_lines(raw.where(F.col("batch_id") <= F.lit(int(v2)))).select(*cols)
-    return table_changes(old, new, "record_id", DATA_COLUMNS, ["batch_id", "line_no"])
+    rows = raw.select("record_id", "batch_id", "line_no", *[F.col(c).cast("string").alias(c) for c in DATA_COLUMNS])
+    rows = rows.where(F.col("batch_id") <= F.lit(max(int(v1), int(v2))))
+    newest = [(-F.col("batch_id")).alias("batch"), (-F.col("line_no")).alias("line")]
+    in_old, in_new = (F.col("batch_id") <= F.lit(int(v)) for v in (v1, v2))
+    return version_changes(rows, "record_id", newest, in_old, in_new, DATA_COLUMNS, ["batch_id", "line_no"])
 
 
 def lifestyle_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
