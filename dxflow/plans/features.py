@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from dxflow.operators.latest import current_lines, latest_lifestyle
 from dxflow.operators.lookup import feature_lookup
 from dxflow.plans.preparation import prepared_table
 from dxflow.session import job_dir
-from dxflow.sources import catalog
+from dxflow.sources import loads
 from dxflow.sources.tables import read_table
 
 FEATURE_TABLE = "lifestyle_features"
@@ -42,27 +43,24 @@ def merge_lifestyle_updates(
     Late rows carrying older answers do not win, so the result equals applying
     the feed row by row in arrival order. With ``publish``, rows without a
     key go to a quarantine table and the merged table is written as a new
-    committed version; otherwise the merged table is returned lazily.
+    load, which readers see whole; otherwise the merged table is returned lazily.
     """
     updates = _updates(spark, data_dir)
     merged = current_lifestyle(updates)
     if not publish:
         return merged
     root = warehouse or job_dir(spark, "merge_lifestyle_updates")
-    commit = catalog.last_commit(spark, root, MERGED_TABLE)[0] + 1
-    held = catalog.write_commit(updates.where(F.col("record_id").isNull()), root, "unkeyed_lifestyle_updates", commit)
-    attempt = catalog.write_commit(merged, root, MERGED_TABLE, commit)
-    catalog.record_load(spark, root, {"unkeyed_lifestyle_updates": (commit, held), MERGED_TABLE: (commit, attempt)})
-    return catalog.committed(spark, root, MERGED_TABLE).where(F.col("commit") == commit).select(*FEATURE_COLUMNS)
+    load = loads.new_load()
+    loads.append(updates.where(F.col("record_id").isNull()), root, "unkeyed_lifestyle_updates", load)
+    return loads.append(merged, root, MERGED_TABLE, load)
 
 
 def lookup_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The feature tables of a warehouse that models look up by name, as last merged."""
-    commit = catalog.last_commit(spark, warehouse, MERGED_TABLE)[0]
-    merged = catalog.committed(spark, warehouse, MERGED_TABLE)
+    merged = loads.newest(spark, warehouse, MERGED_TABLE)
     if merged is None:
         raise ValueError(f"no lifestyle answers merged under {warehouse}")
-    return {MERGED_TABLE: merged.where(F.col("commit") == commit).select(*FEATURE_COLUMNS)}
+    return {MERGED_TABLE: merged.select(*FEATURE_COLUMNS)}
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,36 +189,32 @@ def build_lifestyle_feature_table(spark: SparkSession, data_dir: str, warehouse:
     """Create or replace the keyed feature table from the prepared train and
     test rows: id and the three lifestyle answers as prepared.
 
-    The rows are written as a new version, checked for key violations (null
-    or repeated ids) and only then published; a rerun publishes a new
-    version that replaces the previous one for readers, while the previous
-    one stays available for change queries.
+    The rows are checked for key violations (null or repeated ids) and then written as
+    a new load, which replaces the previous one for readers, while that one stays
+    available for change queries.
     """
     root = warehouse or job_dir(spark, "build_lifestyle_feature_table")
     rows = prepared_table(spark, data_dir).select(F.col("id").cast("string").alias("id"), *LIFESTYLE)
-    commit = catalog.last_commit(spark, root, FEATURE_TABLE)[0] + 1
-    attempt = catalog.write_commit(rows, root, FEATURE_TABLE, commit)
-    written = spark.read.parquet(f"{root}/{FEATURE_TABLE}/commit={commit}/attempt={attempt}")
-    bad = violations(written.select("id"), "id").limit(5).collect()
-    if bad:
-        raise ValueError(f"feature table key violated, not published: {[tuple(r) for r in bad]}")
-    catalog.record_commit(spark, root, FEATURE_TABLE, commit, None, attempt=attempt)
-    return written.select("id", *LIFESTYLE)
-
-
-def feature_table_version(spark: SparkSession, warehouse: str, commit: int) -> DataFrame:
-    """The feature table as published by ``commit`` (each build replaces the
-    whole table, so a version is exactly the rows of its commit)."""
-    rows = catalog.committed(spark, warehouse, FEATURE_TABLE, upto=commit)
-    if rows is None:
-        return spark.createDataFrame([], "id string, smoking_status string, alcohol_consumption string, diabetes string")
-    return rows.where(F.col("commit") == F.lit(int(commit))).select("id", *LIFESTYLE)
-
-
-def feature_table_changes(spark: SparkSession, warehouse: str, from_commit: int, to_commit: int) -> DataFrame:
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = violations(rows.select("id"), "id").limit(5).collect()
+        if bad:
+            raise ValueError(f"feature table key violated, not published: {[tuple(r) for r in bad]}")
+        return loads.append(rows, root, FEATURE_TABLE, loads.new_load())
+    finally:
+        rows.unpersist()
+
+
+def feature_table_version(spark: SparkSession, warehouse: str, version: int) -> DataFrame:
+    """The feature table as its build number ``version``, from 1, published it."""
+    load = loads.load_names(spark, warehouse, FEATURE_TABLE)[version - 1]
+    return loads.saved(spark, warehouse, FEATURE_TABLE).where(F.col(loads.LOAD) == load).select("id", *LIFESTYLE)
+
+
+def feature_table_changes(spark: SparkSession, warehouse: str, from_version: int, to_version: int) -> DataFrame:
     """Row-level changes between two published versions of the feature table."""
-    old = feature_table_version(spark, warehouse, from_commit)
-    new = feature_table_version(spark, warehouse, to_commit)
+    old = feature_table_version(spark, warehouse, from_version)
+    new = feature_table_version(spark, warehouse, to_version)
     return table_changes(old, new, "id", LIFESTYLE, LIFESTYLE)
 
 

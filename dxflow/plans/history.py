@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, IntegerType
 from dxflow.config import LATEST_ALIAS
 from dxflow.operators import runs as run_ops
 from dxflow.session import job_dir
-from dxflow.sources import catalog
+from dxflow.sources import loads
 from dxflow.sources.tables import MODEL_REGISTRATIONS, read_table
 
 REGISTRATIONS = "model_registrations"
@@ -21,7 +21,7 @@ INPUT_SCHEMA = "struct<inputs: array<struct<name: string, type: string>>>"
 def all_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Runs from ``data_dir`` and those recorded under ``warehouse``."""
     base = read_table(spark, data_dir, "runs")
-    recorded = catalog.committed(spark, warehouse, "runs") if warehouse else None
+    recorded = loads.saved(spark, warehouse, "runs") if warehouse else None
     return base if recorded is None else base.unionByName(recorded.select(*base.columns))
 
 
@@ -180,10 +180,7 @@ def register_model_version(
     elif registered_at.timestamp() <= last.timestamp():
         raise ValueError("registration time must be later than every existing registration")
     row = spark.createDataFrame([(model_name, run_id, registered_at, LATEST_ALIAS, dict(tags or {}))], MODEL_REGISTRATIONS)
-    commit = catalog.last_commit(spark, root, REGISTRATIONS)[0] + 1
-    attempt = catalog.write_commit(row, root, REGISTRATIONS, commit)
-    catalog.record_commit(spark, root, REGISTRATIONS, commit, None, attempt=attempt)
-    appended = catalog.committed(spark, root, REGISTRATIONS).where(F.col("commit") == commit)
+    appended = loads.append(row.coalesce(1), root, REGISTRATIONS, loads.new_load())
     return appended.select(
         "model_name", "run_id", F.lit(int(stats["n"]) + 1).cast("long").alias("version"), "alias"
     )
@@ -192,7 +189,7 @@ def register_model_version(
 def registry_view(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
     """Registrations from ``data_dir`` plus those appended under ``warehouse``."""
     base = read_table(spark, data_dir, "model_registrations")
-    appended = catalog.committed(spark, warehouse, REGISTRATIONS)
+    appended = loads.saved(spark, warehouse, REGISTRATIONS)
     if appended is None:
         return base
     return base.unionByName(appended.select(*base.columns))

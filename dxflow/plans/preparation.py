@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from dxflow.config import CATEGORICAL, LIFESTYLE, NUMERIC, SEED, TARGET, TEST_SIZE
 from dxflow.functions.labels import binarize_label
 from dxflow.functions.lifestyle import healthy_lifestyle_score as lifestyle_score
+from dxflow.operators.changes import version_changes
 from dxflow.operators.latest import current_lines, latest_by
 from dxflow.operators.parsing import numeric_types
 from dxflow.operators.preparation import PREPARED_COLUMNS, load_time_column, prepared_rows, typed_rows
 from dxflow.operators.splits import exact_split, seeded_sample, threshold_split as stable_split
 from dxflow.plans.history import all_runs, newest_run
 from dxflow.session import job_dir
-from dxflow.sources import catalog
+from dxflow.sources import loads
 from dxflow.sources.tables import read_table
 
 TRAINING_ROWS = "training_rows"
@@ -45,22 +46,22 @@ def prepared_table(
 
 
 def train_set(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Committed train rows of a warehouse written by the preparation jobs."""
+    """Saved train rows of a warehouse written by the preparation jobs."""
     return _split_rows(spark, warehouse, "train")
 
 
 def test_set(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Committed test rows of a warehouse written by the preparation jobs."""
+    """Saved test rows of a warehouse written by the preparation jobs."""
     return _split_rows(spark, warehouse, "test")
 
 
 def _split_rows(spark: SparkSession, warehouse: str, side: str) -> DataFrame:
-    """Newest committed row per id, of one side of the split."""
+    """Newest saved row per id, of one side of the split."""
     return _resolved_training_rows(spark, warehouse).where(F.col("split") == side)
 
 
 def _refuse_loaded_batches(spark: SparkSession, warehouse: str, incoming: DataFrame) -> None:
-    loaded = catalog.committed(spark, warehouse, LOADED_BATCHES)
+    loaded = loads.saved(spark, warehouse, LOADED_BATCHES)
     if loaded is None:
         return
     clash = incoming.select("batch_id").distinct().join(loaded.select("batch_id"), "batch_id", "left_semi")
@@ -80,25 +81,20 @@ def prepare_training_tables(
     """Read intake, keep the current row per record, parse, label and split
     exactly, then append train and test rows to their tables in one write.
 
-    The load is refused when any of its batch ids was loaded before. The
-    batch-id high-water mark is recorded as the data version of the commit,
-    and every commit stays readable, which is what row-change queries
-    (``assessment_table_changes``) compare. The type that each numeric column would
-    have by itself goes to the ``column_types`` table. Returns the committed rows.
+    The load is refused when any of its batch ids was loaded before. The greatest
+    loaded batch id is the tables' ``data_version``. Rows of earlier versions stay
+    readable, which is what ``training_table_changes`` compares. The type that each numeric column would
+    have by itself goes to the ``column_types`` table. Returns the written rows.
     """
     root = warehouse or job_dir(spark, "prepare_training_tables")
     raw = _assessments(spark, data_dir)
     _refuse_loaded_batches(spark, root, raw)
-    high_water = raw.agg(F.max("batch_id")).first()[0]
-    commit, _ = catalog.last_commit(spark, root, TRAINING_ROWS)
-    commit += 1
+    load = loads.new_load()
+    loads.append(numeric_types(raw), root, COLUMN_TYPES, load)
     rows = prepared_rows(raw, test_size, seed).withColumn("update_timestamp_utc", load_time_column(load_time))
-    rows_attempt = catalog.write_commit(rows, root, TRAINING_ROWS, commit, partition_by=("split",))
-    batches_attempt = catalog.write_commit(raw.select("batch_id").distinct(), root, LOADED_BATCHES, commit)
-    types_attempt = catalog.write_commit(numeric_types(raw), root, COLUMN_TYPES, commit)
-    attempts = {TRAINING_ROWS: rows_attempt, LOADED_BATCHES: batches_attempt, COLUMN_TYPES: types_attempt}
-    catalog.record_load(spark, root, {table: (commit, attempt) for table, attempt in attempts.items()}, high_water)
-    written = catalog.committed(spark, root, TRAINING_ROWS).where(F.col("commit") == commit)
+    written = loads.append(rows, root, TRAINING_ROWS, load)
+    # Written last: until then the batches count as new.
+    loads.append(raw.select("batch_id").distinct(), root, LOADED_BATCHES, load)
     return written.select(*PREPARED_COLUMNS, "split", "update_timestamp_utc")
 
 
@@ -106,8 +102,8 @@ def ingest_new_intake_batches(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    batches_per_commit: int | None = None,
-    max_commits: int | None = None,
+    batches_per_load: int | None = None,
+    max_loads: int | None = None,
     test_size: float = TEST_SIZE,
     seed: int = SEED,
     load_time=None,
@@ -115,10 +111,10 @@ def ingest_new_intake_batches(
     """Load intake files not loaded yet, in batch-id order, and upsert their
     records into the train and test tables.
 
-    Each commit holds ``batches_per_commit`` files (all pending files when
+    Each load holds ``batches_per_load`` files (all pending files when
     None). Already loaded batch ids are skipped, so a rerun or a restart
-    after a stop resumes from the last committed batch without loss or
-    repeats; ``max_commits`` stops a run early. The split is the
+    after a stop resumes from the last loaded batch without loss or
+    repeats; ``max_loads`` stops a run early. The split is the
     append-stable threshold rule, so a correction never moves a record
     between train and test. Numerics are stored as doubles, a type that later
     batches cannot invalidate. Returns the current tables: one row per id
@@ -127,18 +123,18 @@ def ingest_new_intake_batches(
     root = warehouse or job_dir(spark, "ingest_new_intake_batches")
     raw = _assessments(spark, data_dir)
     pending = raw.select("batch_id").distinct()
-    loaded = catalog.committed(spark, root, LOADED_BATCHES)
+    loaded = loads.saved(spark, root, LOADED_BATCHES)
     if loaded is not None:
         pending = pending.join(loaded.select("batch_id"), "batch_id", "left_anti")
     # One id per intake file: bounded by the number of files, not rows.
     pending_ids = sorted(r["batch_id"] for r in pending.collect())
-    size = batches_per_commit or max(len(pending_ids), 1)
+    size = batches_per_load or max(len(pending_ids), 1)
     chunks = [pending_ids[i : i + size] for i in range(0, len(pending_ids), size)]
-    if max_commits is not None:
-        chunks = chunks[: int(max_commits)]
+    if max_loads is not None:
+        chunks = chunks[: int(max_loads)]
     for chunk in chunks:
         incoming = raw.where(F.col("batch_id").between(chunk[0], chunk[-1]))
-        if batches_per_commit is not None:
+        if batches_per_load is not None:
             incoming = incoming.where(F.col("batch_id").isin(chunk))
         elif loaded is not None:
             incoming = incoming.join(loaded.select("batch_id"), "batch_id", "left_anti")
@@ -150,17 +146,18 @@ def append_intake_rows(
     spark: SparkSession, incoming: DataFrame, warehouse: str, test_size: float = TEST_SIZE, seed: int = SEED, load_time=None
 ) -> None:
     """Append the newest line per record of raw intake rows to the train and test tables
-    in one commit; the side of a record depends on its id alone."""
-    commit, previous = catalog.last_commit(spark, warehouse, TRAINING_ROWS)
-    commit += 1
+    in one load; the side of a record depends on its id alone."""
+    load = loads.new_load()
     rows = stable_split(typed_rows(current_lines(incoming)), test_size, seed)
-    rows = rows.withColumn("update_timestamp_utc", load_time_column(load_time))
-    batches = incoming.select("batch_id").distinct()
-    high_water = batches.agg(F.max("batch_id")).first()[0]
-    rows_attempt = catalog.write_commit(rows, warehouse, TRAINING_ROWS, commit, partition_by=("split",))
-    batches_attempt = catalog.write_commit(batches, warehouse, LOADED_BATCHES, commit)
-    written = {TRAINING_ROWS: (commit, rows_attempt), LOADED_BATCHES: (commit, batches_attempt)}
-    catalog.record_load(spark, warehouse, written, max(int(high_water or 0), int(previous or 0)))
+    loads.append(rows.withColumn("update_timestamp_utc", load_time_column(load_time)), warehouse, TRAINING_ROWS, load)
+    # Written last: until then the batches count as new.
+    loads.append(incoming.select("batch_id").distinct(), warehouse, LOADED_BATCHES, load)
+
+
+def data_version(spark: SparkSession, warehouse: str) -> int:
+    """The greatest batch id that the train and test tables have loaded, 0 without any."""
+    loaded = loads.saved(spark, warehouse, LOADED_BATCHES)
+    return 0 if loaded is None else int(loaded.agg(F.max("batch_id")).first()[0] or 0)
 
 
 def saved_rows_of_run(spark: SparkSession, warehouse: str, data_version: int) -> DataFrame:
@@ -170,33 +167,28 @@ def saved_rows_of_run(spark: SparkSession, warehouse: str, data_version: int) ->
 
 
 def _resolved_training_rows(spark: SparkSession, warehouse: str, data_version: int | None = None) -> DataFrame:
-    rows = catalog.committed(spark, warehouse, TRAINING_ROWS)
+    rows = loads.saved(spark, warehouse, TRAINING_ROWS)
     if rows is None:
-        raise ValueError(f"nothing committed under {warehouse}")
+        raise ValueError(f"no training rows under {warehouse}")
     if data_version is not None:
         rows = rows.where(F.col("batch_id") <= F.lit(int(data_version)))
-    return latest_by(rows.drop("commit"), ["id"], [F.col("batch_id").desc(), F.col("line_no").desc()])
+    return latest_by(rows.drop(loads.LOAD), ["id"], [F.col("batch_id").desc(), F.col("line_no").desc()])
 
 
 def current_training_rows(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Newest committed row per id."""
+    """Newest saved row per id."""
     newest = _resolved_training_rows(spark, warehouse)
     return newest.select(*PREPARED_COLUMNS, "split", "batch_id", "update_timestamp_utc")
 
 
-def training_table_changes(spark: SparkSession, warehouse: str, from_commit: int, to_commit: int) -> DataFrame:
-    """Row-level changes of the train and test tables between two commits:
-    the change feed of the tables, read from the commits they keep."""
-    from dxflow.operators.changes import table_changes
-
-    def state(upto: int) -> DataFrame:
-        rows = catalog.committed(spark, warehouse, TRAINING_ROWS, upto=upto)
-        if rows is None:
-            return spark.createDataFrame([], _resolved_training_rows(spark, warehouse).schema)
-        return latest_by(rows.drop("commit"), ["id"], [F.col("batch_id").desc(), F.col("line_no").desc()])
-
+def training_table_changes(spark: SparkSession, warehouse: str, from_version: int, to_version: int) -> DataFrame:
+    """Row-level changes of the train and test tables between two data versions
+    (greatest batch ids): the change feed of the tables, read from the rows they keep."""
+    rows = loads.saved(spark, warehouse, TRAINING_ROWS)
+    newest = [(-F.col("batch_id")).alias("batch"), (-F.col("line_no")).alias("line")]
+    in_old, in_new = (F.col("batch_id") <= F.lit(int(version)) for version in (from_version, to_version))
     compare = [c for c in PREPARED_COLUMNS if c != "id"] + ["split"]
-    return table_changes(state(from_commit), state(to_commit), "id", compare, ["split", "batch_id", "line_no"])
+    return version_changes(rows, "id", newest, in_old, in_new, compare, ["split", "batch_id", "line_no"])
 
 
 def train_test_split(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:

@@ -13,10 +13,10 @@ from dxflow.config import TARGET, ModelSettings, model_settings
 from dxflow.operators.model import FittedModel, complete_rows, fit_logistic
 from dxflow.operators.runs import newest_tagged, resolve_alias
 from dxflow.plans.history import register_model_version, registry_view
-from dxflow.plans.preparation import append_intake_rows, current_training_rows, ingest_new_intake_batches, saved_rows_of_run
+from dxflow.plans.preparation import append_intake_rows, current_training_rows, data_version, ingest_new_intake_batches, saved_rows_of_run
 from dxflow.plans.training import EXPERIMENT, MODEL_NAMES, _evaluate_and_record, _params, _solver, evaluate
 from dxflow.session import job_dir
-from dxflow.sources import catalog
+from dxflow.sources import loads
 from dxflow.sources.tables import read_table
 
 KIND = "basic"
@@ -27,10 +27,10 @@ COMPARED = "model string, n_train long, n_test long, tp long, fp long, fn long,
 
 def registered_model(spark: SparkSession, data_dir: str, warehouse: str) -> FittedModel | None:
     """The model that the ``latest-model`` alias resolves to under ``warehouse``."""
-    runs = catalog.committed(spark, warehouse, "runs")
+    runs = loads.saved(spark, warehouse, "runs")
     if runs is None:
         return None
-    found = resolve_alias(registry_view(spark, data_dir, warehouse), runs.drop("commit"))
+    found = resolve_alias(registry_view(spark, data_dir, warehouse), runs.drop(loads.LOAD))
     row = found.where((F.col("model_name") == MODEL_NAMES[KIND]) & F.col("model_path").isNotNull()).first()
     return None if row is None else FittedModel.load(spark, row["model_path"])
 
@@ -53,7 +53,7 @@ def retrain(
         test = saved.where("split = 'test'")
         params = _params(settings.solver)
         new = fit_logistic(saved.where("split = 'train'"), settings.categorical, settings.numeric, TARGET, _solver(params))
-        version = saved.agg(F.max("batch_id")).first()[0]
+        version = data_version(spark, warehouse)
         result, run_id = _evaluate_and_record(
             spark, data_dir, warehouse, KIND, new, test, params, tags=tags, split="threshold", data_version=version
         )
@@ -64,7 +64,7 @@ def retrain(
     finally:
         saved.unpersist()
 
-    runs = catalog.committed(spark, warehouse, "runs").drop("commit")
+    runs = loads.saved(spark, warehouse, "runs").drop(loads.LOAD)
     run = newest_tagged(runs, f"{EXPERIMENT}-{KIND}", RETRAINING_TAG, run_tag).first()
     trained_on = saved_rows_of_run(spark, warehouse, run["data_version"]).where("split = 'train'")
     n_train = trained_on.where(complete_rows(trained_on, settings.numeric)).count()

@@ -20,7 +20,7 @@ from dxflow.plans.features import MERGED_TABLE, lookup_tables, merge_lifestyle_u
 from dxflow.plans.history import registry_view
 from dxflow.plans.training import MODEL_NAMES, _load_text, _prepared, check_inputs, train_lookup_classifier
 from dxflow.session import job_dir
-from dxflow.sources import catalog
+from dxflow.sources import loads
 from dxflow.sources.tables import read_table
 
 PREDICTIONS = "predictions"
@@ -45,10 +45,10 @@ def latest_lookup_run(spark: SparkSession, data_dir: str, warehouse: str) -> Row
     from dxflow.operators.runs import resolve_alias
 
     def registered():
-        runs = catalog.committed(spark, warehouse, "runs")
+        runs = loads.saved(spark, warehouse, "runs")
         if runs is None:
             return None
-        found = resolve_alias(registry_view(spark, data_dir, warehouse), runs.drop("commit"))
+        found = resolve_alias(registry_view(spark, data_dir, warehouse), runs.drop(loads.LOAD))
         found = found.where((F.col("model_name") == MODEL_NAMES["lookup"]) & F.col("model_path").isNotNull())
         return runs.join(found.select("run_id"), "run_id", "left_semi").first()
 
@@ -94,18 +94,15 @@ def score_requests_batch(spark: SparkSession, data_dir: str, warehouse: str | No
 
 def _append_predictions(spark: SparkSession, warehouse: str, scored: DataFrame) -> DataFrame:
     """Add rows to the predictions table; returns them as written."""
-    commit = catalog.last_commit(spark, warehouse, PREDICTIONS)[0] + 1
-    attempt = catalog.write_commit(scored, warehouse, PREDICTIONS, commit)
-    catalog.record_commit(spark, warehouse, PREDICTIONS, commit, None, attempt=attempt)
-    return catalog.committed(spark, warehouse, PREDICTIONS).where(F.col("commit") == commit).select(*scored.columns)
+    return loads.append(scored, warehouse, PREDICTIONS, loads.new_load())
 
 
 def current_predictions(spark: SparkSession, warehouse: str) -> DataFrame:
     """The predictions table: per request, the row written last."""
-    rows = catalog.committed(spark, warehouse, PREDICTIONS)
+    rows = loads.saved(spark, warehouse, PREDICTIONS)
     if rows is None:
         raise ValueError(f"no predictions under {warehouse}")
-    return latest_by(rows, ["request_id"], [F.col("commit").desc()]).drop("commit")
+    return latest_by(rows, ["request_id"], [F.col(loads.LOAD).desc()]).drop(loads.LOAD)
 
 
 def rescore_changed_requests(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

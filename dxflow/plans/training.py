@@ -39,7 +39,7 @@ from dxflow.plans.features import MERGED_TABLE, merge_lifestyle_updates
 from dxflow.plans.history import register_model_version, schema_check, spark_type_name
 from dxflow.plans.preparation import EXACT_SPLIT, prepared_table
 from dxflow.session import job_dir
-from dxflow.sources import catalog
+from dxflow.sources import loads
 from dxflow.sources.tables import RUNS, read_table
 
 EXPERIMENT = "/experiments/diagnosis"
@@ -119,10 +119,7 @@ def record_run(
         input_schema_json(model, {c: "int" for c in model.numeric if c == LIFESTYLE_SCORE}),
         model_path,
     )
-    commit = catalog.last_commit(spark, warehouse, "runs")[0] + 1
-    attempt = catalog.write_commit(spark.createDataFrame([row], RUNS), warehouse, "runs", commit)
-    catalog.record_commit(spark, warehouse, "runs", commit, int(data_version), attempt=attempt)
-    return catalog.committed(spark, warehouse, "runs").where(F.col("commit") == commit).drop("commit")
+    return loads.append(spark.createDataFrame([row], RUNS).coalesce(1), warehouse, "runs", loads.new_load())
 
 
 def _save_text(spark: SparkSession, path: str, text: str) -> None:
@@ -200,7 +197,7 @@ def record_training_run(spark: SparkSession, data_dir: str, warehouse: str | Non
     """Train the basic model and return the run row appended to the run log."""
     root = warehouse or job_dir(spark, "record_training_run")
     train_basic_classifier(spark, data_dir, warehouse=root)
-    return catalog.committed(spark, root, "runs").drop("commit")
+    return loads.saved(spark, root, "runs").drop(loads.LOAD)
 
 
 def train_probability_classifier(

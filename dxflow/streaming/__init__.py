@@ -7,10 +7,9 @@ in a checkpoint folder, so a stopped query resumes where it stopped.
 - ``lifestyle``: keeps the keyed lifestyle feature table current.
 - ``scoring``: scores requests with a saved lookup model, once per request.
 
-The ingest and merge jobs write each micro-batch as its own commit of a
-versioned table (``dxflow.sources.catalog``), recorded under the query's id and
-the micro-batch's number: a batch replayed after a failure finds its commit already recorded and
-writes nothing, and an attempt that never got recorded stays invisible, so
-the result is exactly once. The current table is the newest row per key
-over the committed batches.
+The ingest and merge jobs write each micro-batch as its own load of a saved table
+(``dxflow.sources.loads``), named by the query's id and the micro-batch's number: a
+batch replayed after a failure finds its load complete and writes nothing, or
+completes it. The current table is the newest row per key over all loads, so the
+result is exactly once.
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dxflow.config import NUMERIC, SEED, TEST_SIZE
@@ -12,7 +11,7 @@ from dxflow.operators.parsing import bad_number_cells
 from dxflow.operators.preparation import load_time_column, typed_rows
 from dxflow.operators.splits import threshold_split
 from dxflow.plans.preparation import TRAINING_ROWS, current_training_rows
-from dxflow.sources import catalog
+from dxflow.sources import loads
 from dxflow.sources.tables import ASSESSMENTS
 
 QUARANTINE = "quarantine"
@@ -22,23 +21,17 @@ def ingest_batch(batch: DataFrame, batch_id: int, warehouse: str, test_size: flo
     """Write one micro-batch: quarantined numeric cells and the newest line
     per record of the batch, split by the append-stable rule."""
     spark = batch.sparkSession
-    load = catalog.stream_load(spark, batch_id, TRAINING_ROWS)
-    if catalog.is_loaded(spark, warehouse, load):
-        return  # a replay of a batch whose rows are already visible
+    load = loads.stream_load(spark, batch_id)
+    if loads.is_complete(spark, warehouse, TRAINING_ROWS, load):
+        return  # a replay of a batch that was written whole
     batch = batch.persist()
     try:
-        commit, previous = catalog.last_commit(spark, warehouse, TRAINING_ROWS)
-        commit += 1
-        high_water = batch.agg(F.max("batch_id")).first()[0]
-        if high_water is None:
+        if batch.isEmpty():
             return
         cells = bad_number_cells(batch.select("batch_id", "line_no", "record_id", *NUMERIC).distinct(), NUMERIC, keep=["batch_id", "line_no", "record_id"])
-        held = catalog.write_commit(cells, warehouse, QUARANTINE, commit)
+        loads.append(cells, warehouse, QUARANTINE, load)
         rows = threshold_split(typed_rows(current_lines(batch)), test_size, seed)
-        rows = rows.withColumn("update_timestamp_utc", load_time_column(None))
-        attempt = catalog.write_commit(rows, warehouse, TRAINING_ROWS, commit, partition_by=("split",))
-        written = {QUARANTINE: (commit, held), TRAINING_ROWS: (commit, attempt)}
-        catalog.record_load(spark, warehouse, written, max(int(high_water), int(previous or 0)), load)
+        loads.append(rows.withColumn("update_timestamp_utc", load_time_column(None)), warehouse, TRAINING_ROWS, load)
     finally:
         batch.unpersist()
 

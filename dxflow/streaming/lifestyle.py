@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dxflow.config import LIFESTYLE
 from dxflow.operators.latest import latest_lifestyle
-from dxflow.sources import catalog
+from dxflow.sources import loads
 from dxflow.sources.tables import LIFESTYLE_UPDATES
 
 ANSWER_LOG = "lifestyle_answers"
@@ -19,16 +19,13 @@ def merge_batch(batch: DataFrame, batch_id: int, warehouse: str) -> None:
     """Write one micro-batch: rows without a key to quarantine, and the
     winning row per key within the batch to the answer log."""
     spark = batch.sparkSession
-    load = catalog.stream_load(spark, batch_id, ANSWER_LOG)
-    if catalog.is_loaded(spark, warehouse, load):
-        return  # a replay of a batch whose rows are already visible
-    commit = catalog.last_commit(spark, warehouse, ANSWER_LOG)[0] + 1
+    load = loads.stream_load(spark, batch_id)
+    if loads.is_complete(spark, warehouse, ANSWER_LOG, load):
+        return  # a replay of a batch that was written whole
     batch = batch.persist()
     try:
-        held = catalog.write_commit(batch.where(F.col("record_id").isNull()), warehouse, QUARANTINE, commit)
-        winners = latest_lifestyle(batch, LIFESTYLE)
-        attempt = catalog.write_commit(winners, warehouse, ANSWER_LOG, commit)
-        catalog.record_load(spark, warehouse, {QUARANTINE: (commit, held), ANSWER_LOG: (commit, attempt)}, load=load)
+        loads.append(batch.where(F.col("record_id").isNull()), warehouse, QUARANTINE, load)
+        loads.append(latest_lifestyle(batch, LIFESTYLE), warehouse, ANSWER_LOG, load)
     finally:
         batch.unpersist()
 
@@ -54,12 +51,12 @@ def start_lifestyle_stream(
 
 
 def feature_table(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The current feature table: per id, the winning row over all committed
+    """The current feature table: per id, the winning row over all
     batches (newest answer, then newest arrival, then smallest values). A
     late row older than the stored answer, or a copy, changes nothing."""
-    log = catalog.committed(spark, warehouse, ANSWER_LOG)
+    log = loads.saved(spark, warehouse, ANSWER_LOG)
     if log is None:
         return spark.createDataFrame([], "id string, smoking_status string, alcohol_consumption string, diabetes string, updated_at timestamp")
-    return latest_lifestyle(log.drop("commit"), LIFESTYLE).select(
+    return latest_lifestyle(log.drop(loads.LOAD), LIFESTYLE).select(
         F.col("record_id").alias("id"), *LIFESTYLE, "updated_at"
     )

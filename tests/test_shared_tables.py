@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dxflow.functions.numbers import parse_numeric
 from dxflow.operators.parsing import decide_numeric_types
 from dxflow.plans import features, history, preparation
-from dxflow.sources import catalog
+from dxflow.sources import loads
 from dxflow.sources.tables import read_table
 from dxflow.streaming.intake import start_intake_stream
 
@@ -35,15 +35,16 @@ def test_streams_load_everything_after_a_batch_load_and_with_new_checkpoints(spa
     assert kept.count() == ids == kept.select("id").distinct().count()
 
 
-def test_a_load_that_stops_before_it_is_recorded_can_be_repeated(spark, tiny_dir, scratch_dir, monkeypatch):
+def test_a_load_that_stops_half_way_can_be_repeated(spark, tiny_dir, scratch_dir, monkeypatch):
     def stop(*args, **kwargs):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
-        patched.setattr(catalog, "record_load", stop)
+        append = loads.append
+        patched.setattr(loads, "append", lambda df, root, table, load: stop() if table == preparation.LOADED_BATCHES else append(df, root, table, load))
         preparation.prepare_training_tables(spark, tiny_dir, warehouse=scratch_dir)
     rows = preparation.prepare_training_tables(spark, tiny_dir, warehouse=scratch_dir)
-    assert rows.count() == rows.select("id").distinct().count() == catalog.committed(spark, scratch_dir, preparation.TRAINING_ROWS).count()
+    assert rows.count() == rows.select("id").distinct().count() == preparation.current_training_rows(spark, scratch_dir).count()
 
 
 def test_feature_jobs_share_a_warehouse(spark, tiny_dir, scratch_dir):

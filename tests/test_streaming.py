@@ -112,24 +112,27 @@ def test_intake_stream_keeps_newest_version_per_record(spark, scratch_dir):
 
 
 def test_replayed_batch_changes_nothing(spark, scratch_dir):
-    from dxflow.sources import catalog
+    from dxflow.sources import loads
     from dxflow.streaming.lifestyle import ANSWER_LOG, merge_batch
 
     rows = spark.createDataFrame([("r1", "Never", "Low", "No", _t(1), _t(1), "intake_form")], LIFESTYLE_UPDATES)
     merge_batch(rows, 0, scratch_dir)
     merge_batch(rows, 0, scratch_dir)  # the same micro-batch delivered again
-    assert catalog.committed(spark, scratch_dir, ANSWER_LOG).count() == 1
+    assert loads.saved(spark, scratch_dir, ANSWER_LOG).count() == 1
     assert feature_table(spark, scratch_dir).count() == 1
 
 
-def test_unrecorded_attempt_stays_invisible(spark, scratch_dir):
-    from dxflow.sources import catalog
+def test_a_load_is_written_once_and_completed_after_a_stop(spark, scratch_dir):
+    from dxflow.sources import loads
 
     rows = spark.createDataFrame([("a", 1)], "k string, v int")
-    first = catalog.write_commit(rows, scratch_dir, "t", 1)
-    catalog.write_commit(rows, scratch_dir, "t", 2)  # a run that stopped before recording
-    catalog.record_commit(spark, scratch_dir, "t", 1, None, attempt=first)
-    assert catalog.committed(spark, scratch_dir, "t").count() == 1
+    assert loads.saved(spark, scratch_dir, "t") is None and loads.newest(spark, scratch_dir, "t") is None
+    os.makedirs(f"{scratch_dir}/t/load=a/_temporary")  # left by a run that stopped
+    assert loads.saved(spark, scratch_dir, "t") is None
+    for _ in range(2):
+        assert loads.append(rows, scratch_dir, "t", "a").collect() == [("a", 1)]
+    loads.append(rows.limit(0), scratch_dir, "t", "b")
+    assert loads.saved(spark, scratch_dir, "t").count() == 1 and loads.load_names(spark, scratch_dir, "t") == ["a"]
 
 
 def test_scoring_stream_emits_each_request_once_across_restarts(spark, scratch_dir):

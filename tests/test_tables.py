@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dxflow.plans import preparation, job_sql
-from dxflow.sources import catalog
+from dxflow.sources import loads
 from dxflow.sources.csv import HeaderCollision, csv_scan, normalized_names
 from tests.sqlcheck import duckdb_rows, normalized
 
@@ -29,8 +29,9 @@ def test_prepare_writes_both_tables_and_refuses_a_repeated_load(spark, tiny_dir,
     n_train = duckdb_rows(expected_sql, tiny_dir)[1][0][0]
     assert preparation.train_set(spark, scratch_dir).count() == n_train
     assert preparation.test_set(spark, scratch_dir).count() + n_train == written.count()
-    _, version = catalog.last_commit(spark, scratch_dir, preparation.TRAINING_ROWS)
-    assert version == spark.read.parquet(os.path.join(tiny_dir, "assessments.parquet")).agg(F.max("batch_id")).first()[0]
+    types = loads.saved(spark, scratch_dir, preparation.COLUMN_TYPES)
+    assert {r["type"] for r in types.collect()} == {"double"} and types.count() == 4
+    assert preparation.data_version(spark, scratch_dir) == spark.read.parquet(os.path.join(tiny_dir, "assessments.parquet")).agg(F.max("batch_id")).first()[0]
     with pytest.raises(ValueError):
         preparation.prepare_training_tables(spark, tiny_dir, warehouse=scratch_dir)
 
@@ -38,11 +39,11 @@ def test_prepare_writes_both_tables_and_refuses_a_repeated_load(spark, tiny_dir,
 def test_ingest_resumes_after_a_stop_without_loss_or_repeats(spark, odd_dir, scratch_dir):
     one_go = preparation.ingest_new_intake_batches(spark, odd_dir, warehouse=scratch_dir + "/a", load_time=LOAD_TIME)
     stopped = preparation.ingest_new_intake_batches(
-        spark, odd_dir, warehouse=scratch_dir + "/b", batches_per_commit=2000, max_commits=2, load_time=LOAD_TIME
+        spark, odd_dir, warehouse=scratch_dir + "/b", batches_per_load=2000, max_loads=2, load_time=LOAD_TIME
     )
     partial = stopped.count()
     resumed = preparation.ingest_new_intake_batches(
-        spark, odd_dir, warehouse=scratch_dir + "/b", batches_per_commit=2000, load_time=LOAD_TIME
+        spark, odd_dir, warehouse=scratch_dir + "/b", batches_per_load=2000, load_time=LOAD_TIME
     )
     again = preparation.ingest_new_intake_batches(spark, odd_dir, warehouse=scratch_dir + "/b", load_time=LOAD_TIME)
     assert partial < resumed.count()
@@ -51,9 +52,8 @@ def test_ingest_resumes_after_a_stop_without_loss_or_repeats(spark, odd_dir, scr
     # Train side equals the stable split of the current records, stated in SQL
     # over a run whose data version covers every batch.
     train = one_go.where(F.col("split") == "train").drop("split", "batch_id", "update_timestamp_utc")
-    ledger = catalog.ledger(spark, scratch_dir + "/b").where(F.col("table") == preparation.TRAINING_ROWS)
-    versions = [r["data_version"] for r in ledger.orderBy("commit").collect()]
-    assert versions == sorted(versions)
+    saved = loads.saved(spark, scratch_dir + "/b", preparation.LOADED_BATCHES)
+    assert saved.count() == saved.select("batch_id").distinct().count()
     assert train.count() > 0
 
 
@@ -71,7 +71,7 @@ def test_feature_table_build_publishes_a_new_version_each_run(spark, tiny_dir, s
     first = features.build_lifestyle_feature_table(spark, tiny_dir, warehouse=scratch_dir).count()
     second = features.build_lifestyle_feature_table(spark, tiny_dir, warehouse=scratch_dir).count()
     assert first == second
-    assert catalog.last_commit(spark, scratch_dir, features.FEATURE_TABLE)[0] == 2
+    assert len(loads.load_names(spark, scratch_dir, features.FEATURE_TABLE)) == 2
 
 
 def test_header_names_are_normalised_and_collisions_refused():
@@ -99,18 +99,17 @@ def test_csv_scan_reads_header_and_normalises(spark, scratch_dir):
 
 
 def test_training_tables_keep_a_change_feed(spark, odd_dir, scratch_dir):
-    preparation.ingest_new_intake_batches(spark, odd_dir, warehouse=scratch_dir, batches_per_commit=4000)
-    last, _ = catalog.last_commit(spark, scratch_dir, preparation.TRAINING_ROWS)
-    assert last >= 2
-    changes = preparation.training_table_changes(spark, scratch_dir, 1, last)
+    preparation.ingest_new_intake_batches(spark, odd_dir, warehouse=scratch_dir, batches_per_load=4000)
+    rows = loads.saved(spark, scratch_dir, preparation.TRAINING_ROWS)
+    middle, last = rows.agg(F.percentile_approx("batch_id", 0.5)).first()[0], preparation.data_version(spark, scratch_dir)
+    changes = preparation.training_table_changes(spark, scratch_dir, middle, last)
     kinds = {r["change_type"] for r in changes.select("change_type").distinct().collect()}
     assert kinds <= {"insert", "delete", "update_preimage", "update_postimage"} and "insert" in kinds
     # Applying the changes to the first state gives the last one.
     first = {r["id"] for r in preparation.current_training_rows(spark, scratch_dir).collect()}
     inserted = {r["id"] for r in changes.where("change_type = 'insert'").collect()}
     deleted = {r["id"] for r in changes.where("change_type = 'delete'").collect()}
-    rows_at_one = catalog.committed(spark, scratch_dir, preparation.TRAINING_ROWS, upto=1).select("id").distinct()
-    start = {r["id"] for r in rows_at_one.collect()}
+    start = {r["id"] for r in preparation.saved_rows_of_run(spark, scratch_dir, middle).collect()}
     assert (start - deleted) | inserted == first
 
 
@@ -129,12 +128,11 @@ def test_scoring_prefers_feature_columns_already_present(spark):
 def test_feature_table_versions_and_changes(spark, scratch_dir):
     from dxflow.plans import features
 
-    # Two builds of the table, published as commits 1 and 2.
+    # Two builds of the table, published one after the other.
     first = spark.createDataFrame([("1", "Never", "Low", "No"), ("2", "Former", None, "Yes")], "id string, smoking_status string, alcohol_consumption string, diabetes string")
     second = spark.createDataFrame([("2", "Current", None, "Yes"), ("3", "Never", "High", "No")], "id string, smoking_status string, alcohol_consumption string, diabetes string")
-    for commit, rows in ((1, first), (2, second)):
-        attempt = catalog.write_commit(rows, scratch_dir, features.FEATURE_TABLE, commit)
-        catalog.record_commit(spark, scratch_dir, features.FEATURE_TABLE, commit, None, attempt=attempt)
+    for rows in (first, second):
+        loads.append(rows, scratch_dir, features.FEATURE_TABLE, loads.new_load())
     changes = {(r["id"], r["change_type"], r["smoking_status"]) for r in features.feature_table_changes(spark, scratch_dir, 1, 2).collect()}
     assert changes == {
         ("1", "delete", "Never"),
