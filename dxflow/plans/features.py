@@ -208,7 +208,7 @@ def build_lifestyle_feature_table(spark: SparkSession, data_dir: str, warehouse:
 def feature_table_version(spark: SparkSession, warehouse: str, version: int) -> DataFrame:
     """The feature table as its build number ``version``, from 1, published it."""
     load = loads.load_names(spark, warehouse, FEATURE_TABLE)[version - 1]
-    return loads.saved(spark, warehouse, FEATURE_TABLE).where(F.col(loads.LOAD) == load).select("id", *LIFESTYLE)
+    return loads.rows_of(spark, warehouse, FEATURE_TABLE, load).select("id", *LIFESTYLE)
 
 
 def feature_table_changes(spark: SparkSession, warehouse: str, from_version: int, to_version: int) -> DataFrame:

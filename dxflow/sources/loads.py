@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LOAD = "load"
 
@@ -31,16 +30,22 @@ def stream_load(spark: SparkSession, batch_id: int) -> str:
     return f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or ''}-{int(batch_id):012}"
 
 
-def is_complete(spark: SparkSession, root: str, table: str, load: str) -> bool:
-    """Whether the load has been written to the table."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{_partition(root, table, load)}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
-
-
 def _partition(root: str, table: str, load: str) -> str:
     return f"{root}/{table}/{LOAD}={load}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds the path, and the path in its terms."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def is_complete(spark: SparkSession, root: str, table: str, load: str) -> bool:
+    """Whether the load has been written to the table."""
+    files, marker = _file_system(spark, f"{_partition(root, table, load)}/_SUCCESS")
+    return files.exists(marker)
+
+
 def append(df: DataFrame, root: str, table: str, load: str) -> DataFrame:
     """Write the rows as the load's partition, unless it is complete; returns it."""
     path = _partition(root, table, load)
@@ -60,13 +65,20 @@ def saved(spark: SparkSession, root: str, table: str) -> DataFrame | None:
 
 
 def load_names(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Complete loads of a table from the oldest on; one small row each."""
-    rows = saved(spark, root, table)
-    names = [] if rows is None else sorted(row[LOAD] for row in rows.select(LOAD).distinct().collect())
+    """Complete loads of a table, from the oldest on."""
+    files, folder = _file_system(spark, f"{root}/{table}")
+    if not files.exists(folder):
+        return []
+    names = sorted(entry.getPath().getName().removeprefix(f"{LOAD}=") for entry in files.listStatus(folder))
     return [name for name in names if is_complete(spark, root, table, name)]
 
 
+def rows_of(spark: SparkSession, root: str, table: str, load: str) -> DataFrame:
+    """The rows of one load."""
+    return spark.read.parquet(_partition(root, table, load))
+
+
 def newest(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """The rows of the newest complete load, for tables that are written whole."""
     names = load_names(spark, root, table)
-    return saved(spark, root, table).where(F.col(LOAD) == names[-1]).drop(LOAD) if names else None
+    return rows_of(spark, root, table, names[-1]) if names else None

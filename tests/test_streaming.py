@@ -132,7 +132,8 @@ def test_a_load_is_written_once_and_completed_after_a_stop(spark, scratch_dir):
     for _ in range(2):
         assert loads.append(rows, scratch_dir, "t", "a").collect() == [("a", 1)]
     loads.append(rows.limit(0), scratch_dir, "t", "b")
-    assert loads.saved(spark, scratch_dir, "t").count() == 1 and loads.load_names(spark, scratch_dir, "t") == ["a"]
+    assert loads.saved(spark, scratch_dir, "t").count() == 1 and loads.load_names(spark, scratch_dir, "t") == ["a", "b"]
+    assert loads.newest(spark, scratch_dir, "t").count() == 0
 
 
 def test_scoring_stream_emits_each_request_once_across_restarts(spark, scratch_dir):
