@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -27,25 +28,72 @@ MIXED_BITS = 3.8
 ALLOWED = r"(?i)example|sample|placeholder|dummy|x{6}|0123456789|abcdefghij"
 
 _KINDS = ("assign", "access", "hex", "entropy")
+_RANDOM = _KINDS.index("entropy")
+# Spans that are collected together, and characters that are judged together.
+_GROUP = 256
+_PIECE = 200
 _SPANS = "array<struct<start: int, rank: int, end: int>>"
 _costs = [n * math.log2(n) if n else 0.0 for n in range(WINDOW + 2)]
 _STEPS = [b - a for a, b in zip(_costs, _costs[1:], strict=False)]
 
 
-def _located(text: Column, pattern: str, matches: Column, rank: int, keep) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _scan(items: Column, start: int, step: Callable[[Column, Column], tuple[Column, Column, Column]]) -> Column:
+    """Spans found while a number is carried over an array. ``step`` gives, for the
+    number and an item, the next number, whether a span is found, and the span.
+
+    Spans are collected in groups, as an array is copied whenever one is added."""
+    none = F.array().cast(_SPANS)
+
+    def add(state: Column, item: Column) -> Column:
+        number, is_found, span = step(state["number"], item)
+        found = F.when(is_found, F.array_append(state["found"], span)).otherwise(state["found"])
+        return F.struct(number.alias("number"), found.alias("found"))
+
+    def add_group(state: Column, group: Column) -> Column:
+        done = F.aggregate(group, F.struct(state["number"].alias("number"), none.alias("found")), add)
+        return _let(done, lambda d: F.struct(d["number"].alias("number"), F.array_append(state["groups"], d["found"]).alias("groups")))
+
+    def grouped(whole: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(_GROUP))
+        return F.transform(firsts, lambda first: F.slice(whole, first, F.lit(_GROUP)))
+
+    begin = F.struct(F.lit(start).alias("number"), F.array().cast(f"array<{_SPANS}>").alias("groups"))
+    return F.flatten(F.aggregate(_let(items, grouped), begin, add_group)["groups"])
+
+
+def _located(text: Column, pattern: str, matches: Column, rank: int, keep: Callable[[Column], Column]) -> Column:
     """Start and end (code points) of the matches that ``keep`` accepts, from
     the lengths of the matches and of the pieces between them."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
 
-    def add(state: Column, item: Column) -> Column:
-        begin = state["at"] + F.length(item["piece"])
+    def step(at: Column, item: Column) -> tuple[Column, Column, Column]:
+        begin = at + F.length(item["piece"])
         end = begin + F.coalesce(F.length(item["match"]), F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-        found = F.when(item["match"].isNotNull() & keep(item["match"]), F.array_append(state["found"], span)).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        return end, item["match"].isNotNull() & keep(item["match"]), span
 
     items = F.arrays_zip(F.split(text, pattern).alias("piece"), matches.alias("match"))
-    return F.when(F.size(matches) > 0, F.aggregate(items, start, add)["found"]).otherwise(F.array().cast(_SPANS))
+    return F.when(F.size(matches) > 0, _scan(items, 0, step)).otherwise(F.array().cast(_SPANS))
+
+
+def _without_known(spans: Column) -> Column:
+    """Sorted spans without the random-looking ones that overlap a known form: one
+    that began before and still goes on, or, seen from the end, one that begins before
+    they end."""
+
+    def forward(reached: Column, span: Column) -> tuple[Column, Column, Column]:
+        known = span["rank"] < _RANDOM
+        return F.when(known, F.greatest(reached, span["end"])).otherwise(reached), known | (reached <= span["start"]), span
+
+    def backward(following: Column, span: Column) -> tuple[Column, Column, Column]:
+        known = span["rank"] < _RANDOM
+        return F.when(known, span["start"]).otherwise(following), known | (following >= span["end"]), span
+
+    return F.reverse(_scan(F.reverse(_scan(spans, 0, forward)), 2**31 - 1, backward))
 
 
 def _count(char: Column, window: Column) -> Column:
@@ -54,7 +102,24 @@ def _count(char: Column, window: Column) -> Column:
 
 def window_entropy(string: Column) -> Column:
     """Largest entropy, in bits a character, of any ``WINDOW`` consecutive
-    characters; 0 for shorter strings."""
+    characters; 0 for shorter strings.
+
+    Long strings are judged in pieces, each with the beginning of the next one, since
+    finding a character takes the longer the further back it stands."""
+
+    def overlapping(pieces: Column) -> Column:
+        following = lambda k: F.coalesce(F.substring(F.get(pieces, k + 1), 1, WINDOW - 1), F.lit(""))
+        return F.transform(pieces, lambda piece, k: _piece_entropy(F.concat(piece, following(k))))
+
+    pieces = F.regexp_extract_all(string, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+    return F.coalesce(F.array_max(_let(pieces, overlapping)), F.lit(0.0))
+
+
+def _piece_entropy(joined: Column) -> Column:
+    return _let(joined, _slide)
+
+
+def _slide(string: Column) -> Column:
     steps = F.array(*[F.lit(x) for x in _STEPS])
     begin = F.struct(F.lit(0.0).alias("cost"), F.lit(float(_costs[WINDOW])).alias("least"))
 
@@ -71,10 +136,12 @@ def window_entropy(string: Column) -> Column:
 
 
 def looks_random(string: Column) -> Column:
-    """Whether a candidate has letters and digits, is not allowed, and exceeds
-    the entropy expected of its class of characters."""
+    """Whether a candidate has letters and digits, is not allowed, holds no known form,
+    and exceeds the entropy expected of its class of characters."""
     least = F.when(string.rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    return string.rlike("[0-9]") & string.rlike("[A-Za-z]") & ~string.rlike(ALLOWED) & (window_entropy(string) >= least)
+    # A string around a known form is listed as that form.
+    new = ~string.rlike(HEX_RUN) & ~string.rlike(ACCESS_KEY)
+    return string.rlike("[0-9]") & string.rlike("[A-Za-z]") & ~string.rlike(ALLOWED) & new & (window_entropy(string) >= least)
 
 
 def with_secrets(docs: DataFrame, column: str = "secrets") -> DataFrame:
@@ -90,9 +157,7 @@ def with_secrets(docs: DataFrame, column: str = "secrets") -> DataFrame:
     found = docs.withColumns({f"_found{k}": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for k, p in enumerate(patterns)})
     tests = (lambda m: F.length(F.regexp_extract(m, ASSIGNMENT, 2)) >= 8, lambda m: F.lit(True), lambda m: F.lit(True), looks_random)
     spans = [_located(text, p, F.col(f"_found{k}"), k, tests[k]) for k, p in enumerate(patterns)]
-    placed = found.withColumns({"_known": F.concat(*spans[:3]), "_random": spans[3]})
-    new = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return placed.withColumn(column, F.array_sort(F.concat("_known", new))).drop("_known", "_random", *[f"_found{k}" for k in range(4)])
+    return found.withColumn(column, _without_known(F.array_sort(F.concat(*spans)))).drop(*[f"_found{k}" for k in range(4)])
 
 
 def _listed(spans: Column) -> Column:
