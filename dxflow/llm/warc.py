@@ -133,7 +133,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                             page("warc-refers-to-target-uri"),
                             headers["warc-payload-digest"].rpartition(":")[2],
                             number("warc-segment-number") or 1,
-                            number("warc-segment-total-length"),
+                            # Only the last segment states it; -1 never fits, so that one must be there.
+                            number("warc-segment-total-length") or (-1 if "warc-segment-number" in headers else None),
                             block,
                         )
                     )
