@@ -29,9 +29,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents in which no benchmark question was found."""
+    """Keep the documents that give no benchmark question away."""
     benchmark = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
-    return decontamination.with_matches(docs, benchmark, "_matches").where(F.size("_matches") == 0).select(*docs.columns)
+    return decontamination.without_leaks(docs, benchmark)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

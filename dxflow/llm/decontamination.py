@@ -6,27 +6,37 @@ placeholders. Hashes of template windows are joined between benchmark and
 documents, and a match counts only where each changed value is changed in
 the same way throughout (the slots are consistent). Windows are also joined by
 their own words, and a verbatim copy counts whatever it consists of.
+
+Most windows of a corpus occur in no benchmark, so the tasks that read the
+documents first look each hash up in a bit map of fixed size. What passes is
+joined with the benchmark's windows, a table as well. A larger benchmark lets
+more windows pass by chance, which costs time but changes no result.
 """
 
 from __future__ import annotations
 
 import os
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, LongType
 
+from dxflow.llm.storage import stored
 from dxflow.llm.words import as_bytes, hash_words, sequence_hashes, spans
 
 WINDOW = 8
 # An item is found if this share of its windows is, or so many in a row (20 words).
 MIN_SHARE = 0.25
 MIN_RUN = 13
-BLOCK_ITEMS = 50_000
-MATCHES = "array<struct<item_id: long, share: double>>"
+# Part of an item counts from so many words on; fewer may be a common phrase.
+MIN_WORDS = 13
+# A shorter match, such as an answer of one word, gives no document away.
+TELLING_WORDS = 8
+MAP_BITS = 25
+BATCH_ROWS = 50_000
 
 # Units of measure and currency that are replaced by one placeholder.
 UNITS = """
@@ -79,121 +89,157 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return tokens, own
 
 
-@dataclass
-class TemplateIndex:
-    """Windows of a block of benchmark items, sorted by hash: as templates, if
-    at most half of their words are slots, and as written."""
-
-    lengths: list[int]
-    keys: dict[int, np.ndarray]
-    items: dict[int, np.ndarray]
-    positions: dict[int, np.ndarray]
-    tokens: list[np.ndarray]
-    words: list[np.ndarray]
-    windows: np.ndarray
-    ids: list[int]
-
-    def __post_init__(self) -> None:
-        """Note which leading 20 bits occur among the keys; most windows end here."""
-        self.slots = {length: np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=1 << 20) > 0 for length, keys in self.keys.items()}
-
-    @classmethod
-    def build(cls, ids: list[int], texts: list[str | None]) -> TemplateIndex:
-        """Items without words are never matched; an item shorter than the
-        window is matched as a whole."""
-        found: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = defaultdict(list)
-        tokens, words, windows = [], [], np.ones(len(ids), dtype=np.int64)
-        for item, text in enumerate(texts):
-            template_tokens, own = template(text)
-            tokens.append(template_tokens)
-            words.append(own)
-            if length := min(WINDOW, len(own)):
-                keys, written = sequence_hashes(template_tokens, length), sequence_hashes(own, length)
-                slots = np.convolve(np.isin(template_tokens, _SLOTS), np.ones(length, dtype=np.int64), "valid")
-                general, exact = np.flatnonzero(2 * slots <= length), np.flatnonzero(written != keys)
-                found[length].append((np.concatenate([keys[general], written[exact]]), np.full(len(general) + len(exact), item), np.concatenate([general, exact])))
-                windows[item] = len(keys)
-        columns = {length: [np.concatenate(part) for part in zip(*parts, strict=True)] for length, parts in found.items()}
-        order = {length: np.argsort(c[0], kind="stable") for length, c in columns.items()}
-        hashes, items, positions = ({length: c[k][order[length]] for length, c in columns.items()} for k in range(3))
-        return cls(sorted(columns), hashes, items, positions, tokens, words, windows, ids)
-
-    def matches(self, text: str | None) -> list[tuple[int, float]]:
-        """Items found in the text, each with the share of its windows that
-        occur verbatim or with consistent slots."""
-        tokens, own = template(text)
-        hits: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
-        for length in self.lengths:
-            for keys in (sequence_hashes(tokens, length), sequence_hashes(own, length)):
-                for place in np.flatnonzero(self.slots[length][(keys >> np.uint64(44)).astype(np.int64)]):
-                    at = int(np.searchsorted(self.keys[length], keys[place]))
-                    while at < len(self.keys[length]) and self.keys[length][at] == keys[place]:
-                        item, position = int(self.items[length][at]), int(self.positions[length][at])
-                        hits[item][int(place) - position].add(position)
-                        at += 1
-        found = []
-        for item, by_shift in hits.items():
-            length = min(WINDOW, len(self.words[item]))
-            good: set[int] = set()
-            in_a_row = False
-            for shift, positions in by_shift.items():
-                aligned = self._consistent(item, shift, sorted(positions), own, length)
-                order = np.array(sorted(aligned))
-                in_a_row |= bool(np.any(order[MIN_RUN - 1 :] - order[: max(0, len(order) - MIN_RUN + 1)] == MIN_RUN - 1))
-                good |= aligned
-            if in_a_row or len(good) >= MIN_SHARE * self.windows[item]:
-                found.append((self.ids[item], len(good) / int(self.windows[item])))
-        return found
-
-    def _consistent(self, item: int, shift: int, positions: list[int], own: np.ndarray, length: int) -> set[int]:
-        """Of the windows matched at one alignment, those that are verbatim or
-        whose slots keep to one replacement per value. Changed windows that are
-        mostly slots don't count."""
-        chosen: dict[int, int] = {}
-        good = set()
-        for position in positions:
-            slots = [k for k in range(position, position + length) if self.tokens[item][k] in _SLOTS]
-            values = {int(self.words[item][k]): int(own[k + shift]) for k in slots}
-            steady = all(chosen.get(a, b) == b for a, b in values.items()) and all(values[int(self.words[item][k])] == int(own[k + shift]) for k in slots)
-            if steady and 2 * len(slots) <= length:
-                chosen |= values
-                good.add(position)
-            elif np.array_equal(self.words[item][position : position + length], own[position + shift : position + shift + length]):
-                good.add(position)
-        return good
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """Windows of every benchmark item: as templates, if at most half of their
+    words are slots, and as written. An item shorter than the window is one
+    window; items without words have none, and repeated rows count once."""
+    item_id = benchmark.schema["item_id"].dataType.simpleString()
+    columns = ["item", "item_id", "windows", "length", "position", "hash", "item_words", "slots"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                tokens, own = template(batch["text"][row].as_py())
+                if not (length := min(WINDOW, len(own))):
+                    continue
+                keys, written = sequence_hashes(tokens, length), sequence_hashes(own, length)
+                slots = np.lib.stride_tricks.sliding_window_view(np.isin(tokens, _SLOTS), length)
+                general, exact = np.flatnonzero(2 * slots.sum(axis=1) <= length), np.flatnonzero(written != keys)
+                places = np.concatenate([general, exact])
+                same = lambda name: batch[name].take(pa.array(np.full(len(places), row)))
+                hashes = np.concatenate([keys[general], written[exact]]).view(np.int64)
+                marks = (slots[places] << np.arange(length)).sum(axis=1)
+                number = lambda value: pa.array(np.full(len(places), value))
+                arrays = [same("item"), same("item_id"), number(len(keys)), number(length), pa.array(places), pa.array(hashes), _window_words(own, places, length), pa.array(marks)]
+                yield pa.RecordBatch.from_arrays(arrays, columns)
+
+    keyed = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct()
+    return keyed.mapInArrow(cut, f"item long, item_id {item_id}, windows long, length long, position long, hash long, item_words binary, slots long")
+
+
+def _window_words(own: np.ndarray, places: np.ndarray, length: int) -> pa.Array:
+    """The word hashes of each window, as bytes."""
+    windows = np.lib.stride_tricks.sliding_window_view(own, length)
+    return pa.array([windows[place].tobytes() for place in places], pa.binary())
+
+
+def _document_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Windows of the documents whose hash may occur among the benchmark's."""
+    value = F.col("hash").bitwiseAND((1 << MAP_BITS) - 1)
+    # One row for each 32,768 bits, whatever the benchmark's size.
+    parts = windows.groupBy(F.shiftright(value, 15).alias("part")).agg(
+        F.bitmap_construct_agg(value.bitwiseAND((1 << 15) - 1)).alias("bits"), F.collect_set("length").alias("lengths")
+    )
+    bits, lengths = np.zeros((1 << (MAP_BITS - 15), 1 << 12), dtype=np.uint8), set()
+    for part in parts.toLocalIterator():
+        bits[part.part] = np.frombuffer(part.bits, dtype=np.uint8)
+        lengths |= set(part.lengths)
+    known = docs.sparkSession.sparkContext.broadcast((bits.ravel(), sorted(lengths)))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, lengths = known.value
+        for batch in batches:
+            found: list[list[pa.Array]] = []
+            held = 0
+            for row, text in enumerate(batch["text"]):
+                tokens, own = template(text.as_py())
+                for length in lengths:
+                    written, keys = sequence_hashes(own, length), sequence_hashes(tokens, length)
+                    for hashes, other in ((written, True), (keys, keys != written)):
+                        low = (hashes & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
+                        places = np.flatnonzero((bits[low >> 3] >> (low & 7).astype(np.uint8)) & other)
+                        for begin in range(0, len(places), BATCH_ROWS):
+                            some = places[begin : begin + BATCH_ROWS]
+                            doc = batch["doc"].take(pa.array(np.full(len(some), row)))
+                            found.append([doc, pa.array(some), pa.array(hashes[some].view(np.int64)), _window_words(own, some, length)])
+                            held += len(some)
+                            if held >= BATCH_ROWS:
+                                yield _joined(found)
+                                found, held = [], 0
+            if found:
+                yield _joined(found)
+
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc"), "text").mapInArrow(look_up, "doc long, place long, hash long, words binary")
+
+
+def _joined(parts: list[list[pa.Array]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.concat_arrays(column) for column in zip(*parts, strict=True)], ["doc", "place", "hash", "words"])
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _steady(alignments: pd.Series) -> pd.Series:
+    """Of the windows matched at one alignment, the positions of those that are
+    verbatim or whose slots keep to one replacement per value. Changed windows
+    that are mostly slots don't count."""
+    return pd.Series([_steady_positions(windows) for windows in alignments], dtype="object")
+
+
+def _steady_positions(windows) -> list[int]:
+    chosen: dict[int, int] = {}
+    good = []
+    for window in sorted(windows, key=lambda w: w["position"]):
+        theirs, ours = np.frombuffer(window["item_words"], dtype=np.uint64), np.frombuffer(window["words"], dtype=np.uint64)
+        pairs = {(int(theirs[k]), int(ours[k])) for k in range(len(theirs)) if window["slots"] >> k & 1}
+        values = dict(pairs)
+        steady = len(values) == len(pairs) and all(chosen.get(a, b) == b for a, b in pairs)
+        if steady and 2 * int(window["slots"]).bit_count() <= len(theirs):
+            chosen |= values
+            good.append(window["position"])
+        elif window["item_words"] == window["words"]:
+            good.append(window["position"])
+    return good
+
+
+def matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Benchmark items found in the documents' whole texts: ``doc`` (hash of the
+    document's id and text), ``item_id``, ``share`` of the item's windows that
+    occur verbatim or with consistent slots, and ``words``, how many of the
+    item's words these cover.
+
+    An item is found if all of it is, however short, or if at least
+    ``MIN_WORDS`` words are that make up ``MIN_SHARE`` of its windows or
+    ``MIN_RUN`` windows in a row. Null and empty texts match nothing. Rows
+    equal in id and text give one result.
+    """
+    windows = stored(_item_windows(benchmark), "benchmark-windows")
+    item = ["doc", "item", "item_id", "windows", "length"]
+    window = F.struct("position", "words", "item_words", "slots")
+    hits = _document_windows(docs, windows).join(windows, "hash")
+    # An alignment has no more windows than the item, however often a document repeats it.
+    aligned = hits.groupBy(*item, (F.col("place") - F.col("position")).alias("shift")).agg(F.collect_set(window).alias("found"))
+    aligned = aligned.select(*item, F.array_sort(F.array_distinct(_steady("found"))).alias("good"))
+    last = F.lit(MIN_RUN - 1)
+    in_a_row = F.exists(F.transform("good", lambda p, k: F.get("good", k + last) - p), lambda d: F.coalesce(d == last, F.lit(False)))
+    places = aligned.select(*item, in_a_row.alias("in_a_row"), F.explode("good").alias("position"))
+    found = places.groupBy(*item).agg(F.collect_set("position").alias("good"), F.max("in_a_row").alias("in_a_row"))
+    covered = F.array_distinct(F.flatten(F.transform("good", lambda p: F.sequence(p, p + F.col("length") - 1))))
+    found = found.select("doc", "item_id", "in_a_row", (F.size("good") / F.col("windows")).alias("share"), F.size(covered).alias("words"))
+    enough = (F.col("words") >= MIN_WORDS) & (F.col("in_a_row") | (F.col("share") >= MIN_SHARE))
+    return stored(found.where(enough | (F.col("share") == 1)).drop("in_a_row"), "benchmark-matches")
 
 
 def with_matches(docs: DataFrame, benchmark: DataFrame, column: str = "benchmark_matches") -> DataFrame:
-    """Add to every document the benchmark items found in its whole text, as an
-    array of (item_id, share of the item's windows); empty for a null or empty
-    text or an empty benchmark. A column of the same name is replaced.
-
-    The benchmark is taken in blocks of about ``BLOCK_ITEMS`` items, whose
-    index is sent to the tasks, so its size is bounded whatever the benchmark's.
-    """
-    blocks = -(-benchmark.count() // BLOCK_ITEMS)
-    found = []
-    for block in range(blocks):
-        rows = benchmark.select("item_id", "text").where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = docs.sparkSession.sparkContext.broadcast(TemplateIndex.build([r.item_id for r in rows], [r.text for r in rows]))
-        found.append(_matcher(index)(F.col("text")))
-    return docs.withColumn(column, F.concat(*found) if found else F.array().cast(MATCHES))
-
+    """Add to every document the benchmark items found in it (see ``matches``), as
+    an array of (item_id, share, words) by item; empty where there are none. A
+    column of the same name is replaced, all others are kept."""
+    found = matches(docs, benchmark).groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("item_id", "share", "words"))).alias("found"))
+    given = docs.select(F.struct("*").alias("given"), F.xxhash64("doc_id", "text").alias("doc")).join(found, "doc", "left")
+    kept = [F.col("given")[c].alias(c) for c in docs.columns if c != column]
+    return given.select(*kept, F.coalesce("found", F.array().cast(found.schema["found"].dataType)).alias(column))
 
-def _matcher(index):
-    @F.pandas_udf(MATCHES)
-    def match(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([[{"item_id": i, "share": s} for i, s in index.value.matches(text)] for text in texts], dtype="object")
 
-    # Spark would otherwise run it once more for a filter on its result.
-    return match.asNondeterministic()
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in which no benchmark item was found with ``TELLING_WORDS``
+    words or more, with all their columns."""
+    telling = matches(docs, benchmark).where(F.col("words") >= TELLING_WORDS).select("doc").distinct()
+    given = docs.select(F.struct("*").alias("given"), F.xxhash64("doc_id", "text").alias("doc"))
+    return given.join(telling, "doc", "left_anti").select("given.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of a document and a benchmark item found in it, with the
-    share of the item's windows that match."""
+    """Every pair of a document and a benchmark item found in it, with the share
+    of the item's windows that match and the number of its words they cover."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet")).select("doc_id", "text")
     benchmark = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
-    found = with_matches(docs, benchmark).select("doc_id", F.explode("benchmark_matches").alias("found"))
-    return found.select("doc_id", "found.item_id", "found.share")
+    ids = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"))
+    return ids.join(matches(docs, benchmark), "doc").select("doc_id", "item_id", "share", "words")
