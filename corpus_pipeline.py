@@ -9,13 +9,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dxflow.llm import decontamination, line_dedup, mixing, near_duplicates, toxicity
-from dxflow.llm.storage import stored
+from dxflow.llm.storage import free_names, stored
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the classifier does not hold to be toxic."""
     model = toxicity.fit_on_folds(docs, spark.read.parquet(os.path.join(data_dir, "labels.parquet")))
-    return toxicity.scored(docs, model, "_toxicity").where(F.col("_toxicity") < toxicity.REJECT_AT).select(*docs.columns)
+    (score,) = free_names(docs, "toxicity")
+    return toxicity.scored(docs, model, score).where(F.col(score) < toxicity.REJECT_AT).select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

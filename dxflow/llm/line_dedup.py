@@ -18,7 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from dxflow.llm.storage import stored
+from dxflow.llm.storage import free_names, stored
 
 GRAM_WORDS = 25
 # Lines to look back and ahead: every line looked at has at least one word.
@@ -95,20 +95,21 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "body", F.col("places")[0].alias("pos"))
     first = runs.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").select("hash", "first")
     repeated = runs.join(first, "hash").where(~place.eqNullSafe(F.col("first"))).select("doc_id", "body", F.explode("places").alias("pos"))
-    gone = repeated.groupBy(F.col("doc_id").alias("_id"), F.col("body").alias("_body")).agg(F.array_sort(F.collect_set("pos")).alias("_gone"))
+    of_id, of_body, gone, key = free_names(docs, "id", "body", "gone", "key")
+    places = repeated.groupBy(F.col("doc_id").alias(of_id), F.col("body").alias(of_body)).agg(F.array_sort(F.collect_set("pos")).alias(gone))
     columns = [c for c in docs.columns if c != "removed_lines"]
-    keyed = docs.select(*columns, F.xxhash64("text").alias("_key"))
-    joined = keyed.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_body")), "left")
-    count, all_lines = F.size("_gone"), F.split("text", "\n")
+    keyed = docs.select(*columns, F.xxhash64("text").alias(key))
+    joined = keyed.join(places, F.col("doc_id").eqNullSafe(F.col(of_id)) & (F.col(key) == F.col(of_body)), "left")
+    count, all_lines = F.size(gone), F.split("text", "\n")
     # What lies between two deleted lines is kept in one piece.
-    begin = lambda k: F.when(k == 0, 0).otherwise(F.get("_gone", k - 1) + 1)
-    end = lambda k, lines: F.when(k == count, F.size(lines)).otherwise(F.get("_gone", k))
+    begin = lambda k: F.when(k == 0, 0).otherwise(F.get(gone, k - 1) + 1)
+    end = lambda k, lines: F.when(k == count, F.size(lines)).otherwise(F.get(gone, k))
     pieces = lambda lines: F.flatten(F.transform(F.sequence(F.lit(0), count), lambda k: F.slice(lines, begin(k) + 1, end(k, lines) - begin(k))))
     kept = F.transform(F.array(all_lines), pieces)[0]
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     result = joined.withColumn("text", text)
     if "n_chars" in columns:
-        result = result.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        result = result.withColumn("n_chars", F.when(F.col(gone).isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return result.select(*columns, F.coalesce(F.when(count >= 0, count), F.lit(0)).alias("removed_lines"))
 
 

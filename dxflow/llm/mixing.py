@@ -13,7 +13,7 @@ import os
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from dxflow.llm.storage import stored
+from dxflow.llm.storage import free_names, stored
 
 BUCKETS = 4096
 MAX_REPEATS = 3
@@ -93,33 +93,34 @@ def mixed(docs: DataFrame, targets: dict[str, float], seed: int = 11) -> DataFra
     Sources are named by the caller, so their sets are few enough to be routed
     in one place; documents are never gathered.
     """
-    place = F.xxhash64(F.lit(seed), "doc_id")
-    docs = docs.withColumns({"_place": place, "_bucket": F.pmod(place, F.lit(BUCKETS)).cast("int")})
-    counts = stored(docs.groupBy("sources", "_bucket").agg(F.sum("size").alias("words")), "mixing-counts")
+    place, bucket, earlier, whole, cut, left = helpers = free_names(docs, "place", "bucket", "earlier", "whole", "cut", "left")
+    seeded = F.xxhash64(F.lit(seed), "doc_id")
+    docs = docs.withColumns({place: seeded, bucket: F.pmod(seeded, F.lit(BUCKETS)).cast("int")})
+    counts = stored(docs.groupBy("sources", bucket).agg(F.sum("size").alias("words")), "mixing-counts")
     totals = counts.groupBy("sources").agg(F.sum("words").alias("words")).where("words > 0").orderBy("sources").collect()
     plan = []
     if totals:
         amounts = route([tuple(r.sources) for r in totals], [r.words for r in totals], targets)
         for row, amount in zip(totals, amounts, strict=True):
-            whole = min(int((amount + 0.5) // row.words), MAX_REPEATS)
-            plan.append((list(row.sources), whole, max(0, round(amount - whole * row.words)) if whole < MAX_REPEATS else 0))
-    plan_rows = docs.sparkSession.createDataFrame(plan, "sources array<string>, _whole int, _rest long")
-    before = F.coalesce(F.sum("words").over(Window.partitionBy("sources").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+            times = min(int((amount + 0.5) // row.words), MAX_REPEATS)
+            plan.append((list(row.sources), times, max(0, round(amount - times * row.words)) if times < MAX_REPEATS else 0))
+    plan_rows = docs.sparkSession.createDataFrame(plan, "sources array<string>, times int, rest long")
+    before = F.coalesce(F.sum("words").over(Window.partitionBy("sources").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # The one bucket of each set within which the picking ends; a row per set.
     cuts = (
-        counts.withColumn("_before", before)
+        counts.withColumn("before", before)
         .join(F.broadcast(plan_rows), "sources")
-        .where((F.col("_before") <= F.col("_rest")) & (F.col("_rest") < F.col("_before") + F.col("words")))
-        .select("sources", "_whole", F.col("_bucket").alias("_cut"), (F.col("_rest") - F.col("_before")).alias("_left"))
+        .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words")))
+        .select("sources", F.col("times").alias(whole), F.col(bucket).alias(cut), (F.col("rest") - F.col("before")).alias(left))
     )
-    earlier = Window.partitionBy("sources", "_bucket").orderBy("_place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = docs.withColumn("_earlier", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-    part = F.when(F.col("_bucket") < F.col("_cut"), F.col("size")).when(
-        F.col("_bucket") == F.col("_cut"), F.greatest(F.lit(0), F.least(F.col("size"), F.col("_left") - F.col("_earlier")))
+    above = Window.partitionBy("sources", bucket).orderBy(place, "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = docs.withColumn(earlier, F.coalesce(F.sum("size").over(above), F.lit(0)))
+    part = F.when(F.col(bucket) < F.col(cut), F.col("size")).when(
+        F.col(bucket) == F.col(cut), F.greatest(F.lit(0), F.least(F.col("size"), F.col(left) - F.col(earlier)))
     ).otherwise(0)
-    taken = F.coalesce(F.col("size") * F.col("_whole") + part, F.lit(0)).cast("long")
+    taken = F.coalesce(F.col("size") * F.col(whole) + part, F.lit(0)).cast("long")
     joined = ranked.join(F.broadcast(cuts), "sources", "left").withColumn("taken", taken)
-    return joined.drop("_place", "_bucket", "_earlier", "_whole", "_cut", "_left")
+    return joined.drop(*helpers)
 
 
 def source_targets(docs: DataFrame) -> DataFrame:
@@ -139,14 +140,14 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     columns of these names are replaced. Documents without a source form a
     source of their own. Repeated rows are separate documents.
     """
-    extra = {"size", "source_size", "target", "taken", "sources"}
-    sized = docs.drop(*extra).withColumn("size", word_count(F.col("text")))
+    (given,) = free_names(docs, "sources")
+    sized = docs.drop("size", "source_size", "target", "taken").withColumnRenamed("sources", given).withColumn("size", word_count(F.col("text")))
     goals = stored(source_targets(sized), "mixing-targets")
     label = F.coalesce(F.concat(F.lit("="), "source"), F.lit("none"))
     targets = {r.label: r.target for r in goals.select(label.alias("label"), "target").collect()}
     taken = mixed(sized.withColumn("sources", F.array(label)), targets)
     named = goals.select(F.array(label).alias("sources"), "source_size", "target")
-    return taken.join(F.broadcast(named), "sources").drop("sources")
+    return taken.join(F.broadcast(named), "sources").drop("sources").withColumnRenamed(given, "sources")
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

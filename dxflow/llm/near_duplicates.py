@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
 from dxflow.llm.components import components
-from dxflow.llm.storage import stored
+from dxflow.llm.storage import free_names, stored
 from dxflow.llm.words import mix, shingles
 
 SIMILAR_PERCENT = 80
@@ -219,10 +219,11 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of every component, that with the smallest id, and all
     documents without words. Rows equal in id and text are kept once."""
     rooted = stored(_rooted(docs), "components")
-    one = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "body"))["body"].alias("_body")
-    kept = rooted.where("root IS NOT NULL").groupBy("root").agg(one).select("_body").union(rooted.where("root IS NULL").select("body")).distinct()
-    keyed = docs.withColumn("_body", F.xxhash64("doc_id", "text"))
-    return keyed.join(kept, "_body", "left_semi").dropDuplicates(["_body"]).select(*docs.columns)
+    (key,) = free_names(docs, "body")
+    one = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "body"))["body"].alias(key)
+    kept = rooted.where("root IS NOT NULL").groupBy("root").agg(one).select(key).union(rooted.where("root IS NULL").select("body")).distinct()
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

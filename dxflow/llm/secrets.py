@@ -16,6 +16,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from dxflow.llm.storage import free_names
+
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_RUN = r"[0-9a-f]{32,}"
@@ -154,10 +156,11 @@ def with_secrets(docs: DataFrame, column: str = "secrets") -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     patterns = (ASSIGNMENT, ACCESS_KEY, HEX_RUN, CANDIDATE)
-    found = docs.withColumns({f"_found{k}": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for k, p in enumerate(patterns)})
+    names = free_names(docs, *[f"found{k}" for k in range(len(patterns))])
+    found = docs.withColumns({names[k]: F.regexp_extract_all(text, F.lit(p), F.lit(0)) for k, p in enumerate(patterns)})
     tests = (lambda m: F.length(F.regexp_extract(m, ASSIGNMENT, 2)) >= 8, lambda m: F.lit(True), lambda m: F.lit(True), looks_random)
-    spans = [_located(text, p, F.col(f"_found{k}"), k, tests[k]) for k, p in enumerate(patterns)]
-    return found.withColumn(column, _without_known(F.array_sort(F.concat(*spans)))).drop(*[f"_found{k}" for k in range(4)])
+    spans = [_located(text, p, F.col(names[k]), k, tests[k]) for k, p in enumerate(patterns)]
+    return found.withColumn(column, _without_known(F.array_sort(F.concat(*spans)))).drop(*names)
 
 
 def _listed(spans: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and names for helper columns."""
 
 from __future__ import annotations
 
@@ -13,3 +13,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = job_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names with as many leading underscores as none of the table's columns
+    has, for helper columns beside columns that the caller chose."""
+    taken, mark = {column.lower() for column in df.columns}, "_"
+    while any(mark + name.lower() in taken for name in names):
+        mark += "_"
+    return [mark + name for name in names]

@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from dxflow.llm.storage import stored
+from dxflow.llm.storage import free_names, stored
 
 # (host, path, verdict)
 RULES = (
@@ -115,12 +115,13 @@ def judged(pages: DataFrame) -> DataFrame:
     """
     pages = pages.drop("host", "path", "rule", "verdict")
     located = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    ruled = located.withColumn("_rule", matching_rule(F.col("host"), F.col("path")))
-    share = lambda verdict: F.count_if(F.col("_rule.verdict") == verdict) / F.count("*")
+    rule, score = free_names(pages, "rule", "score")
+    ruled = located.withColumn(rule, matching_rule(F.col("host"), F.col("path")))
+    share = lambda verdict: F.count_if(F.col(rule)["verdict"] == verdict) / F.count("*")
     seeds = ruled.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust")).where("trust + distrust > 0")
-    scores = propagated(host_edges(located), seeds).where(F.col("score") > BLOCK_ABOVE).select("host", F.lit("block").alias("_score"))
-    verdict = F.coalesce("_rule.verdict", "_score", F.lit("allow"))
-    return ruled.join(scores, "host", "left").withColumns({"rule": F.col("_rule.name"), "verdict": verdict}).drop("_rule", "_score")
+    scores = propagated(host_edges(located), seeds).where(F.col("score") > BLOCK_ABOVE).select("host", F.lit("block").alias(score))
+    verdict = F.coalesce(F.col(rule)["verdict"], score, F.lit("allow"))
+    return ruled.join(scores, "host", "left").withColumns({"rule": F.col(rule)["name"], "verdict": verdict}).drop(rule, score)
 
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
