@@ -17,11 +17,13 @@ from dxflow.operators.latest import current_lines, latest_lifestyle
 from dxflow.operators.lookup import feature_lookup
 from dxflow.plans.preparation import prepared_table
 from dxflow.session import job_dir
-from dxflow.sources import loads
+from dxflow.sources import buckets, loads
 from dxflow.sources.tables import read_table
 
 FEATURE_TABLE = "lifestyle_features"
 MERGED_TABLE = "merged_lifestyle_answers"
+# Files of the table that repeated lookups read; as many tasks join it.
+LOOKUP_BUCKETS = 64
 FEATURE_COLUMNS = ["id", *LIFESTYLE, "updated_at"]
 
 
@@ -153,6 +155,31 @@ def lifestyle_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_lookup(current, features, "id", LIFESTYLE).select("id", *LIFESTYLE)
 
 
+def save_lookup_table(spark: SparkSession, data_dir: str, warehouse: str, n_buckets: int = LOOKUP_BUCKETS) -> DataFrame:
+    """Save the current lifestyle answers in buckets of the record id, so that later
+    lookups shuffle only the rows that ask. Large tables need more buckets: one is
+    read by one task."""
+    return buckets.save(current_lifestyle(_updates(spark, data_dir)), warehouse, MERGED_TABLE, "id", n_buckets)
+
+
+def answers_for_requests(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, n_buckets: int = LOOKUP_BUCKETS
+) -> DataFrame:
+    """Every scoring request, retries once, with the current answers of its record and
+    when they were given; null where the record has none.
+
+    The answers come from the bucketed table of the warehouse, which is saved first
+    where there is none. Call ``save_lookup_table`` after new answers arrived.
+    """
+    root = warehouse or job_dir(spark, "answers_for_requests")
+    answers = buckets.newest(spark, root, MERGED_TABLE, "id", n_buckets)
+    if answers is None:
+        answers = save_lookup_table(spark, data_dir, root, n_buckets)
+    requests = read_table(spark, data_dir, "score_requests").dropDuplicates().select("request_id", "record_id")
+    found = feature_lookup(requests, answers, "record_id", [*LIFESTYLE, "updated_at"])
+    return found.select("request_id", "record_id", *LIFESTYLE, F.col("updated_at").alias("answered_at"))
+
+
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many current records find features, how many do not, how many feed
     keys match no record, and how many feed rows have no key. One shuffle on

@@ -30,7 +30,8 @@ def stream_load(spark: SparkSession, batch_id: int) -> str:
     return f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or ''}-{int(batch_id):012}"
 
 
-def _partition(root: str, table: str, load: str) -> str:
+def partition(root: str, table: str, load: str) -> str:
+    """Folder of one load of a table."""
     return f"{root}/{table}/{LOAD}={load}"
 
 
@@ -42,13 +43,13 @@ def _file_system(spark: SparkSession, path: str):
 
 def is_complete(spark: SparkSession, root: str, table: str, load: str) -> bool:
     """Whether the load has been written to the table."""
-    files, marker = _file_system(spark, f"{_partition(root, table, load)}/_SUCCESS")
+    files, marker = _file_system(spark, f"{partition(root, table, load)}/_SUCCESS")
     return files.exists(marker)
 
 
 def append(df: DataFrame, root: str, table: str, load: str) -> DataFrame:
     """Write the rows as the load's partition, unless it is complete; returns it."""
-    path = _partition(root, table, load)
+    path = partition(root, table, load)
     if not is_complete(df.sparkSession, root, table, load):
         df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -75,7 +76,7 @@ def load_names(spark: SparkSession, root: str, table: str) -> list[str]:
 
 def rows_of(spark: SparkSession, root: str, table: str, load: str) -> DataFrame:
     """The rows of one load."""
-    return spark.read.parquet(_partition(root, table, load))
+    return spark.read.parquet(partition(root, table, load))
 
 
 def newest(spark: SparkSession, root: str, table: str) -> DataFrame | None:

@@ -14,6 +14,7 @@ JOBS = {
     "lifestyle_table_changes": features.lifestyle_table_changes,
     "assessment_table_changes": features.assessment_table_changes,
     "lifestyle_lookup": features.lifestyle_lookup,
+    "answers_for_requests": features.answers_for_requests,
     "lookup_coverage": features.lookup_coverage,
     "build_lifestyle_feature_table": features.build_lifestyle_feature_table,
     "assemble_training_set": features.assemble_training_set,
