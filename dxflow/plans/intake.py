@@ -10,6 +10,7 @@ from dxflow.functions.labels import binarize_label
 from dxflow.functions.names import normalize_name
 from dxflow.functions.numbers import parse_numeric
 from dxflow.operators.dates import utc_date
+from dxflow.operators.keys import likely_matches
 from dxflow.operators.latest import current_with_versions, LINE_KEY
 from dxflow.operators.parsing import bad_number_cells, decide_numeric_types, numeric_types
 from dxflow.operators.row_ids import dense_row_ids
@@ -105,11 +106,11 @@ def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of rows equal in every column, with how many copies arrived. Only
-    rows whose line key repeats are compared in full."""
+    """Groups of rows equal in every column, with how many copies arrived. Hardly any
+    rows but those whose line key repeats are compared in full."""
     raw = _assessments(spark, data_dir)
     repeated = raw.groupBy(*LINE_KEY).count().where("count >= 2").select(*LINE_KEY)
-    groups = _with_keys(raw, repeated).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    groups = likely_matches(raw, repeated).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select(*LINE_KEY, "record_id", "copies")
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from dxflow.operators.keys import likely_matches
 from dxflow.plans import intake, job_sql
 from dxflow.sources.tables import read_table
 from tests.conftest import data_root
@@ -51,6 +53,31 @@ def test_lines_without_a_batch_or_number_are_compared_too(spark, scratch_dir, na
     assert_same(found, job_sql(name), scratch_dir)
 
 
+@pytest.mark.parametrize("name", ["exact_duplicate_lines"])
+def test_texts_are_dropped_before_a_shuffle_where_no_key_repeats(spark, tiny_dir, name):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "100"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        plan = JOBS[name](spark, tiny_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    scans = [i for i, line in enumerate(plan) if "FileScan" in line and "clinician_note" in line]
+    assert scans
+    for i in scans:
+        above = next(line for line in reversed(plan[:i]) if "Exchange" in line or "Join" in line)
+        assert "BroadcastHashJoin" in above
+
+
+def test_likely_matches_keep_every_match_and_few_others(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("a"), (F.col("id") % 7).cast("string").alias("b"))
+    keys = rows.where("a IS NULL OR a % 100 = 0")
+    found = likely_matches(rows, keys)
+    assert found.intersect(keys).count() == 200 and found.count() < 220
+    assert likely_matches(rows, keys.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_distinct_counts_are_exact_when_small_and_close_when_large(spark, folder):
     path = os.path.join(data_root(), folder)
