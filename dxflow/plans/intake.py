@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,12 +102,6 @@ def current_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_with_versions(raw).select("record_id", *LINE_KEY, "ingested_at", "n_versions")
 
 
-def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose values in the columns of ``keys`` occur there, null equal to null."""
-    wanted = keys.select(*[F.col(c).alias(f"_{c}") for c in keys.columns])
-    return rows.join(wanted, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys.columns], "left_semi")
-
-
 def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of rows equal in every column, with how many copies arrived. Hardly any
     rows but those whose line key repeats are compared in full."""
@@ -121,24 +118,20 @@ def _as_text(column: str):
 def corrected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records re-sent with changes and the data columns whose newest value
     differs from the first one (text comparison, null equal to null). The keys
-    tell which records have several versions; texts are read for the first and
-    the last version of those only."""
+    tell which records have several versions; hardly any texts but theirs are moved."""
     raw = _assessments(spark, data_dir)
-    line = F.struct(*LINE_KEY)
+    varies = [(F.min(c) != F.max(c)) | F.count(c).between(1, F.count(F.lit(1)) - 1) for c in LINE_KEY]
+    several = raw.groupBy("record_id").agg(reduce(or_, [F.coalesce(v, F.lit(False)) for v in varies]).alias("_several"))
+    raw = likely_matches(raw, several.where("_several").select("record_id"))
     versions = (
         raw.select("record_id", *LINE_KEY)
         .distinct()
         .groupBy("record_id")
-        .agg(F.count(F.lit(1)).alias("n_versions"), F.min(line).alias("_first"), F.max(line).alias("_last"))
+        .agg(F.count(F.lit(1)).alias("n_versions"))
         .where(F.col("n_versions") >= 2)
     )
-    outer_lines = versions.select("record_id", F.inline(F.array("_first", "_last")))
     version = F.struct(*[F.col(c) for c in LINE_KEY], *[_as_text(c).alias(c) for c in DATA_COLUMNS])
-    ends = (
-        _with_keys(raw, outer_lines)
-        .groupBy("record_id")
-        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
-    )
+    ends = raw.groupBy("record_id").agg(F.min(version).alias("first"), F.max(version).alias("last"))
     changed = F.array_compact(
         F.array(
             *[

@@ -53,7 +53,7 @@ def test_lines_without_a_batch_or_number_are_compared_too(spark, scratch_dir, na
     assert_same(found, job_sql(name), scratch_dir)
 
 
-@pytest.mark.parametrize("name", ["exact_duplicate_lines"])
+@pytest.mark.parametrize("name", ["exact_duplicate_lines", "corrected_records"])
 def test_texts_are_dropped_before_a_shuffle_where_no_key_repeats(spark, tiny_dir, name):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "100"}
     for key, value in settings.items():
