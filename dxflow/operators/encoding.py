@@ -5,14 +5,12 @@ text, sorted by code point, with null (when present) as a category of its
 own placed last. A value outside the vocabulary encodes as all zeros.
 
 The encoding is built from MLlib stages so that it saves and loads with the
-model: an ``SQLTransformer`` maps each value to an injective key (``v:``
-plus the text, or ``w`` for null, so a null can be indexed, no text can
-collide with it, and it sorts after every value), one multi-column
-``StringIndexer`` indexes the keys in alphabetical order, keeping unknown
-keys as one extra index, and ``OneHotEncoder`` with ``dropLast`` drops only
-that extra slot. A ``VectorAssembler`` then appends the unscaled numeric
-columns. The indexer is fitted on a frame of the vocabulary keys alone (one
-row per vocabulary position), never on the data.
+model: an ``SQLTransformer`` maps each value to an injective key (the column's
+position, then ``v:`` plus the text, or ``w`` for null, so that a null is a category
+and no text can collide with it), and one ``CountVectorizerModel`` over the keys of
+all columns gives the one-hot blocks in a single step per row, skipping keys that it
+doesn't know. A ``VectorAssembler`` then appends the unscaled numeric columns. The
+vocabulary is given, never fitted on the data.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,42 +67,21 @@ def design_names(vocabularies: dict[str, list[str | None]], categorical: Sequenc
 
 
 NULL_KEY = "w"
+KEYS = "_category_keys"
 
 
-def _key(value: str | None) -> str:
-    return NULL_KEY if value is None else "v:" + value
+def _key(position: int, value: str | None) -> str:
+    return f"{position}:{NULL_KEY}" if value is None else f"{position}:v:{value}"
 
 
-def _key_sql(categorical: Sequence[str]) -> str:
-    keys = ", ".join(f"coalesce(concat('v:', `{c}`), '{NULL_KEY}') AS `{c}__key`" for c in categorical)
-    return f"SELECT *, {keys} FROM __THIS__"
+def _keys_sql(categorical: Sequence[str]) -> str:
+    keys = ", ".join(f"coalesce(concat('{i}:v:', `{c}`), '{i}:{NULL_KEY}')" for i, c in enumerate(categorical))
+    return f"SELECT *, array({keys}) AS `{KEYS}` FROM __THIS__"
 
 
-def _indexer(spark, vocabularies: dict[str, list[str | None]], categorical: Sequence[str]) -> list[Transformer]:
-    """Index stages for the key columns, in vocabulary order.
-
-    One multi-column indexer fitted on the keys themselves; the vocabulary is
-    sorted by code point with null last, which alphabetical order of the
-    keys reproduces. Should the orders ever differ (strings ordered by UTF-16
-    units rather than code points), exact per-column indexers are used.
-    """
-    keys = {c: [_key(v) for v in vocabularies[c]] for c in categorical}
-    width = max((len(k) for k in keys.values()), default=0)
-    if width and all(keys[c] for c in categorical):
-        rows = [tuple(keys[c][min(i, len(keys[c]) - 1)] for c in categorical) for i in range(width)]
-        frame = spark.createDataFrame(rows, ", ".join(f"`{c}__key` string" for c in categorical))
-        fitted = StringIndexer(
-            inputCols=[f"{c}__key" for c in categorical],
-            outputCols=[f"{c}__idx" for c in categorical],
-            stringOrderType="alphabetAsc",
-            handleInvalid="keep",
-        ).fit(frame)
-        if [list(labels) for labels in fitted.labelsArray] == [keys[c] for c in categorical]:
-            return [fitted]
-    return [
-        StringIndexerModel.from_labels(keys[c], inputCol=f"{c}__key", outputCol=f"{c}__idx", handleInvalid="keep")
-        for c in categorical
-    ]
+def _all_keys(vocabularies: dict[str, list[str | None]], categorical: Sequence[str]) -> list[str]:
+    """Keys of all one-hot columns, in the order of the design."""
+    return [_key(i, v) for i, c in enumerate(categorical) for v in vocabularies[c]]
 
 
 def encoding_stages(
@@ -117,21 +94,9 @@ def encoding_stages(
     pass over the data is needed to build them."""
     if not categorical:
         return [VectorAssembler(inputCols=list(numeric), outputCol=features_col, handleInvalid="keep")]
-    from pyspark.sql import SparkSession
-
-    keys = SQLTransformer(statement=_key_sql(categorical))
-    indexers = _indexer(SparkSession.getActiveSession(), vocabularies, categorical)
-    onehot = OneHotEncoder(
-        inputCols=[f"{c}__idx" for c in categorical],
-        outputCols=[f"{c}__vec" for c in categorical],
-        dropLast=True,
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}__vec" for c in categorical] + list(numeric),
-        outputCol=features_col,
-        handleInvalid="keep",
-    )
-    return [keys, *indexers, onehot, assembler]
+    onehot = CountVectorizerModel.from_vocabulary(_all_keys(vocabularies, categorical), inputCol=KEYS, outputCol="_categories")
+    assembler = VectorAssembler(inputCols=["_categories", *numeric], outputCol=features_col, handleInvalid="keep")
+    return [SQLTransformer(statement=_keys_sql(categorical)), onehot, assembler]
 
 
 def design_entries(
@@ -143,33 +108,21 @@ def design_entries(
 ) -> DataFrame:
     """The non-zero entries of the design matrix as (id, position, value).
 
-    Reads the category indexes (``<column>__idx``) and the numeric columns
-    directly, so each row yields at most one cell per input column instead
-    of a densified vector as wide as the design.
+    Reads the category keys and the numeric columns directly, so each row yields at
+    most one cell per input column instead of a densified vector as wide as the design.
     """
+    keys = _all_keys(vocabularies, categorical) if categorical else []
+    positions = indexed.sparkSession.createDataFrame(list(enumerate(keys)), "position int, key string")
+    # An encoder must hold the vocabularies anyway, so every task can.
+    ones = indexed.select(id_col, F.explode(KEYS).alias("key")).join(F.broadcast(positions), "key")
     cells = []
-    offset = 0
-    for c in categorical:
-        size = len(vocabularies[c])
-        idx = F.col(f"{c}__idx")
-        cells.append(
-            F.when(idx < F.lit(size), F.struct((F.lit(offset) + idx.cast("int")).alias("position"), F.lit(1.0).alias("value")))
-        )
-        offset += size
     for i, c in enumerate(numeric):
         v = F.col(c).cast("double")
-        cells.append(F.when(v != F.lit(0.0), F.struct(F.lit(offset + i).alias("position"), v.alias("value"))))
-    entries = indexed.select(id_col, F.inline(F.array_compact(F.array(*cells))))
-    return entries.select(id_col, F.col("position").cast("int").alias("position"), "value")
+        cells.append(F.when(v != F.lit(0.0), F.struct(F.lit(len(keys) + i).alias("position"), v.alias("value"))))
+    numbers = indexed.select(id_col, F.inline(F.array_compact(F.array(*cells))))
+    return ones.select(id_col, "position", F.lit(1.0).alias("value")).unionByName(numbers)
 
 
 def index_stages(stages: Sequence[Transformer]) -> list[Transformer]:
-    """The stages of an encoding up to and including the category indexes."""
-    from pyspark.ml.feature import OneHotEncoderModel
-
-    out = []
-    for stage in stages:
-        if isinstance(stage, (OneHotEncoder, OneHotEncoderModel, VectorAssembler)):
-            break
-        out.append(stage)
-    return out
+    """The stages of an encoding up to and including the category keys."""
+    return [stage for stage in stages if isinstance(stage, SQLTransformer)]

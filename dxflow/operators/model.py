@@ -158,8 +158,11 @@ def fit_each(
         parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
         encoded = encoder.transform(rows).select("features", "_label").repartition(parts)
         encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-        # Each solver iteration is one pass over the cached, encoded rows.
+        # Each solver iteration is one pass over the cached, encoded rows, so the
+        # memory of the others is released first.
         try:
+            encoded.count()
+            rows.unpersist()
             classifiers = [_solver(p, n).fit(encoded) for p in settings]
         finally:
             encoded.unpersist()

@@ -43,6 +43,11 @@ def test_split_only_funnels_bounded_bucket_counts(spark, tiny_dir):
             assert "HashAggregate(keys=[_bucket" in plan.splitlines()[index + 1]
 
 
+def test_split_sorts_the_whole_rows_once(spark, tiny_dir):
+    scans = [line for line in _plan(preparation.prepared_table(spark, tiny_dir)).splitlines() if "FileScan" in line and "country" in line]
+    assert len(scans) == 1
+
+
 def test_scans_read_only_needed_columns(spark, tiny_dir):
     plan = _plan(intake.current_assessments(spark, tiny_dir))
     assert "ReadSchema: struct<record_id:string,batch_id:bigint,line_no:int,ingested_at:timestamp>" in plan
