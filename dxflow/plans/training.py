@@ -344,10 +344,16 @@ def explore_assessments(spark: SparkSession, data_dir: str, k: int = 80) -> Data
         F.col("column").alias("item"),
         F.inline(F.array(*[F.struct(F.lit(s).alias("statistic"), F.col(s).cast("double").alias("value")) for s in stats])),
     ).where(F.col("value").isNotNull())
-    model, prepared = fit_basic(spark, data_dir, test_size=EXPLORATION_TEST_SIZE)
-    test = prepared.where(F.col("split") == "test")
-    scored = predict(model, test.where(complete_rows(test, NUMERIC)), keep=["id", TARGET])
-    report = metrics.classification_report(scored, TARGET, "prediction")
+    # Fitting and testing share the prepared rows; of the report, a few rows are kept.
+    prepared = _prepared(spark, data_dir, EXPLORATION_TEST_SIZE).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_logistic(prepared.where(F.col("split") == "train"), CATEGORICAL, NUMERIC, TARGET)
+        test = prepared.where(F.col("split") == "test")
+        scored = predict(model, test.where(complete_rows(test, NUMERIC)), keep=["id", TARGET])
+        found = metrics.classification_report(scored, TARGET, "prediction")
+        report = spark.createDataFrame(found.collect(), found.schema)
+    finally:
+        prepared.unpersist()
     report_long = report.select(
         F.lit("classification_report").alias("section"),
         F.col("row").alias("item"),

@@ -48,6 +48,10 @@ def test_split_sorts_the_whole_rows_once(spark, tiny_dir):
     assert len(scans) == 1
 
 
+def test_exploration_does_not_split_again_when_its_report_is_read(spark, tiny_dir):
+    assert "md5(" not in _plan(training.explore_assessments(spark, tiny_dir))
+
+
 def test_scans_read_only_needed_columns(spark, tiny_dir):
     plan = _plan(intake.current_assessments(spark, tiny_dir))
     assert "ReadSchema: struct<record_id:string,batch_id:bigint,line_no:int,ingested_at:timestamp>" in plan
