@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -129,50 +130,65 @@ def fit_logistic(
 
     Raises ``SingleClassLabel`` when only one label value is present.
     """
-    return fit_each(train, categorical, numeric, label, [params])[0]
+    with encoded_rows(train, categorical, numeric, label) as encoded:
+        return encoded.fit(params)
 
 
-def fit_each(
-    train: DataFrame,
-    categorical: Sequence[str],
-    numeric: Sequence[str],
-    label: str,
-    settings: Sequence[dict | None],
-) -> list[FittedModel]:
-    """One model for each of the solver ``settings``, as ``fit_logistic`` gives it.
-    The rows are read, counted and encoded once for all of them."""
-    settings = [solver_params(params) for params in settings]
-    rows = train.where(complete_rows(train, numeric)).select(*categorical, *numeric, F.col(label).cast("double").alias("_label"))
-    # The fitting rows are read three times (vocabulary, encoding, counts);
-    # keep them once instead of re-running the plan that produced them.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+@dataclass
+class EncodedRows:
+    """Cached rows with their design vector in ``features`` and ``_label``, for any
+    number of fits."""
+
+    data: DataFrame
+    encoder: PipelineModel
+    names: list[str]
+    categorical: list[str]
+    numeric: list[str]
+    label: str
+
+    def fit(self, params: dict | None = None, where: Column | None = None) -> FittedModel:
+        """The model of the rows that meet ``where``. A category that none of them has
+        gets the coefficient 0, as if the encoder didn't know it."""
+        p = solver_params(params)
+        rows = self.data if where is None else self.data.where(where)
         counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_label") == 1.0).alias("pos")).first()
         n, pos = int(counts["n"]), int(counts["pos"])
         if n == 0 or pos == 0 or pos == n:
             raise SingleClassLabel(f"{n} fitting rows with {pos} positives: both classes are needed")
+        classifier = _solver(p, n).fit(rows.select("features", "_label"))
+        stages = [*self.encoder.stages, classifier]
+        return FittedModel(PipelineModel(stages=stages), self.names, self.categorical, self.numeric, self.label, n)
+
+
+@contextmanager
+def encoded_rows(
+    train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str, keep: Sequence[str] = ()
+) -> Iterator[EncodedRows]:
+    """The rows with complete numerics, encoded once with the categories they have, and
+    their columns ``keep``."""
+    rows = train.where(complete_rows(train, numeric))
+    rows = rows.select(*categorical, *numeric, F.col(label).cast("double").alias("_label"), *keep)
+    # Read for the count, the vocabulary and the encoding: kept once instead of
+    # re-running the plan that produced them.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = None
+    try:
+        n = rows.count()
         vocab = collect_vocabularies(vocabulary_table(rows, categorical), categorical) if categorical else {}
         encoder = Pipeline(stages=encoding_stages(vocab, categorical, numeric)).fit(rows)
         # Partitions sized by rows, so that small fits do not pay per-task
         # overhead on every solver iteration and large ones spread out.
         parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-        encoded = encoder.transform(rows).select("features", "_label").repartition(parts)
+        encoded = encoder.transform(rows).select("features", "_label", *keep).repartition(parts)
         encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-        # Each solver iteration is one pass over the cached, encoded rows, so the
-        # memory of the others is released first.
-        try:
-            encoded.count()
-            rows.unpersist()
-            classifiers = [_solver(p, n).fit(encoded) for p in settings]
-        finally:
-            encoded.unpersist()
+        # The solver reads the encoded rows only, so the memory of the others is released.
+        encoded.count()
+        rows.unpersist()
+        yield EncodedRows(encoded, encoder, design_names(vocab, categorical, numeric), list(categorical), list(numeric), label)
     finally:
         rows.unpersist()
-    names = design_names(vocab, categorical, numeric)
-    return [
-        FittedModel(PipelineModel(stages=[*encoder.stages, classifier]), names, list(categorical), list(numeric), label, n)
-        for classifier in classifiers
-    ]
+        if encoded is not None:
+            encoded.unpersist()
 
 
 def _solver(p: dict, n: int) -> LogisticRegression:

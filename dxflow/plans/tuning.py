@@ -6,19 +6,21 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dxflow.config import CATEGORICAL, NUMERIC, TARGET
 from dxflow.functions.hashing import hash_fold
 from dxflow.operators.metrics import confusion_counts, with_binary_metrics
-from dxflow.operators.model import PROBABILITY, complete_rows, fit_each, fit_logistic, predict
+from dxflow.operators.model import PROBABILITY, EncodedRows, encoded_rows
 from dxflow.plans.preparation import prepared_table
 from dxflow.plans.training import _evaluate_and_record, _params, _solver
 from dxflow.session import job_dir
 
 STRENGTHS = (0.001, 0.03, 1.0)
 FOLDS = 3
+FOLD = "_fold"
 
 
 def cross_validated(
@@ -35,21 +37,31 @@ def cross_validated(
     for the smallest loss (ties to the smallest ``C``).
 
     A row's fold depends on its ``id`` alone. Category values are learned without the
-    fold that is held out; rows are encoded once per fold for all strengths. ``rows``
-    are read several times per fold and should be cached.
+    fold that is held out: one that only this fold has gets no weight.
     """
-    strengths = sorted(set(strengths))
-    rows = rows.withColumn("_fold", hash_fold(F.col("id"), folds))
+    with encoded_rows(with_folds(rows, folds), categorical, numeric, label, keep=[FOLD]) as encoded:
+        return compare_strengths(encoded, strengths, params, folds)
+
+
+def with_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
+    return rows.withColumn(FOLD, hash_fold(F.col("id"), folds))
+
+
+def compare_strengths(
+    encoded: EncodedRows, strengths: Sequence[float], params: dict | None = None, folds: int = FOLDS
+) -> DataFrame:
+    """The result of ``cross_validated`` for encoded rows with their fold."""
     scored = []
     for fold in range(folds):
-        held_out = rows.where(F.col("_fold") == fold)
-        settings = [{**(params or {}), "C": C} for C in strengths]
-        models = fit_each(rows.where(F.col("_fold") != fold), categorical, numeric, label, settings)
-        for C, model in zip(strengths, models, strict=True):
-            scored.append(predict(model, held_out, keep=[label]).withColumn("C", F.lit(float(C))))
-    own = F.when(F.col(label) == 1, F.col(PROBABILITY)).otherwise(1 - F.col(PROBABILITY))
+        held_out = encoded.data.where(F.col(FOLD) == fold)
+        for C in sorted(set(strengths)):
+            model = encoded.fit({**(params or {}), "C": C}, F.col(FOLD) != fold)
+            likely = vector_to_array(F.col("_probability"))[1].alias(PROBABILITY)
+            scored.append(model.logistic.transform(held_out).select("_label", likely, F.lit(float(C)).alias("C")))
+    rows = reduce(DataFrame.unionByName, scored).withColumn("prediction", (F.col(PROBABILITY) > 0.5).cast("long"))
+    own = F.when(F.col("_label") == 1, F.col(PROBABILITY)).otherwise(1 - F.col(PROBABILITY))
     log_loss = F.avg(-F.ln(own)).alias("log_loss")
-    measured = with_binary_metrics(confusion_counts(reduce(DataFrame.unionByName, scored), label, "prediction", ["C"], [log_loss]))
+    measured = with_binary_metrics(confusion_counts(rows, "_label", "prediction", ["C"], [log_loss]))
     # One row per strength.
     found = measured.select("C", F.col("n").alias("n_rows"), "log_loss", "f1").collect()
     best = min(found, key=lambda row: (row["log_loss"], row["C"]), default=None)
@@ -72,10 +84,11 @@ def tune_regularisation(
     root = warehouse or job_dir(spark, "tune_regularisation")
     prepared = prepared_table(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = prepared.where((F.col("split") == "train") & complete_rows(prepared, NUMERIC))
-        compared = cross_validated(train, strengths, CATEGORICAL, NUMERIC, TARGET, params)
-        chosen = _params({**(params or {}), "C": compared.where("is_best").first()["C"]})
-        model = fit_logistic(train, CATEGORICAL, NUMERIC, TARGET, _solver(chosen))
+        train = prepared.where(F.col("split") == "train")
+        with encoded_rows(with_folds(train), CATEGORICAL, NUMERIC, TARGET, keep=[FOLD]) as encoded:
+            compared = compare_strengths(encoded, strengths, params)
+            chosen = _params({**(params or {}), "C": compared.where("is_best").first()["C"]})
+            model = encoded.fit(_solver(chosen))
         _evaluate_and_record(spark, data_dir, root, "basic", model, prepared.where("split = 'test'"), chosen, tags=tags)
     finally:
         prepared.unpersist()

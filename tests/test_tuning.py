@@ -7,6 +7,7 @@ import math
 
 import pytest
 
+from dxflow.operators import model as operator
 from dxflow.operators.model import PROBABILITY, fit_logistic, predict
 from dxflow.plans import history, tuning
 
@@ -30,6 +31,14 @@ def test_folds_are_scored_by_models_that_have_not_seen_them(spark):
     assert {C for C, r in found.items() if r.is_best} == {min(losses, key=losses.get)}
 
 
+def test_rows_are_encoded_once_for_all_fits(spark, tiny_dir, scratch_dir, monkeypatch):
+    encodings = []
+    learn = operator.vocabulary_table
+    monkeypatch.setattr(operator, "vocabulary_table", lambda *args: encodings.append(1) or learn(*args))
+    tuning.tune_regularisation(spark, tiny_dir, (0.1,), scratch_dir)
+    assert len(encodings) == 1
+
+
 def test_tuned_run_is_recorded_with_its_strength(spark, tiny_dir, scratch_dir):
     found = tuning.tune_regularisation(spark, tiny_dir, (0.001, 0.1), scratch_dir, tags={"purpose": "tuning"}).collect()
     best = [r.C for r in found if r.is_best]
