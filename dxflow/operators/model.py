@@ -1,14 +1,16 @@
-"""L2-regularised binary logistic regression on MLlib, with the encoder.
+"""L2-regularised binary logistic regression as an MLlib model, with the encoder.
 
 The fitted objective is ``C * sum(log-loss) + 0.5 * |w|^2`` with an
-unpenalised intercept. MLlib minimises ``mean(log-loss) + 0.5 * regParam *
-|w|^2``; dividing the first objective by ``C * n`` shows they share the
-optimum when ``regParam = 1 / (C * n)``, ``elasticNetParam = 0`` and
-``standardization = False``. A tight tolerance brings the solution within
-about 1e-5 of the optimum.
-
-The executors compute gradients over cached, encoded rows; the driver holds
-only the vocabularies and the coefficients.
+unpenalised intercept. Newton's method finds the optimum in a few passes over the
+rows, whatever their number.
+
+Encoders too wide for it are fitted by MLlib's own solver. MLlib minimises
+``mean(log-loss) + 0.5 * regParam * |w|^2``; dividing the first objective by ``C * n``
+shows they share the optimum when ``regParam = 1 / (C * n)``, ``elasticNetParam = 0``
+and ``standardization = False``.
+
+The executors add up derivatives over cached, encoded rows; the driver holds
+only the vocabularies, the coefficients and those sums.
 """
 
 from __future__ import annotations
@@ -19,15 +21,18 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import Matrices, Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dxflow.config import C as DEFAULT_C
 from dxflow.config import MAX_ITER
+from dxflow.operators import newton
 from dxflow.operators.encoding import collect_vocabularies, design_names, encoding_stages, vocabulary_table
 
 TOLERANCE = 1e-10
@@ -125,12 +130,14 @@ def fit_logistic(
     numeric: Sequence[str],
     label: str,
     params: dict | None = None,
+    cached: bool = False,
 ) -> FittedModel:
     """Fit vocabulary, encoder and classifier on the rows with complete numerics.
+    ``cached`` tells that ``train`` comes from rows that are cached already.
 
     Raises ``SingleClassLabel`` when only one label value is present.
     """
-    with encoded_rows(train, categorical, numeric, label) as encoded:
+    with encoded_rows(train, categorical, numeric, label, cached=cached) as encoded:
         return encoded.fit(params)
 
 
@@ -155,14 +162,24 @@ class EncodedRows:
         n, pos = int(counts["n"]), int(counts["pos"])
         if n == 0 or pos == 0 or pos == n:
             raise SingleClassLabel(f"{n} fitting rows with {pos} positives: both classes are needed")
-        classifier = _solver(p, n).fit(rows.select("features", "_label"))
+        if len(self.names) <= newton.WIDEST:
+            odds = math.log(pos / (n - pos))
+            found = newton.minimise(rows, len(self.names), p["C"], odds, p["fit_intercept"], p["tol"], p["max_iter"])
+            classifier = _classifier(rows.sparkSession, _solver(p, n), found[:-1], found[-1])
+        else:
+            classifier = _solver(p, n).fit(rows.select("features", "_label"))
         stages = [*self.encoder.stages, classifier]
         return FittedModel(PipelineModel(stages=stages), self.names, self.categorical, self.numeric, self.label, n)
 
 
 @contextmanager
 def encoded_rows(
-    train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str, keep: Sequence[str] = ()
+    train: DataFrame,
+    categorical: Sequence[str],
+    numeric: Sequence[str],
+    label: str,
+    keep: Sequence[str] = (),
+    cached: bool = False,
 ) -> Iterator[EncodedRows]:
     """The rows with complete numerics, encoded once with the categories they have, and
     their columns ``keep``."""
@@ -170,7 +187,8 @@ def encoded_rows(
     rows = rows.select(*categorical, *numeric, F.col(label).cast("double").alias("_label"), *keep)
     # Read for the count, the vocabulary and the encoding: kept once instead of
     # re-running the plan that produced them.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    if not cached:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     encoded = None
     try:
         n = rows.count()
@@ -183,10 +201,12 @@ def encoded_rows(
         encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
         # The solver reads the encoded rows only, so the memory of the others is released.
         encoded.count()
-        rows.unpersist()
+        if not cached:
+            rows.unpersist()
         yield EncodedRows(encoded, encoder, design_names(vocab, categorical, numeric), list(categorical), list(numeric), label)
     finally:
-        rows.unpersist()
+        if not cached:
+            rows.unpersist()
         if encoded is not None:
             encoded.unpersist()
 
@@ -208,6 +228,18 @@ def _solver(p: dict, n: int) -> LogisticRegression:
     )
 
 
+def _classifier(spark: SparkSession, solver: LogisticRegression, coefficients: np.ndarray, intercept: float) -> LogisticRegressionModel:
+    """MLlib's model with these coefficients. It has no constructor for them, but a
+    solver whose bounds leave no choice returns them, from any rows of both classes."""
+    width = len(coefficients)
+    exact, constant = Matrices.dense(1, width, coefficients.tolist()), Vectors.dense([intercept])
+    fixed = solver.copy().setMaxIter(0).setLowerBoundsOnCoefficients(exact).setUpperBoundsOnCoefficients(exact)
+    if solver.getFitIntercept():
+        fixed = fixed.setLowerBoundsOnIntercepts(constant).setUpperBoundsOnIntercepts(constant)
+    rows = [(Vectors.dense([float(label)] * width), float(label)) for label in (0, 1)]
+    return fixed.fit(spark.createDataFrame(rows, ["features", "_label"]).coalesce(1))
+
+
 def predict(model: FittedModel, df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
     """``keep`` columns plus the positive probability and the class (1 when
     the probability is strictly above 0.5). Rows with a null numeric get

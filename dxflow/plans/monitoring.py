@@ -16,13 +16,13 @@ from dxflow.operators.dates import utc_date
 from dxflow.operators.drift import category_distance, cells, differs, numeric_distance
 from dxflow.operators.latest import latest_by
 from dxflow.operators.metrics import confusion_counts, with_binary_metrics
-from dxflow.operators.model import PROBABILITY, complete_rows, fit_logistic
+from dxflow.operators.model import PROBABILITY, complete_rows, fit_logistic, predict
 from dxflow.operators.row_ids import dense_row_ids
 from dxflow.plans.features import lookup_tables, merge_lifestyle_updates
 from dxflow.plans.history import all_runs, newest_run
 from dxflow.plans.preparation import run_rows
-from dxflow.plans.scoring import latest_lookup_run, load_lookup_model, score_requests_batch, score_with_spec
-from dxflow.plans.training import EXPERIMENT, evaluate, scored_test_rows
+from dxflow.plans.scoring import load_lookup_model, registered_lookup_run, score_requests_batch, score_with_spec
+from dxflow.plans.training import EXPERIMENT, evaluate, scored_test_rows, trained_lookup_model
 from dxflow.session import job_dir
 from dxflow.sources.tables import read_table
 
@@ -130,24 +130,33 @@ def score_drift_by_channel(spark: SparkSession, data_dir: str, warehouse: str |
     are from the rows that the registered lookup model was fitted on, and how far their
     share of positive predictions is."""
     root = warehouse or job_dir(spark, "score_drift_by_channel")
-    run = latest_lookup_run(spark, data_dir, root)
-    model, spec = load_lookup_model(spark, run["model_path"])
-    merge_lifestyle_updates(spark, data_dir, root)
-    tables = lookup_tables(spark, root)
     out = f"{root}/drift/{uuid.uuid4().hex}"
+    inputs = [*NUMERIC, *CATEGORICAL]
 
-    def scored(rows: DataFrame, name: str, by: list[str]) -> DataFrame:
+    def kept(scored: DataFrame, name: str) -> DataFrame:
         """Both sides are read several times, so they are scored once and kept."""
-        found = score_with_spec(spark, rows, model, spec, tables, keep=[*by, *NUMERIC, *CATEGORICAL])
-        found.drop(PROBABILITY).write.parquet(f"{out}/{name}")
+        scored.drop(PROBABILITY).write.parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    fitted = run_rows(spark, data_dir, run["data_version"], run["params"]).where("split = 'train'")
-    fitted = scored(fitted.where(complete_rows(fitted, NUMERIC)).drop(*LIFESTYLE), "fitted", [])
+    run = registered_lookup_run(spark, data_dir, root)
+    if run is None:
+        # The rows of a new model are at hand, with the answers looked up a moment ago.
+        with trained_lookup_model(spark, data_dir, root) as (model, spec, rows, _result):
+            rows = rows.where("split = 'train'")
+            fitted = kept(predict(model, rows.where(complete_rows(rows, NUMERIC)), keep=inputs), "fitted")
+        tables = lookup_tables(spark, root)
+    else:
+        model, spec = load_lookup_model(spark, run["model_path"])
+        merge_lifestyle_updates(spark, data_dir, root)
+        tables = lookup_tables(spark, root)
+        rows = run_rows(spark, data_dir, run["data_version"], run["params"]).where("split = 'train'")
+        rows = rows.where(complete_rows(rows, NUMERIC)).drop(*LIFESTYLE)
+        fitted = kept(score_with_spec(spark, rows, model, spec, tables, keep=inputs), "fitted")
     requests = read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"])
     week = F.trunc(utc_date(F.col("requested_at")), "week")
     requests = requests.withColumn("id", F.col("record_id")).withColumn("week", week)
-    return drift(scored(requests, "requests", ["channel", "week"]), fitted, ["channel", "week"])
+    by = ["channel", "week"]
+    return drift(kept(score_with_spec(spark, requests, model, spec, tables, keep=[*by, *inputs]), "requests"), fitted, by)
 
 
 def drift(scored: DataFrame, fitted: DataFrame, by: list[str]) -> DataFrame:

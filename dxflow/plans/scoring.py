@@ -39,23 +39,25 @@ def score_with_spec(spark: SparkSession, rows: DataFrame, model: FittedModel, sp
     return predict(model, featured, keep=keep)
 
 
-def latest_lookup_run(spark: SparkSession, data_dir: str, warehouse: str) -> Row:
+def registered_lookup_run(spark: SparkSession, data_dir: str, warehouse: str) -> Row | None:
     """The run whose model the ``latest-model`` alias resolves to under
-    ``warehouse``; a model is trained only where there is none yet."""
+    ``warehouse``, if there is one."""
     from dxflow.operators.runs import resolve_alias
 
-    def registered():
-        runs = loads.saved(spark, warehouse, "runs")
-        if runs is None:
-            return None
-        found = resolve_alias(registry_view(spark, data_dir, warehouse), runs.drop(loads.LOAD))
-        found = found.where((F.col("model_name") == MODEL_NAMES["lookup"]) & F.col("model_path").isNotNull())
-        return runs.join(found.select("run_id"), "run_id", "left_semi").first()
+    runs = loads.saved(spark, warehouse, "runs")
+    if runs is None:
+        return None
+    found = resolve_alias(registry_view(spark, data_dir, warehouse), runs.drop(loads.LOAD))
+    found = found.where((F.col("model_name") == MODEL_NAMES["lookup"]) & F.col("model_path").isNotNull())
+    return runs.join(found.select("run_id"), "run_id", "left_semi").first()
+
 
-    run = registered()
+def latest_lookup_run(spark: SparkSession, data_dir: str, warehouse: str) -> Row:
+    """``registered_lookup_run``; a model is trained only where there is none yet."""
+    run = registered_lookup_run(spark, data_dir, warehouse)
     if run is None:
         train_lookup_classifier(spark, data_dir, warehouse=warehouse)
-        run = registered()
+        run = registered_lookup_run(spark, data_dir, warehouse)
     return run
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -186,7 +188,7 @@ def train_basic_classifier(
     p = _params(params)
     prepared = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = fit_logistic(prepared.where(F.col("split") == "train"), CATEGORICAL, NUMERIC, TARGET, _solver(p))
+        model = fit_logistic(prepared.where(F.col("split") == "train"), CATEGORICAL, NUMERIC, TARGET, _solver(p), cached=True)
         result, _ = _train_and_record(spark, data_dir, root, "basic", model, prepared.where(F.col("split") == "test"), p, tags=tags)
     finally:
         prepared.unpersist()
@@ -214,7 +216,7 @@ def scored_test_rows(spark: SparkSession, data_dir: str, root: str, params=None,
     p = _params(params)
     prepared = _prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = fit_logistic(prepared.where(F.col("split") == "train"), CATEGORICAL, NUMERIC, TARGET, _solver(p))
+        model = fit_logistic(prepared.where(F.col("split") == "train"), CATEGORICAL, NUMERIC, TARGET, _solver(p), cached=True)
         test = prepared.where(F.col("split") == "test")
         _, run_id = _train_and_record(spark, data_dir, root, "probability", model, test, p, tags=tags)
         saved = FittedModel.load(spark, f"{root}/models/{run_id}")
@@ -347,7 +349,7 @@ def explore_assessments(spark: SparkSession, data_dir: str, k: int = 80) -> Data
     # Fitting and testing share the prepared rows; of the report, a few rows are kept.
     prepared = _prepared(spark, data_dir, EXPLORATION_TEST_SIZE).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = fit_logistic(prepared.where(F.col("split") == "train"), CATEGORICAL, NUMERIC, TARGET)
+        model = fit_logistic(prepared.where(F.col("split") == "train"), CATEGORICAL, NUMERIC, TARGET, cached=True)
         test = prepared.where(F.col("split") == "test")
         scored = predict(model, test.where(complete_rows(test, NUMERIC)), keep=["id", TARGET])
         found = metrics.classification_report(scored, TARGET, "prediction")
@@ -393,7 +395,7 @@ def fit_lookup(spark: SparkSession, data_dir: str, warehouse: str, params=None)
     spec = lifestyle_spec()
     tables = {MERGED_TABLE: merge_lifestyle_updates(spark, data_dir, warehouse)}
     assembled = build_training_set(spark, _prepared(spark, data_dir), spec, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_logistic(assembled.where(F.col("split") == "train"), CATEGORICAL, LOOKUP_NUMERIC, TARGET, params)
+    model = fit_logistic(assembled.where(F.col("split") == "train"), CATEGORICAL, LOOKUP_NUMERIC, TARGET, params, cached=True)
     return model, spec, assembled
 
 
@@ -403,11 +405,21 @@ def train_lookup_classifier(
     """Train with looked-up lifestyle answers and the lifestyle score,
     evaluate on test rows prepared the same way, record and register."""
     root = warehouse or job_dir(spark, "train_lookup_classifier")
+    with trained_lookup_model(spark, data_dir, root, params, tags) as (_model, _spec, _assembled, result):
+        return _result_frame(spark, result)
+
+
+@contextmanager
+def trained_lookup_model(
+    spark: SparkSession, data_dir: str, warehouse: str, params=None, tags: dict | None = None
+) -> Iterator[tuple[FittedModel, TrainingSetSpec, DataFrame, dict]]:
+    """The model that ``train_lookup_classifier`` registers, its spec, the train and test
+    rows it was fitted and tested on, cached meanwhile, and its metrics."""
     p = _params(params)
-    model, spec, assembled = fit_lookup(spark, data_dir, root, _solver(p))
+    model, spec, assembled = fit_lookup(spark, data_dir, warehouse, _solver(p))
     try:
         test = assembled.where(F.col("split") == "test")
-        result, _ = _train_and_record(spark, data_dir, root, "lookup", model, test, p, spec=spec, tags=tags)
+        result, _ = _train_and_record(spark, data_dir, warehouse, "lookup", model, test, p, spec=spec, tags=tags)
+        yield model, spec, assembled, result
     finally:
         assembled.unpersist()
-    return _result_frame(spark, result)

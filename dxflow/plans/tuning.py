@@ -85,7 +85,7 @@ def tune_regularisation(
     prepared = prepared_table(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = prepared.where(F.col("split") == "train")
-        with encoded_rows(with_folds(train), CATEGORICAL, NUMERIC, TARGET, keep=[FOLD]) as encoded:
+        with encoded_rows(with_folds(train), CATEGORICAL, NUMERIC, TARGET, keep=[FOLD], cached=True) as encoded:
             compared = compare_strengths(encoded, strengths, params)
             chosen = _params({**(params or {}), "C": compared.where("is_best").first()["C"]})
             model = encoded.fit(_solver(chosen))

@@ -10,8 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from dxflow.config import CATEGORICAL, NUMERIC, TARGET
+from dxflow.operators import newton
 from dxflow.operators.encoding import design_entries, index_stages
-from dxflow.operators.model import FittedModel, SingleClassLabel, complete_rows, fit_logistic, predict
+from dxflow.operators.model import FittedModel, SingleClassLabel, complete_rows, encoded_rows, fit_logistic, predict
 from dxflow.plans import job_sql, training
 from dxflow.plans.preparation import prepared_table
 from tests.newton import newton_logistic
@@ -29,6 +30,35 @@ def test_six_point_fit_matches_known_optimum(spark):
     assert [r["prediction"] for r in predict(model, df).orderBy("id").collect()] == [0, 0, 0, 1, 1, 1]
 
 
+def test_passes_over_the_rows_do_not_grow_with_their_number(spark, tiny_dir, monkeypatch):
+    """A strength of 10,000 weighs like as many copies of every row."""
+    sums, passes = newton._sums, []
+    monkeypatch.setattr(newton, "_sums", lambda *given: passes.append(1) or sums(*given))
+    train = prepared_table(spark, tiny_dir).where("split = 'train'")
+    with encoded_rows(train, CATEGORICAL, NUMERIC, TARGET) as encoded:
+        for strength, most in ((1.0, 8), (10_000.0, 16)):
+            passes.clear()
+            model = encoded.fit({"C": strength})
+            assert 0 < len(passes) <= most
+        data = encoded.data.select(vector_to_array("features").alias("x"), "_label").toPandas()
+    x, y = np.vstack(data["x"].values), data["_label"].values
+    w = model.logistic.coefficients.toArray()
+    likely = 1 / (1 + np.exp(-(x @ w + model.logistic.intercept)))
+    assert np.abs(10_000.0 * x.T @ (likely - y) + w).max() < 1e-3
+
+
+def test_sparse_dense_and_wide_rows_fit_alike(spark, monkeypatch):
+    rows = [(i % 3 * 1.0, i % 5 * 2.0, str(i % 4), i * 7 % 11 % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "a double, b double, c string, y int").repartition(3)
+    for categorical in ([], ["c"]):
+        for params in ({}, {"fit_intercept": False}):
+            monkeypatch.setattr(newton, "WIDEST", 2_000)
+            found = fit_logistic(df, categorical, ["a", "b"], "y", params).coefficients()
+            monkeypatch.setattr(newton, "WIDEST", 0)
+            wide = dict(fit_logistic(df, categorical, ["a", "b"], "y", params).coefficients())
+            assert dict(found) == pytest.approx(wide, abs=1e-4)
+
+
 def _encode(model, rows):
     vocab = {c: [] for c in model.categorical}
     for name in model.names:
